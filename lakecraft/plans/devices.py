@@ -260,3 +260,32 @@ def late_readings(readings: DataFrame, limit_seconds: float = 3600.0) -> DataFra
 
 def late_readings_report(spark: SparkSession, data_dir: str, limit_seconds: float = 3600.0) -> DataFrame:
     return late_readings(load_readings(spark, data_dir), limit_seconds)
+
+
+# ---------------------------------------------------------------- functions
+
+def steps_squared(spark: SparkSession, readings: DataFrame, function: str = "calculate_square") -> DataFrame:
+    """Square each reading's parsed step count with a function registered for SQL."""
+    from lakecraft.functions.udfs import register_square
+
+    register_square(spark, function)
+    view = "readings_with_steps"
+    readings.select("reading_id", parse_integer("num_steps", "bigint").alias("steps")).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT reading_id, steps, {function}(steps) AS steps_squared FROM {view}")
+
+
+def device_steps_squared_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps_squared(spark, load_readings(spark, data_dir))
+
+
+def calories_squared(spark: SparkSession, readings: DataFrame, function: str = "square_float") -> DataFrame:
+    """Apply a SQL-defined FLOAT square to each reading's parsed calories."""
+    from lakecraft.functions.udfs import create_float_square
+
+    create_float_square(spark, function)
+    return readings.select("reading_id", parse_decimal("calories_burnt", "float").alias("calories")).select(
+        "reading_id", "calories", F.call_function(function, F.col("calories")).alias("calories_squared"))
+
+
+def device_calories_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calories_squared(spark, load_readings(spark, data_dir))
