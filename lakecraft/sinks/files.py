@@ -12,21 +12,42 @@ def csv_field(c: Column) -> Column:
         F.concat(F.lit('"'), F.regexp_replace(c.cast("string"), '"', '""'), F.lit('"')))
 
 
-def write_quoted_csv(df: DataFrame, path: str, header: bool = True, files: int = 4) -> str:
+def write_quoted_csv(df: DataFrame, path: str, header: bool = True, file_key: Column | None = None,
+                     files: int = 4, columns: list[str] | None = None) -> str:
     """Write every value quoted and NULL as an empty unquoted field, so NULL and '' differ.
 
-    Lines are built as JVM expressions and written as text into ``files``
-    sub-folders of ``path``, each file starting with the header line when
-    ``header`` is set.  Returns a glob matching the written files.
+    Lines are built as JVM expressions and written as text, one sub-folder
+    per output file: per distinct ``file_key`` value when given (one file per
+    key), else ``files`` hash buckets.  Each file starts with the header line
+    when ``header`` is set.  ``columns`` selects the written columns (all by
+    default).  Returns a glob matching the written files.
     """
-    line = F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns])
-    key = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files)).cast("int")
-    body = df.select(key.alias("file_no"), F.lit(1).alias("line_kind"), line.alias("value"))
+    cols = list(columns) if columns is not None else list(df.columns)
+    line = F.concat_ws(",", *[csv_field(F.col(c)) for c in cols])
+    if file_key is None:
+        key = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(files)).cast("string")
+    else:
+        key = F.regexp_replace(file_key.cast("string"), "[^A-Za-z0-9]+", "_")
+    body = df.select(key.alias("file"), F.lit(1).alias("line_kind"), line.alias("value"))
     if header:
-        names = ",".join('"%s"' % c.replace('"', '""') for c in df.columns)
-        heads = df.sparkSession.range(files).select(F.col("id").cast("int").alias("file_no"),
-                                                    F.lit(0).alias("line_kind"), F.lit(names).alias("value"))
+        names = ",".join('"%s"' % c.replace('"', '""') for c in cols)
+        heads = body.select("file").distinct().select("file", F.lit(0).alias("line_kind"),
+                                                       F.lit(names).alias("value"))
         body = heads.unionByName(body)
-    (body.repartition(files, "file_no").sortWithinPartitions("file_no", "line_kind")
-     .write.mode("overwrite").partitionBy("file_no").text(path))
+    (body.repartition("file").sortWithinPartitions("file", "line_kind").select("file", "value")
+     .write.mode("append").partitionBy("file").text(path))
     return f"{path.rstrip('/')}/*/part-*"
+
+
+def write_json_files(df: DataFrame, path: str, file_key: Column, compression: str = "gzip",
+                     timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") -> str:
+    """Write JSON lines, one file per distinct ``file_key`` value, in its own sub-folder.
+
+    Timestamps keep microseconds; NULL fields are left out of the objects.
+    Returns a glob matching the written files.
+    """
+    key = F.regexp_replace(file_key.cast("string"), "[^A-Za-z0-9]+", "_")
+    (df.withColumn("file", key).repartition("file")
+     .write.mode("append").partitionBy("file").option("compression", compression)
+     .option("timestampFormat", timestamp_format).json(path))
+    return f"{path.rstrip('/')}/*/*.json*"
