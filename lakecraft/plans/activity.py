@@ -144,3 +144,36 @@ def orphan_readings(readings: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def orphan_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_readings(load_readings(spark, data_dir), load_profiles(spark, data_dir))
+
+
+# ---------------------------------------------------------------- users dimension
+
+# Columns of the current-users dimension; the last two are bookkeeping for merges.
+DIMENSION_COLUMNS = ["user_id", *ATTRIBUTES, "updated_at", "source_file", "row_text"]
+
+
+def dimension_rows(raw: DataFrame) -> DataFrame:
+    """Typed dimension rows from raw profile rows; rows whose id does not parse are skipped."""
+    text = F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("")) for c in ["userid", *ATTRIBUTES]])
+    return (raw.withColumn("user_id", profile_user_id()).where(F.col("user_id").isNotNull())
+            .select("user_id", *typed_profile_columns(), F.col("landed_at").alias("updated_at"),
+                    "source_file", text.alias("row_text")))
+
+
+def create_users_dimension(spark: SparkSession, table: str, location: str, like: DataFrame) -> DataFrame:
+    from lakecraft.sinks.tables import save_table
+
+    return save_table(dimension_rows(like).limit(0), table, mode="overwrite", path=location)
+
+
+def upsert_profiles(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+    """Merge landed profile rows into the current-users dimension.
+
+    A newer row (by landing time, then source file, then row text) replaces
+    all attributes of its user; new users are inserted; re-merging a batch
+    changes nothing.
+    """
+    from lakecraft.sinks.tables import merge_latest
+
+    return merge_latest(spark, table, dimension_rows(batch), ["user_id"],
+                        [F.col("updated_at"), F.col("source_file"), F.col("row_text")])

@@ -218,3 +218,21 @@ def write_with_trx_date(df: DataFrame, table: str, path: str) -> DataFrame:
 
 def payments_generated_date(spark: SparkSession, data_dir: str, table: str = "lake.payments_by_date") -> DataFrame:
     return write_with_trx_date(load_payments(spark, data_dir), table, fresh_location(spark, "payments_by_date"))
+
+
+# ---------------------------------------------------------------- keyed upserts
+
+def create_payments_table(spark: SparkSession, table: str, location: str, like: DataFrame) -> DataFrame:
+    """An empty payments table keyed by ``trx_id`` (same columns and types as ``like``)."""
+    return save_table(like.select(*COLUMNS).limit(0), table, mode="overwrite", path=location)
+
+
+def upsert_payments(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch into the table by ``trx_id``; re-delivered or re-merged rows never double count.
+
+    Within a key the row that reached the lake last wins (then the greatest
+    row), so merging the same batch again changes nothing.
+    """
+    from lakecraft.sinks.tables import merge_latest
+
+    return merge_latest(spark, table, batch.select(*COLUMNS), ["trx_id"], [F.col("new_at")])

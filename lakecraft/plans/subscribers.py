@@ -145,3 +145,17 @@ def subscribers_save_table(spark: SparkSession, data_dir: str, table: str = "crm
     df = load_subscribers(spark, data_dir)
     save_table(df, table, mode="overwrite")
     return save_table(df, table, mode="overwrite")
+
+
+def csv_etl(spark: SparkSession, files: str, schema: str, country: str, output: str) -> DataFrame:
+    """Read subscriber CSV with a declared schema, keep one country, project, dedup, write Snappy Parquet."""
+    from lakecraft.sinks.tables import write_parquet
+    from lakecraft.sources.csv import read_csv_with_schema
+
+    df = read_csv_with_schema(spark, files, schema, header=True)
+    out = (df.where(F.col("country") == F.lit(country))
+           .select("index_no", "customer_id", "first_name", "last_name", "city", "email",
+                   (F.col("email").isNotNull() & F.col("email").contains("@")).alias("has_email"))
+           .distinct())
+    write_parquet(out, output, mode="overwrite", compression="snappy")
+    return spark.read.parquet(output)
