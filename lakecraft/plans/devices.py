@@ -148,13 +148,13 @@ def device_reading_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_intervals(load_readings(spark, data_dir))
 
 
-QUARANTINE_REASON = (
-    F.when(F.col("user_id").isNull(), F.lit("missing_user"))
-    .when(F.col("event_time").isNull(), F.lit("bad_time"))
-    .when(F.col("steps").isNull() | (F.col("steps") < 0), F.lit("bad_steps"))
-    .when(F.col("calories").isNull() | (F.col("calories") < 0), F.lit("bad_calories"))
-    .when(F.col("miles").isNull() | (F.col("miles") < 0), F.lit("bad_miles"))
-)
+def quarantine_reason():
+    """The first failed validation rule of a typed reading, NULL when every rule passes."""
+    return (F.when(F.col("user_id").isNull(), F.lit("missing_user"))
+            .when(F.col("event_time").isNull(), F.lit("bad_time"))
+            .when(F.col("steps").isNull() | (F.col("steps") < 0), F.lit("bad_steps"))
+            .when(F.col("calories").isNull() | (F.col("calories") < 0), F.lit("bad_calories"))
+            .when(F.col("miles").isNull() | (F.col("miles") < 0), F.lit("bad_miles")))
 
 
 def validate_readings(raw: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def validate_readings(raw: DataFrame) -> DataFrame:
     v = with_measures(distinct_readings(raw))
     return v.select(
         "reading_id", "user_id", "device_id", "event_time", "calories", "steps", "miles",
-        QUARANTINE_REASON.alias("reason"))
+        quarantine_reason().alias("reason"))
 
 
 def quarantine_split(spark: SparkSession, raw: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:

@@ -150,8 +150,11 @@ def payments_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # (amount > 100 AND NOT retailer_id = 42) OR description = 'refund', as SQL text and as Columns.
 COMPOUND_FILTER_SQL = "(amount > 100 AND NOT retailer_id = 42) OR description = 'refund'"
-COMPOUND_FILTER = (((F.col("amount") > 100) & ~(F.col("retailer_id") == 42))
-                   | (F.col("description") == "refund"))
+
+
+def compound_filter():
+    return (((F.col("amount") > 100) & ~(F.col("retailer_id") == 42))
+            | (F.col("description") == "refund"))
 
 
 def payments_filter_compound(spark: SparkSession, data_dir: str) -> DataFrame:
