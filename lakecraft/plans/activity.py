@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lakecraft.functions.parsing import parse_integer, utc_date
 from lakecraft.operators.latest import last_per_key
-from lakecraft.plans.devices import clean_readings, distinct_readings, load_readings, with_measures
+from lakecraft.plans.devices import (READINGS_PARSED_SQL, clean_readings, distinct_readings, load_readings,
+                                     with_measures)
 from lakecraft.session import read_table
 
 PROFILES = "user_profiles"
@@ -177,3 +178,44 @@ def upsert_profiles(spark: SparkSession, table: str, batch: DataFrame) -> DataFr
 
     return merge_latest(spark, table, dimension_rows(batch), ["user_id"],
                         [F.col("updated_at"), F.col("source_file"), F.col("row_text")])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_UID = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+# Newest raw profile row per parsed user id, with typed age and risk.
+CURRENT_PROFILES_SQL = (
+    "SELECT * FROM (SELECT *, " + _UID.format(c="userid") + " AS user_id, "
+    + _UID.format(c="age") + " AS age_i, " + _UID.format(c="risk") + " AS risk_i FROM user_profiles) "
+    "WHERE user_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY landed_at DESC, "
+    "source_file DESC NULLS LAST, userid DESC NULLS LAST, gender DESC NULLS LAST, age DESC NULLS LAST, "
+    "height DESC NULLS LAST, weight DESC NULLS LAST, smoker DESC NULLS LAST, familyhistory DESC NULLS LAST, "
+    "cholestlevs DESC NULLS LAST, bp DESC NULLS LAST, risk DESC NULLS LAST) = 1")
+
+LATEST_PROFILES_SQL = ("SELECT user_id, gender, age_i AS age, bp, risk_i AS risk, landed_at FROM ("
+                       + CURRENT_PROFILES_SQL + ")")
+
+ACTIVITY_BY_PROFILE_SQL = (
+    "WITH r AS (" + READINGS_PARSED_SQL + "), u AS (" + CURRENT_PROFILES_SQL + ") "
+    "SELECT CAST(r.event_time AT TIME ZONE 'UTC' AS DATE) AS activity_date, u.risk_i AS risk, u.age_i AS age, "
+    "count(*)::BIGINT AS num_records, avg(r.calories) AS avg_calories_burnt, avg(r.steps) AS avg_num_steps, "
+    "avg(r.miles) AS avg_miles_walked, count(DISTINCT r.user_id)::BIGINT AS distinct_users "
+    "FROM r JOIN u ON r.user_id = u.user_id WHERE r.user_id IS NOT NULL AND r.event_time IS NOT NULL "
+    "GROUP BY ALL")
+
+ACTIVITY_BY_BAND_SQL = (
+    "WITH r AS (" + READINGS_PARSED_SQL + "), u AS (" + CURRENT_PROFILES_SQL + "), "
+    "b(band, low, high) AS (VALUES ('low', 0, 33), ('medium', 34, 66), ('high', 67, 100)) "
+    "SELECT coalesce(b.band, 'unknown') AS band, count(*)::BIGINT AS readings, "
+    "count(DISTINCT r.user_id)::BIGINT AS users, coalesce(sum(r.steps), 0)::BIGINT AS total_steps, "
+    "avg(r.calories) AS avg_calories FROM r JOIN u ON r.user_id = u.user_id "
+    "LEFT JOIN b ON u.risk_i BETWEEN b.low AND b.high WHERE r.user_id IS NOT NULL GROUP BY ALL")
+
+ORPHAN_READINGS_SQL = (
+    "SELECT user_id, count(*)::BIGINT AS readings, count(DISTINCT device_id)::BIGINT AS devices, "
+    "min(landed_at) AS first_landed FROM device_readings d WHERE user_id IS NOT NULL AND NOT EXISTS ("
+    "SELECT 1 FROM user_profiles p WHERE " + _UID.format(c="p.userid") + " = d.user_id) GROUP BY user_id")
+
+PROFILE_ATTRIBUTES_LONG_SQL = (
+    "SELECT userid, landed_at, attribute, value FROM user_profiles, LATERAL (VALUES "
+    + ", ".join(f"('{a}', {a})" for a in ATTRIBUTES) + ") AS v(attribute, value)")

@@ -289,3 +289,74 @@ def calories_squared(spark: SparkSession, readings: DataFrame, function: str = "
 
 def device_calories_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return calories_squared(spark, load_readings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Shared SQL fragments: parsed measures of one row per reading_id.
+_TIME_SQL = ("CASE WHEN regexp_full_match(\"timestamp\", "
+             "'[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?Z?') "
+             "THEN TRY_CAST(regexp_replace(replace(\"timestamp\", 'T', ' '), 'Z$', '') || '+00' AS TIMESTAMPTZ) END")
+_DEC = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_NUM_SQL = ("CASE WHEN regexp_full_match(trim({c}), " + _DEC + ") THEN TRY_CAST(trim({c}) AS DOUBLE) END")
+_INT_SQL = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
+READINGS_PARSED_SQL = (
+    "SELECT *, " + _TIME_SQL + " AS event_time, " + _NUM_SQL.format(c="calories_burnt") + " AS calories, "
+    + _INT_SQL.format(c="num_steps") + " AS steps, " + _NUM_SQL.format(c="miles_walked") + " AS miles "
+    "FROM (SELECT DISTINCT ON (reading_id) * FROM device_readings ORDER BY reading_id)")
+
+NULL_AND_BLANK_COUNTS_SQL = """
+SELECT column_name, null_count::BIGINT AS null_count, blank_count::BIGINT AS blank_count,
+       total_rows::BIGINT AS total_rows
+FROM (
+  SELECT count(*) AS total_rows,
+         count(*) FILTER (WHERE reading_id IS NULL) AS n1, 0 AS b1,
+         count(*) FILTER (WHERE user_id IS NULL) AS n2, 0 AS b2,
+         count(*) FILTER (WHERE device_id IS NULL) AS n3, 0 AS b3,
+         count(*) FILTER (WHERE calories_burnt IS NULL) AS n4,
+         count(*) FILTER (WHERE regexp_full_match(calories_burnt, '\\s*')) AS b4,
+         count(*) FILTER (WHERE num_steps IS NULL) AS n5,
+         count(*) FILTER (WHERE regexp_full_match(num_steps, '\\s*')) AS b5,
+         count(*) FILTER (WHERE miles_walked IS NULL) AS n6,
+         count(*) FILTER (WHERE regexp_full_match(miles_walked, '\\s*')) AS b6,
+         count(*) FILTER (WHERE "timestamp" IS NULL) AS n7,
+         count(*) FILTER (WHERE regexp_full_match("timestamp", '\\s*')) AS b7,
+         count(*) FILTER (WHERE source_file IS NULL) AS n8,
+         count(*) FILTER (WHERE regexp_full_match(source_file, '\\s*')) AS b8,
+         count(*) FILTER (WHERE landed_at IS NULL) AS n9, 0 AS b9
+  FROM device_readings
+) t,
+LATERAL (VALUES ('reading_id', n1, b1), ('user_id', n2, b2), ('device_id', n3, b3),
+                ('calories_burnt', n4, b4), ('num_steps', n5, b5), ('miles_walked', n6, b6),
+                ('timestamp', n7, b7), ('source_file', n8, b8), ('landed_at', n9, b9))
+  AS v(column_name, null_count, blank_count)
+"""
+
+ODD_STEPS_SQL = (
+    "WITH s AS (SELECT " + _INT_SQL.format(c="num_steps") + " AS steps FROM device_readings) "
+    "SELECT count(*)::BIGINT AS total_rows, count(*) FILTER (WHERE steps % 2 <> 0)::BIGINT AS odd_steps, "
+    "count(steps)::BIGINT AS parsed_steps FROM s")
+
+DAILY_STEPS_SQL = (
+    "WITH p AS (" + READINGS_PARSED_SQL + ") "
+    "SELECT user_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS activity_date, count(*)::BIGINT AS readings, "
+    "coalesce(sum(steps), 0)::BIGINT AS total_steps, coalesce(sum(miles), 0)::DOUBLE AS total_miles, "
+    "count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(event_time)) / 1e6 > 3600)::BIGINT AS late_readings "
+    "FROM p WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL")
+
+LATE_READINGS_SQL = (
+    "WITH p AS (SELECT *, (epoch_us(landed_at) - epoch_us(event_time)) / 1e6 AS lateness FROM ("
+    + READINGS_PARSED_SQL + ") WHERE event_time IS NOT NULL) "
+    "SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landing_date, count(*)::BIGINT AS readings, "
+    "count(*) FILTER (WHERE lateness > 3600)::BIGINT AS late_readings, max(lateness) AS max_lateness_seconds, "
+    "min(CAST(event_time AT TIME ZONE 'UTC' AS DATE)) FILTER (WHERE lateness > 3600) AS earliest_event_date_touched "
+    "FROM p GROUP BY ALL")
+
+TIMESTAMP_NORMALIZE_SQL = (
+    "SELECT reading_id, \"timestamp\" AS raw, event_time, "
+    "strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') AS canonical FROM (" + READINGS_PARSED_SQL + ")")
+
+READING_INTERVALS_SQL = (
+    "SELECT device_id, reading_id, event_time, (epoch_us(event_time) - epoch_us(lag(event_time) OVER "
+    "(PARTITION BY device_id ORDER BY event_time, reading_id))) / 1e6 AS gap_seconds FROM ("
+    + READINGS_PARSED_SQL + ") WHERE device_id IS NOT NULL AND event_time IS NOT NULL")
+

@@ -239,3 +239,67 @@ def upsert_payments(spark: SparkSession, table: str, batch: DataFrame) -> DataFr
     from lakecraft.sinks.tables import merge_latest
 
     return merge_latest(spark, table, batch.select(*COLUMNS), ["trx_id"], [F.col("new_at")])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_UTC_DAY = "CAST({c} AT TIME ZONE 'UTC' AS DATE)"
+
+AMOUNT_PER_RETAILER_SQL = ("SELECT retailer_id, coalesce(sum(amount), 0)::DECIMAL(38,2) AS total, "
+                           "count(*)::BIGINT AS rows FROM payments GROUP BY retailer_id")
+
+AVERAGE_BY_HUNDRED_SQL = ("SELECT coalesce(sum(amount), 0)::DECIMAL(38,2) AS total, 100::BIGINT AS divisor, "
+                          "coalesce(sum(amount), 0)::DOUBLE / 100 AS average FROM payments")
+
+DISTINCT_PAYMENTS_SQL = "SELECT DISTINCT * FROM payments"
+
+TOP_TEN_RETAILERS_SQL = (
+    "SELECT row_number() OVER (ORDER BY revenue DESC, retailer_id)::INTEGER AS position, retailer_id, revenue "
+    "FROM (SELECT retailer_id, coalesce(sum(amount), 0)::DECIMAL(38,2) AS revenue FROM payments GROUP BY 1) "
+    "ORDER BY revenue DESC, retailer_id LIMIT 10")
+
+SHARE_OF_TOTAL_SQL = (
+    "SELECT retailer_id, coalesce(sum(amount), 0)::DECIMAL(38,2) AS revenue, "
+    "CASE WHEN (SELECT sum(amount) FROM payments) <> 0 THEN coalesce(sum(amount), 0)::DOUBLE / "
+    "(SELECT sum(amount) FROM payments)::DOUBLE END AS share FROM payments GROUP BY retailer_id")
+
+DAILY_REVENUE_SQL = (
+    "SELECT retailer_id, " + _UTC_DAY.format(c="transacted_at") + " AS trx_date, count(*)::BIGINT AS transactions, "
+    "coalesce(sum(amount) FILTER (WHERE amount > 0), 0)::DECIMAL(38,2) AS gross, "
+    "coalesce(sum(amount) FILTER (WHERE amount < 0), 0)::DECIMAL(38,2) AS refunds, "
+    "(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) + coalesce(sum(amount) FILTER (WHERE amount < 0), 0))"
+    "::DECIMAL(38,2) AS net FROM (SELECT DISTINCT ON (trx_id) * FROM payments ORDER BY trx_id) GROUP BY ALL")
+
+CONDITIONAL_DEDUP_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM payments), r AS (SELECT *, "
+    "row_number() OVER (PARTITION BY retailer_id, city_id ORDER BY new_at NULLS FIRST, trx_id NULLS FIRST, "
+    "transacted_at NULLS FIRST) AS by_place, "
+    "row_number() OVER (PARTITION BY description, contains(description, 'refund') ORDER BY new_at NULLS FIRST, "
+    "trx_id NULLS FIRST, transacted_at NULLS FIRST) AS by_text FROM d) "
+    "SELECT trx_id, transacted_at, retailer_id, description, amount, city_id, new_at FROM r "
+    "WHERE by_place = 1 OR (contains(description, 'refund') AND by_text = 1)")
+
+PROJECTION_SQL = (
+    "SELECT trx_id AS id, retailer_id AS retailer, amount, amount < 0 AS is_refund, "
+    "(epoch_us(new_at) - epoch_us(transacted_at)) / 1e6 > 86400 AS is_late, 'USD' AS currency FROM payments")
+
+COMPOUND_FILTER_REFERENCE_SQL = "SELECT * FROM payments WHERE " + COMPOUND_FILTER_SQL
+
+CALENDAR_PARTS_SQL = (
+    "SELECT trx_id, year(t)::INTEGER AS year, month(t)::INTEGER AS month, day(t)::INTEGER AS day, "
+    "hour(t)::INTEGER AS hour, minute(t)::INTEGER AS minute, second(t)::INTEGER AS second, "
+    "(dayofweek(t) + 1)::INTEGER AS day_of_week FROM (SELECT trx_id, transacted_at AT TIME ZONE 'UTC' AS t "
+    "FROM payments)")
+
+SETTLEMENT_LAG_SQL = (
+    "SELECT trx_id, " + _UTC_DAY.format(c="transacted_at") + " AS trx_date, "
+    "floor((epoch_us(new_at) - epoch_us(transacted_at)) / 86400000000)::BIGINT AS lag_days, "
+    "transacted_at + INTERVAL 2 DAY + INTERVAL 30 MINUTE AS due_at FROM payments")
+
+DECLARED_SCAN_SQL = (
+    "SELECT count(*)::BIGINT AS rows, count(*) FILTER (WHERE amount IS NULL)::BIGINT AS null_amount, "
+    "count(*) FILTER (WHERE description IS NULL)::BIGINT AS null_description, "
+    "coalesce(sum(amount), 0)::DECIMAL(38,2) AS amount_total, count(DISTINCT trx_id)::BIGINT AS distinct_trx "
+    "FROM payments")
+
+ROUND_TRIP_SQL = "SELECT * FROM payments"
+GENERATED_DATE_SQL = "SELECT *, " + _UTC_DAY.format(c="transacted_at") + " AS trx_date FROM payments"
