@@ -169,3 +169,35 @@ def rewrite_last_modified(spark: SparkSession, table: str, table_id: str | None
              .agg(F.max("lastModified")).scalar())
     target = (F.col("id") == tid) & (day == F.lit(target_day).cast("date"))
     return update_where(spark, table, {"lastModified": value}, target)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_PAIRS_SQL = ("SELECT DISTINCT id, \"measureAt\", \"lastModified\" FROM freshness_log "
+              "WHERE \"lastModified\" IS NOT NULL")
+
+SERIES_SQL = ("SELECT * FROM (SELECT id, \"measureAt\", \"lastModified\", row_number() OVER (PARTITION BY id "
+              "ORDER BY \"measureAt\", \"lastModified\")::INTEGER AS rank FROM (" + _PAIRS_SQL + ")) WHERE rank <= 400")
+
+DELAYS_SQL = (
+    "SELECT id, \"measureAt\", \"lastModified\", d AS delay_seconds, d / 60 AS delay_minutes FROM ("
+    "SELECT *, (epoch_us(\"lastModified\") - epoch_us(lag(\"lastModified\") OVER (PARTITION BY id "
+    "ORDER BY \"measureAt\", \"lastModified\"))) / 1e6 AS d FROM (" + _PAIRS_SQL + ")) "
+    "WHERE d IS NOT NULL AND d <> 0")
+
+SPIKES_SQL = ("SELECT id, \"measureAt\", \"lastModified\", delay_seconds FROM (" + DELAYS_SQL
+              + ") WHERE delay_seconds > 100000")
+
+DAILY_GAPS_SQL = (
+    "SELECT id, gap_start, gap_end, gap_seconds, (round(gap_seconds / 86400) - 1)::BIGINT AS missed_runs FROM ("
+    "SELECT id, lag(\"measureAt\") OVER (PARTITION BY id ORDER BY \"measureAt\") AS gap_start, "
+    "\"measureAt\" AS gap_end, (epoch_us(\"measureAt\") - epoch_us(lag(\"measureAt\") OVER (PARTITION BY id "
+    "ORDER BY \"measureAt\"))) / 1e6 AS gap_seconds FROM (SELECT DISTINCT id, \"measureAt\" FROM freshness_log)) "
+    "WHERE gap_seconds > 1.5 * 86400")
+
+STALE_SQL = (
+    "WITH l AS (SELECT id, max(\"measureAt\") AS last_measure FROM freshness_log GROUP BY id), "
+    "a AS (SELECT f.id, l.last_measure, max(f.\"lastModified\") AS last_change, min(f.name) AS name "
+    "FROM freshness_log f JOIN l ON f.id = l.id AND f.\"measureAt\" = l.last_measure GROUP BY ALL) "
+    "SELECT id, name, last_measure, last_change, (epoch_us(last_measure) - epoch_us(last_change)) / 3.6e9 "
+    "AS staleness_hours FROM a WHERE last_change IS NULL OR (epoch_us(last_measure) - epoch_us(last_change)) "
+    "/ 3.6e9 > 36")

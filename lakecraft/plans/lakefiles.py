@@ -134,3 +134,22 @@ def freshness_snapshot(spark: SparkSession, data_dir: str, measured_at: str = DE
                        history_table: str = "lake_ops.freshness_history") -> DataFrame:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": history_table})
     return record_snapshot(spark, load_listing(spark, data_dir), history_table, measured_at)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_IS_DATA = "NOT (regexp_extract(path, '[^/]*$') LIKE '\\_%' ESCAPE '\\' OR regexp_extract(path, '[^/]*$') LIKE '.%')"
+
+DETAILS_SQL = (
+    "SELECT md5(dataset) AS id, dataset AS name, count(*) FILTER (WHERE " + _IS_DATA + ")::BIGINT AS num_files, "
+    "coalesce(sum(size) FILTER (WHERE " + _IS_DATA + "), 0)::BIGINT AS size_in_bytes, "
+    "max(modified_at) FILTER (WHERE " + _IS_DATA + ") AS \"lastModified\" FROM data_files GROUP BY dataset")
+
+PARQUET_INVENTORY_SQL = ("SELECT path, dataset, size, modified_at FROM data_files WHERE " + _IS_DATA
+                         + " AND size > 0 AND suffix(path, '.parquet')")
+
+LAYOUT_SQL = (
+    "SELECT dataset, file_count, total_bytes, padded_bytes, padded_bytes // file_count AS mean_padded, target_split, "
+    "ceil(padded_bytes / target_split)::BIGINT AS est_splits FROM (SELECT *, least(134217728, greatest(4194304, "
+    "padded_bytes // 8))::BIGINT AS target_split FROM (SELECT dataset, count(*)::BIGINT AS file_count, "
+    "sum(size)::BIGINT AS total_bytes, (sum(size) + count(*) * 4194304)::BIGINT AS padded_bytes FROM data_files "
+    "WHERE " + _IS_DATA + " AND size > 0 GROUP BY dataset))")

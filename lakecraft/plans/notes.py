@@ -77,3 +77,20 @@ def free_text_union(spark: SparkSession, data_dir: str) -> DataFrame:
     pays = read_table(spark, data_dir, "payments").select(
         F.lit("payment").alias("source"), F.col("trx_id").alias("source_id"), F.col("description").alias("body"))
     return notes.union(pays)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+WITHOUT_CUSTOMER_SQL = (
+    "SELECT note_id, kind, written_at, text, (SELECT count(*) FROM notes WHERE note_id IS NULL OR customer_id IS NULL "
+    "OR kind IS NULL OR written_at IS NULL OR text IS NULL)::BIGINT AS any_null_dropped FROM notes "
+    "WHERE customer_id IS NULL")
+
+TEXT_FEED_SQL = ("SELECT 'note' AS source, note_id AS source_id, text AS body FROM notes UNION ALL "
+                 "SELECT 'payment', trx_id, description FROM payments")
+
+TEXT_UNIQUENESS_SQL = (
+    "WITH rep AS (SELECT text, count(*)::BIGINT AS occurrences FROM notes WHERE text IS NOT NULL GROUP BY text "
+    "HAVING count(*) > 1), s AS (SELECT (SELECT count(*) FROM notes)::BIGINT AS element_count, "
+    "coalesce((SELECT sum(occurrences) FROM rep), 0)::BIGINT AS unexpected_count) "
+    "SELECT text, occurrences, element_count, unexpected_count, unexpected_count <= 0.05 * element_count AS success "
+    "FROM (SELECT * FROM rep UNION ALL SELECT NULL, 0 WHERE NOT EXISTS (SELECT 1 FROM rep)), s")

@@ -111,3 +111,34 @@ def failure_rates(runs: DataFrame, query_tables: DataFrame) -> DataFrame:
 
 def query_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_rates(load_runs(spark, data_dir), load_query_tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+METRICS_FOR_SHARED_TABLE_SQL = (
+    "SELECT * FROM (SELECT DISTINCT * FROM query_runs) r WHERE query_id IN (SELECT query_id FROM query_tables "
+    "WHERE table_name = 'main.lake.user_activity') QUALIFY row_number() OVER (PARTITION BY query_id "
+    "ORDER BY start_time DESC NULLS LAST, job_id DESC, executor_id ASC) = 1")
+
+COST_BY_TABLE_SQL = (
+    "SELECT t.table_name, count(DISTINCT r.query_id)::BIGINT AS queries, count(DISTINCT r.job_id)::BIGINT AS jobs, "
+    "sum(r.executor_cpu_time)::BIGINT AS cpu_time, sum(r.executor_run_time)::BIGINT AS run_time, "
+    "sum(r.executor_shuffle_read)::BIGINT AS shuffle_read, sum(r.executor_shuffle_write)::BIGINT AS shuffle_write "
+    "FROM (SELECT DISTINCT * FROM query_runs) r JOIN (SELECT DISTINCT query_id, table_name FROM query_tables "
+    "WHERE table_name IS NOT NULL) t ON r.query_id = t.query_id GROUP BY t.table_name")
+
+SLOW_RUNS_SQL = (
+    "WITH r AS (SELECT DISTINCT query_id, job_id, execution_time FROM query_runs WHERE execution_time IS NOT NULL), "
+    "m AS (SELECT query_id, list_sort(list(execution_time))[(floor((count(*) - 1) / 2) + 1)::INTEGER] AS median_time, "
+    "count(*) AS n FROM r GROUP BY query_id) "
+    "SELECT r.query_id, r.job_id, r.execution_time, m.median_time, r.execution_time / m.median_time AS ratio "
+    "FROM r JOIN m USING (query_id) WHERE m.n >= 3 AND m.median_time > 0 AND r.execution_time > 3 * m.median_time")
+
+FAILURE_RATES_SQL = (
+    "WITH runs AS (SELECT query_id, job_id, coalesce(bool_or(lower(trim(result_prediction)) = 'failed'), false) "
+    "AS failed, count(result_prediction) = 0 AS unknown FROM query_runs GROUP BY ALL), "
+    "j AS (SELECT * FROM runs JOIN (SELECT DISTINCT query_id, table_name FROM query_tables "
+    "WHERE table_name IS NOT NULL) USING (query_id)) "
+    "SELECT table_name, count(*)::BIGINT AS runs, count(*) FILTER (WHERE failed)::BIGINT AS failed_runs, "
+    "count(*) FILTER (WHERE unknown)::BIGINT AS unknown_runs, CASE WHEN count(*) - count(*) FILTER (WHERE unknown) "
+    "> 0 THEN (count(*) FILTER (WHERE failed))::DOUBLE / (count(*) - count(*) FILTER (WHERE unknown)) END "
+    "AS failure_rate FROM j GROUP BY table_name")

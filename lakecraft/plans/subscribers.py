@@ -159,3 +159,29 @@ def csv_etl(spark: SparkSession, files: str, schema: str, country: str, output:
            .distinct())
     write_parquet(out, output, mode="overwrite", compression="snappy")
     return spark.read.parquet(output)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+FIRST_PER_CUSTOMER_SQL = ("SELECT DISTINCT index_no, customer_id, city, email FROM subscribers "
+                          "QUALIFY index_no = min(index_no) OVER (PARTITION BY customer_id)")
+
+COMPANY_FIRST_WORD_SQL = ("SELECT index_no, company, regexp_extract(company, '^[A-Za-z0-9_]+') AS first_word, "
+                          "suffix(company, 'LLC') AS is_llc FROM subscribers")
+
+FLATTEN_INFO_SQL = ("SELECT index_no, customer_id, info.age AS age, info.address.city AS info_city, "
+                    "info.address.zipcode AS zipcode FROM subscribers")
+
+WITH_NOTES_SQL = ("SELECT index_no, customer_id, first_name, last_name FROM subscribers s WHERE EXISTS "
+                  "(SELECT 1 FROM notes n WHERE n.customer_id = s.customer_id)")
+
+GREETING_SQL = "SELECT index_no, first_name, 'Hello, ' || first_name AS greeting FROM subscribers"
+
+CHANGE_HISTORY_SQL = (
+    "WITH d AS (SELECT DISTINCT customer_id, index_no, city, email FROM subscribers), "
+    "s AS (SELECT *, CASE WHEN lag(index_no) OVER w IS NULL OR city IS DISTINCT FROM lag(city) OVER w "
+    "OR email IS DISTINCT FROM lag(email) OVER w THEN 1 ELSE 0 END AS starts FROM d "
+    "WINDOW w AS (PARTITION BY customer_id ORDER BY index_no)), "
+    "v AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY index_no) AS version FROM s) "
+    "SELECT customer_id, version::INTEGER AS version, city, email, index_no AS valid_from_index, "
+    "lead(index_no) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to_index, "
+    "lead(index_no) OVER (PARTITION BY customer_id ORDER BY version) IS NULL AS is_current FROM v WHERE starts = 1")
