@@ -34,7 +34,9 @@ def latest_runs_for_table(runs: DataFrame, query_tables: DataFrame, table_name:
     """Newest execution row of every query that touched ``table_name``.
 
     Newest is the latest start_time (NULL last), then the larger job_id, then
-    the smaller executor_id.  The name is compared as a bound literal.
+    the smaller executor_id; rows still tied are ordered by their remaining
+    values, so the report is deterministic.  The name is compared as a bound
+    literal.
     """
     touched = query_tables.where(F.col("table_name") == F.lit(table_name)).select("query_id").distinct()
     candidates = runs.distinct().join(touched, "query_id", "left_semi")
@@ -117,7 +119,8 @@ def query_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 METRICS_FOR_SHARED_TABLE_SQL = (
     "SELECT * FROM (SELECT DISTINCT * FROM query_runs) r WHERE query_id IN (SELECT query_id FROM query_tables "
     "WHERE table_name = 'main.lake.user_activity') QUALIFY row_number() OVER (PARTITION BY query_id "
-    "ORDER BY start_time DESC NULLS LAST, job_id DESC, executor_id ASC) = 1")
+    "ORDER BY start_time DESC NULLS LAST, job_id DESC, executor_id ASC, " + ", ".join(
+        f"{c} ASC NULLS FIRST" for c in RUN_COLUMNS) + ") = 1")
 
 COST_BY_TABLE_SQL = (
     "SELECT t.table_name, count(DISTINCT r.query_id)::BIGINT AS queries, count(DISTINCT r.job_id)::BIGINT AS jobs, "
