@@ -40,16 +40,22 @@ def extract_all(text: Column, pattern: str) -> Column:
 
 
 def match_spans(text: Column, pattern: str) -> Column:
-    """Array of ``struct(text, start)`` for every match; ``start`` is a 0-based code-point offset."""
+    """Array of ``struct(text, start)`` for every match; ``start`` is a 0-based code-point offset.
+
+    ``split`` on the pattern yields the gaps between matches, so match i
+    starts after gaps 0..i and matches 0..i-1.  Lengths are taken once and
+    summed in one left-to-right pass.
+    """
     matches = extract_all(text, pattern)
     gaps = F.split(F.coalesce(text, F.lit("")), pattern, -1)
-    return F.transform(
-        matches,
-        lambda m, i: F.struct(
-            m.alias("text"),
-            (F.aggregate(F.slice(gaps, 1, i + 1), F.lit(0), lambda a, s: a + F.length(s))
-             + F.aggregate(F.slice(matches, 1, i), F.lit(0), lambda a, s: a + F.length(s)))
-            .cast("int").alias("start")))
+    steps = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches,
+                       lambda g, m: F.struct(F.length(g).alias("g"), F.length(m).alias("m")))
+    walk = F.aggregate(
+        steps,
+        F.struct(F.array().cast("array<int>").alias("starts"), F.lit(0).alias("pos")),
+        lambda acc, s: F.struct(F.array_append(acc["starts"], acc["pos"] + s["g"]).alias("starts"),
+                                (acc["pos"] + s["g"] + s["m"]).alias("pos")))
+    return F.zip_with(matches, walk["starts"], lambda m, st: F.struct(m.alias("text"), st.alias("start")))
 
 
 def classify_entity(span_text: Column) -> Column:

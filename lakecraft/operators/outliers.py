@@ -27,18 +27,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _nearest(window, k: int, extra: Sequence[str] = ()) -> F.Column:
-    """Sorted nearest neighbours of the current row: structs (d, v, pd, *extra)."""
-    fields = ["__pos", "__x", *extra]
-    cands = F.collect_list(F.struct(*[F.col(f) for f in fields])).over(window)
-    extras = "".join(f", '{e}', c.{e}" for e in extra)
-    return F.expr(
-        "slice(array_sort(transform(filter(__cands, c -> c.__pos != __pos), "
-        f"c -> named_struct('d', abs(c.__x - __x), 'v', c.__x, 'pd', abs(c.__pos - __pos){extras}))), "
-        "1, __kk)"
-    ), cands
-
-
 def local_outlier_factor(df: DataFrame, keys: Sequence[str], value: str, tiebreak: str,
                          k: int = 10, cut: float = 1.5) -> DataFrame:
     """Add ``lof`` (double) and ``label`` (int: -1 outlier, 1 inlier) per row.
@@ -46,6 +34,10 @@ def local_outlier_factor(df: DataFrame, keys: Sequence[str], value: str, tiebrea
     ``value`` is the numeric feature, ``tiebreak`` a column that makes the
     sort within a key total.  A series of one point gets a NULL ``lof`` and
     label 1.
+
+    Neighbours are chosen once (step 1) and kept as sort positions; the
+    later steps collect one number per row over the same frame and look
+    neighbours up by position, so only step 1 sorts candidates.
     """
     keys = list(keys)
     order = Window.partitionBy(*keys).orderBy(F.col(value), F.col(tiebreak))
@@ -56,25 +48,38 @@ def local_outlier_factor(df: DataFrame, keys: Sequence[str], value: str, tiebrea
         F.row_number().over(order).alias("__pos"),
         F.least(F.lit(k), F.count(F.lit(1)).over(Window.partitionBy(*keys)) - 1).cast("int").alias("__kk"),
     )
+    # Frame arrays start at sort position max(pos - k, 1): neighbour q sits at index q - that + 1.
+    first_in_frame = F.greatest(F.col("__pos") - F.lit(k), F.lit(1))
 
-    nb, cands = _nearest(frame, k)
-    step1 = staged.withColumn("__cands", cands).withColumn("__nb", nb).select(
+    # Step 1: the kk nearest other points as (distance, value, position gap, position), nearest first.
+    step1 = staged.withColumn(
+        "__cands", F.collect_list(F.struct(F.col("__pos").alias("p"), F.col("__x").alias("x"))).over(frame)
+    ).withColumn("__nb", F.expr(
+        "slice(array_sort(transform(filter(__cands, c -> c.p != __pos), "
+        "c -> named_struct('d', abs(c.x - __x), 'v', c.x, 'pd', abs(c.p - __pos), 'q', c.p))), 1, __kk)"
+    )).select(
         *staged.columns,
+        F.expr("transform(__nb, c -> named_struct('d', c.d, 'q', c.q))").alias("__near"),
         F.when(F.col("__kk") > 0, F.element_at("__nb", F.col("__kk")).getField("d")).alias("__kdist"))
 
-    nb, cands = _nearest(frame, k, ["__kdist"])
-    step2 = step1.withColumn("__cands", cands).withColumn("__nb", nb).select(
-        *step1.columns,
+    def at_neighbour(arr: str, q: str):
+        return f"element_at({arr}, {q} - __first + 1)"
+
+    # Step 2: local reachability density from each neighbour's k-distance.
+    step2 = step1.withColumn("__first", first_in_frame).withColumn(
+        "__kds", F.collect_list("__kdist").over(frame)
+    ).select(
+        *step1.columns, "__first",
         F.when(F.col("__kk") > 0, F.lit(1.0) / (
-            F.expr("aggregate(__nb, 0D, (a, c) -> a + greatest(c.d, c.__kdist))") / F.col("__kk")
-            + F.lit(1e-10))).alias("__lrd"))
+            F.expr("aggregate(__near, 0D, (a, c) -> a + greatest(c.d, "
+                   + at_neighbour("__kds", "c.q") + "))") / F.col("__kk") + F.lit(1e-10))).alias("__lrd"))
 
-    nb, cands = _nearest(frame, k, ["__lrd"])
-    step3 = step2.withColumn("__cands", cands).withColumn("__nb", nb).select(
+    # Step 3: mean neighbour density over own density.
+    step3 = step2.withColumn("__lrds", F.collect_list("__lrd").over(frame)).select(
         *step2.columns,
-        F.when(F.col("__kk") > 0,
-               (F.expr("aggregate(__nb, 0D, (a, c) -> a + c.__lrd)") / F.col("__kk")) / F.col("__lrd"))
-        .alias("lof"))
+        F.when(F.col("__kk") > 0, (F.expr("aggregate(__near, 0D, (a, c) -> a + "
+                                          + at_neighbour("__lrds", "c.q") + ")") / F.col("__kk"))
+               / F.col("__lrd")).alias("lof"))
 
     return step3.select(
         *[F.col(c) for c in df.columns],

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from lakecraft.functions.parsing import parse_integer, utc_date
 from lakecraft.operators.latest import last_per_key
-from lakecraft.plans.devices import (READINGS_PARSED_SQL, clean_readings, distinct_readings, load_readings,
-                                     with_measures)
+from lakecraft.plans.devices import (MEASURE_COLUMNS, READINGS_PARSED_SQL, clean_readings, distinct_readings,
+                                     load_readings, with_measures)
 from lakecraft.session import read_table
 
 PROFILES = "user_profiles"
@@ -109,7 +109,7 @@ def activity_by_band(spark: SparkSession, readings: DataFrame, profiles: DataFra
     The bands are a three-row inline table, broadcast for a range join;
     users without a risk or outside every band fall in ``unknown``.
     """
-    per_user = (with_measures(distinct_readings(readings))
+    per_user = (with_measures(distinct_readings(readings, "user_id", *MEASURE_COLUMNS))
                 .where(F.col("user_id").isNotNull())
                 .groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("n"),

@@ -25,9 +25,21 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, READINGS)
 
 
-def distinct_readings(raw: DataFrame) -> DataFrame:
-    """One row per ``reading_id`` (rows sharing an id are identical copies)."""
-    return raw.dropDuplicates(["reading_id"])
+MEASURE_COLUMNS = ("calories_burnt", "num_steps", "miles_walked", "timestamp")
+
+
+def distinct_readings(raw: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``reading_id``, keeping ``reading_id`` and ``columns`` (all columns by default).
+
+    Rows sharing a ``reading_id`` are identical copies, so a plain
+    ``distinct`` over a projection that includes ``reading_id`` yields one
+    row per id.  Unlike ``dropDuplicates(["reading_id"])``, whose
+    ``first()`` buffers force a sort-based aggregate, this is a hash
+    aggregate that combines on the map side and reads only the needed columns.
+    """
+    if not columns:
+        return raw.distinct()
+    return raw.select("reading_id", *[c for c in columns if c != "reading_id"]).distinct()
 
 
 def with_measures(raw: DataFrame) -> DataFrame:
@@ -43,8 +55,8 @@ def with_measures(raw: DataFrame) -> DataFrame:
 
 def clean_readings(raw: DataFrame) -> DataFrame:
     """Distinct readings with typed measures, keeping only rows with a user and a valid event time."""
-    return (with_measures(distinct_readings(raw))
-            .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()))
+    r = distinct_readings(raw, "user_id", "device_id", "landed_at", *MEASURE_COLUMNS)
+    return with_measures(r).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
 
 
 # ---------------------------------------------------------------- audits
@@ -119,7 +131,7 @@ def readings_before_date(spark: SparkSession, data_dir: str, user: int = 7,
 
 def timestamp_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event-time text, its parsed instant and canonical UTC text with milliseconds."""
-    r = distinct_readings(load_readings(spark, data_dir))
+    r = distinct_readings(load_readings(spark, data_dir), "timestamp")
     t = parse_event_time("timestamp")
     return r.select(
         "reading_id",
@@ -135,7 +147,7 @@ def reading_intervals(readings: DataFrame, bucket_hours: int = 1) -> DataFrame:
     Sequences are split into hourly buckets so that one very busy device is
     spread over many tasks (see :mod:`lakecraft.operators.sequence`).
     """
-    r = (distinct_readings(readings)
+    r = (distinct_readings(readings, "device_id", "timestamp")
          .select("device_id", "reading_id", parse_event_time("timestamp").alias("event_time"))
          .where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull()))
     bucket = F.floor(F.unix_seconds("event_time") / F.lit(3600 * bucket_hours))
@@ -159,7 +171,7 @@ def quarantine_reason():
 
 def validate_readings(raw: DataFrame) -> DataFrame:
     """Distinct readings with typed measures and the first failed rule (NULL when valid)."""
-    v = with_measures(distinct_readings(raw))
+    v = with_measures(distinct_readings(raw, "user_id", "device_id", *MEASURE_COLUMNS))
     return v.select(
         "reading_id", "user_id", "device_id", "event_time", "calories", "steps", "miles",
         quarantine_reason().alias("reason"))
@@ -246,7 +258,7 @@ def daily_steps_outliers(spark: SparkSession, data_dir: str, k: int = 10, cut: f
 
 def late_readings(readings: DataFrame, limit_seconds: float = 3600.0) -> DataFrame:
     """Per UTC landing day: readings, late readings, worst lateness and oldest event day touched."""
-    r = (distinct_readings(readings)
+    r = (distinct_readings(readings, "landed_at", "timestamp")
          .select("landed_at", parse_event_time("timestamp").alias("event_time"))
          .where(F.col("event_time").isNotNull())
          .withColumn("lateness", seconds_between("landed_at", "event_time")))

@@ -1,6 +1,7 @@
 """Free-text notes: number and entity extraction, uniqueness, missing references.
 
-Each ``note_id`` is processed once (rows sharing an id are identical).
+Each ``note_id`` is processed once: rows sharing an id are identical, so a
+``distinct`` over (note_id, text) keeps one of them as a hash aggregate.
 Extraction is whole-text and JVM-side: regular expressions find every
 match, ``posexplode`` turns matches into rows.
 """
@@ -27,7 +28,7 @@ def numbers(notes: DataFrame) -> DataFrame:
             F.lit(name).alias("pattern"), v.alias("value")))
         for name, pattern in (("integer", INTEGER_PATTERN), ("decimal", DECIMAL_PATTERN),
                               ("dollar", DOLLAR_PATTERN))]
-    return (notes.dropDuplicates(["note_id"])
+    return (notes.select("note_id", "text").distinct()
             .select("note_id", F.posexplode(F.concat(*labelled)).alias("pos", "m"))
             .select("note_id", (F.col("pos") + 1).cast("int").alias("ordinal"),
                     F.col("m.pattern").alias("pattern"), F.col("m.value").alias("value")))
@@ -39,7 +40,7 @@ def note_number_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entities(notes: DataFrame) -> DataFrame:
     """CARDINAL and DATE spans of each note, left to right, dates taking precedence."""
-    return (notes.dropDuplicates(["note_id"])
+    return (notes.select("note_id", "text").distinct()
             .select("note_id", F.posexplode(match_spans(F.col("text"), ENTITY_PATTERN)).alias("pos", "s"))
             .select("note_id", (F.col("pos") + 1).cast("int").alias("ordinal"),
                     classify_entity(F.col("s.text")).alias("label"),

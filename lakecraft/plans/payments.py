@@ -93,7 +93,7 @@ def retailer_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue(df: DataFrame) -> DataFrame:
     """Per (retailer, UTC transaction day) of distinct transactions: count, gross, refunds, net."""
-    d = df.dropDuplicates(["trx_id"])
+    d = df.select("trx_id", "retailer_id", "transacted_at", "amount").distinct()
     gross = money_sum(F.when(F.col("amount") > 0, F.col("amount")))
     refunds = money_sum(F.when(F.col("amount") < 0, F.col("amount")))
     return (d.groupBy("retailer_id", utc_date("transacted_at").alias("trx_date"))
