@@ -21,13 +21,17 @@ def load_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "notes")
 
 
+def _labelled(name: str, pattern: str):
+    """Every match of ``pattern`` in the note text as ``struct(pattern=name, value)``."""
+    def label(v):
+        return F.struct(F.lit(name).alias("pattern"), v.alias("value"))
+    return F.transform(extract_all(F.col("text"), pattern), label)
+
+
 def numbers(notes: DataFrame) -> DataFrame:
     """All integers, then all decimals, then all dollar amounts of each note, numbered from 1."""
-    labelled = [
-        F.transform(extract_all(F.col("text"), pattern), lambda v, name=name: F.struct(
-            F.lit(name).alias("pattern"), v.alias("value")))
-        for name, pattern in (("integer", INTEGER_PATTERN), ("decimal", DECIMAL_PATTERN),
-                              ("dollar", DOLLAR_PATTERN))]
+    labelled = [_labelled(name, pattern) for name, pattern in (
+        ("integer", INTEGER_PATTERN), ("decimal", DECIMAL_PATTERN), ("dollar", DOLLAR_PATTERN))]
     return (notes.select("note_id", "text").distinct()
             .select("note_id", F.posexplode(F.concat(*labelled)).alias("pos", "m"))
             .select("note_id", (F.col("pos") + 1).cast("int").alias("ordinal"),
