@@ -225,20 +225,28 @@ def payments_generated_date(spark: SparkSession, data_dir: str, table: str = "la
 
 # ---------------------------------------------------------------- keyed upserts
 
+def with_trx_date(df: DataFrame) -> DataFrame:
+    return df.select(*COLUMNS, utc_date("transacted_at").alias("trx_date"))
+
+
 def create_payments_table(spark: SparkSession, table: str, location: str, like: DataFrame) -> DataFrame:
-    """An empty payments table keyed by ``trx_id`` (same columns and types as ``like``)."""
-    return save_table(like.select(*COLUMNS).limit(0), table, mode="overwrite", path=location)
+    """An empty payments table keyed by ``trx_id``, partitioned by the UTC transaction date."""
+    return save_table(with_trx_date(like).limit(0), table, mode="overwrite", path=location,
+                      partition_by=["trx_date"])
 
 
 def upsert_payments(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Merge a batch into the table by ``trx_id``; re-delivered or re-merged rows never double count.
 
     Within a key the row that reached the lake last wins (then the greatest
-    row), so merging the same batch again changes nothing.
+    row), so merging the same batch again changes nothing.  A day's batch
+    touches only the transaction-date partitions it carries (late rows reach
+    back a few days), so a merge rewrites those days, not the table.
     """
     from lakecraft.sinks.tables import merge_latest
 
-    return merge_latest(spark, table, batch.select(*COLUMNS), ["trx_id"], [F.col("new_at")])
+    return merge_latest(spark, table, with_trx_date(batch), ["trx_id"], [F.col("new_at")],
+                        partition_col="trx_date")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

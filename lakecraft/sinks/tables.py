@@ -123,19 +123,81 @@ def insert_values(spark: SparkSession, table: str, columns: Sequence[str],
     return spark.table(table)
 
 
+def _latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: Sequence[str]) -> DataFrame:
+    sort_key = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], F.struct(*cols).alias("__row"))
+    return (rows.withColumn("__key", sort_key)
+            .groupBy(*keys).agg(F.max("__key").alias("__best"))
+            .select("__best.__row.*"))
+
+
+def _partition_values(spark: SparkSession, table: str, partition_col: str) -> set[str]:
+    prefix = partition_col + "="
+    return {r[0][len(prefix):] for r in spark.sql("SHOW PARTITIONS IDENTIFIER(:t)", args={"t": table}).collect()}
+
+
+def _written_partitions(spark: SparkSession, location: str, partition_col: str) -> set[str]:
+    """Partition values present under ``location``, from its file listing (no job runs)."""
+    marker = f"/{partition_col}="
+    found = set()
+    for f in spark.read.parquet(location).inputFiles():
+        if marker in f:
+            found.add(f.split(marker, 1)[1].split("/", 1)[0])
+    return found
+
+
 def merge_latest(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str],
-                 order: Sequence[Column]) -> DataFrame:
+                 order: Sequence[Column], partition_col: str | None = None,
+                 keys_may_move: bool = False) -> DataFrame:
     """Upsert ``batch`` into ``table`` by ``keys``: per key the row with the largest ``order`` wins.
 
     Rows of the batch and the current rows of the same keys compete, so
     re-merging a batch changes nothing, and an older row never replaces a
-    newer one.  Written copy-on-write (see module docstring).
+    newer one.
+
+    For a table partitioned by ``partition_col`` only the touched partitions
+    are rewritten: their merged contents go to a fresh folder and each one is
+    then pointed at its new files; other partitions are neither read nor
+    written.  When the partition value is fixed per key (a hash bucket of the
+    key, or the date of an immutable event) the touched partitions are those
+    the batch carries, and the old rows are selected by a semi join on the
+    partition column, which dynamic partition pruning turns into a pruned
+    scan.  With ``keys_may_move`` the partitions currently holding the
+    batch's keys are rewritten too.  An unpartitioned table is rewritten
+    whole.  All of it is copy-on-write (see module docstring).
     """
     current = spark.table(table)
     cols = current.columns
-    combined = current.unionByName(batch.select(*cols))
-    sort_key = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], F.struct(*cols).alias("__row"))
-    merged = (combined.withColumn("__key", sort_key)
-              .groupBy(*keys).agg(F.max("__key").alias("__best"))
-              .select("__best.__row.*"))
-    return replace_table(spark, table, merged, label=table.replace(".", "_") + "-merge")
+    incoming = batch.select(*cols)
+    if partition_col is None:
+        merged = _latest(current.unionByName(incoming), keys, order, cols)
+        return replace_table(spark, table, merged, label=table.replace(".", "_") + "-merge")
+
+    touched = incoming.select(partition_col)
+    if keys_may_move:
+        touched = touched.union(current.select(*keys, partition_col)
+                                .join(incoming.select(*keys).distinct(), list(keys), "left_semi")
+                                .select(partition_col))
+    old = current.join(touched.distinct(), partition_col, "left_semi")
+    merged = _latest(old.unionByName(incoming), keys, order, cols)
+    location = fresh_location(spark, table.replace(".", "_") + "-merge")
+    merged.write.mode("overwrite").partitionBy(partition_col).parquet(location)
+    written = _written_partitions(spark, location, partition_col)
+    existing = _partition_values(spark, table, partition_col)
+
+    def spec(value: str) -> str:
+        return "PARTITION (`%s` = '%s')" % (partition_col, value.replace("'", "\\'"))
+
+    new = sorted(written - existing)
+    if new:
+        spark.sql("ALTER TABLE IDENTIFIER(:t) ADD " + " ".join(
+            f"{spec(v)} LOCATION '{location}/{partition_col}={v}'" for v in new), args={"t": table})
+    for v in sorted(written & existing):
+        spark.sql(f"ALTER TABLE IDENTIFIER(:t) {spec(v)} SET LOCATION '{location}/{partition_col}={v}'",
+                  args={"t": table})
+    if keys_may_move:
+        emptied = sorted({str(r[0]) for r in touched.distinct().collect()} & existing - written)
+        if emptied:
+            spark.sql("ALTER TABLE IDENTIFIER(:t) DROP IF EXISTS " + ", ".join(spec(v) for v in emptied),
+                      args={"t": table})
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
