@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakecraft.functions.parsing import utc_timestamp_literal
 from lakecraft.session import fresh_location, read_table
 from lakecraft.sinks.tables import append_table, save_table
-from lakecraft.sources.listing import is_data_file
+from lakecraft.sources.listing import is_data_file, list_files
 
 DEFAULT_OPEN_COST = 4 * 1024 * 1024
 DEFAULT_MAX_PARTITION_BYTES = 128 * 1024 * 1024
@@ -53,6 +53,12 @@ def lake_file_inventory(spark: SparkSession, data_dir: str, suffix: str = ".parq
     return inventory(load_listing(spark, data_dir), suffix)
 
 
+def lake_folder_listing(spark: SparkSession, data_dir: str, glob: str = "*.parquet") -> DataFrame:
+    """List a storage folder's data files (path, size, modification time) without reading their contents."""
+    listing = list_files(spark, data_dir, glob)
+    return listing.where(is_data_file(F.col("path")) & (F.col("size") > 0))
+
+
 def layout(listing: DataFrame, cores: int = 8, open_cost: int = DEFAULT_OPEN_COST,
            max_partition_bytes: int = DEFAULT_MAX_PARTITION_BYTES) -> DataFrame:
     """Small-files audit: files, bytes, bytes padded by the per-file open cost, split size, splits.

@@ -106,3 +106,9 @@ def test_freshness_series_cap_keeps_the_earliest(spark, d):
     assert capped.groupBy("id").agg(F.max("rank").alias("m")).where("m > 5").count() == 0
     full = freshness.freshness_series(spark, d, n=None)
     assert full.where("rank <= 5").exceptAll(capped).count() == 0
+
+
+def test_folder_listing_matches_the_file_system(spark, d):
+    got = {os.path.basename(r.path): r.size for r in lakefiles.lake_folder_listing(spark, d).collect()}
+    want = {f: os.path.getsize(os.path.join(d, f)) for f in os.listdir(d) if f.endswith(".parquet")}
+    assert got == want
