@@ -5,7 +5,9 @@ there.  When a bucket expression is given (for example the hour of the
 event time) the sequence is split into (key, bucket) window partitions, so a
 hot key is spread over many tasks.  The first row of each bucket takes its
 previous values from the last row of the key's preceding non-empty bucket,
-found from a per-(key, bucket) aggregate that is tiny next to the input.
+taken from one row per (key, bucket), a table that is tiny next to the
+input.  Both branches start from the same windowed rows, so the input is
+scanned and shuffled once.
 """
 
 from __future__ import annotations
@@ -33,15 +35,18 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     b = "__bucket"
     staged = df.withColumn(b, bucket)
     w = Window.partitionBy(*keys, b).orderBy(*order)
+    whole_bucket = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     inner = staged.select(
         "*",
         F.row_number().over(w).alias("__rn"),
         *[F.lag(v).over(w).alias("__lag_" + v) for v in values],
+        F.last(F.struct(*values)).over(whole_bucket).alias("__tail"),
     )
-    tail = staged.groupBy(*keys, b).agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("__tail"))
+    # One row per (key, bucket) carries the bucket's last values; the previous
+    # non-empty bucket's tail is then a lag over this much smaller table.
     wk = Window.partitionBy(*keys).orderBy(b)
-    before = tail.select(*keys, b, F.lag("__tail").over(wk).alias("__before"))
+    before = (inner.where(F.col("__rn") == 1)
+              .select(*keys, b, F.lag("__tail").over(wk).alias("__before")))
     joined = inner.join(before, on=[*keys, b], how="left")
     return joined.select(
         *[F.col(c) for c in df.columns],
