@@ -79,7 +79,7 @@ def activity_by_profile(readings: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Readings are distinct, typed and need a user and an event time.
     """
-    per_user_day = (clean_readings(readings)
+    per_user_day = (clean_readings(readings, *MEASURE_COLUMNS)
                     .groupBy("user_id", utc_date("event_time").alias("activity_date"))
                     .agg(F.count(F.lit(1)).alias("n"),
                          *_sum_and_count("calories", "cal"),

@@ -42,20 +42,28 @@ def distinct_readings(raw: DataFrame, *columns: str) -> DataFrame:
     return raw.select("reading_id", *[c for c in columns if c != "reading_id"]).distinct()
 
 
+_PARSED = {
+    "timestamp": lambda: parse_event_time("timestamp").alias("event_time"),
+    "calories_burnt": lambda: parse_decimal("calories_burnt", "double").alias("calories"),
+    "num_steps": lambda: parse_integer("num_steps", "bigint").alias("steps"),
+    "miles_walked": lambda: parse_decimal("miles_walked", "double").alias("miles"),
+}
+
+
 def with_measures(raw: DataFrame) -> DataFrame:
-    """Add typed ``event_time``, ``calories``, ``steps`` and ``miles`` parsed from the raw text."""
-    return raw.select(
-        "*",
-        parse_event_time("timestamp").alias("event_time"),
-        parse_decimal("calories_burnt", "double").alias("calories"),
-        parse_integer("num_steps", "bigint").alias("steps"),
-        parse_decimal("miles_walked", "double").alias("miles"),
-    )
+    """Add typed ``event_time``, ``calories``, ``steps`` and ``miles`` for the raw text columns present."""
+    return raw.select("*", *[parse() for c, parse in _PARSED.items() if c in raw.columns])
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
-    """Distinct readings with typed measures, keeping only rows with a user and a valid event time."""
-    r = distinct_readings(raw, "user_id", "device_id", "landed_at", *MEASURE_COLUMNS)
+def clean_readings(raw: DataFrame, *columns: str) -> DataFrame:
+    """Distinct readings with typed measures, keeping only rows with a user and a valid event time.
+
+    ``columns`` names the raw columns a job needs besides ``user_id`` and
+    ``timestamp`` (default: devices, landing time and every measure); only
+    those are carried through the deduplicating shuffle.
+    """
+    wanted = columns or ("device_id", "landed_at", *MEASURE_COLUMNS)
+    r = distinct_readings(raw, "user_id", "timestamp", *wanted)
     return with_measures(r).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
 
 
@@ -221,7 +229,7 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_steps(readings: DataFrame) -> DataFrame:
     """Per (user, UTC day) of distinct clean readings: counts, step and distance totals, late rows."""
-    r = clean_readings(readings)
+    r = clean_readings(readings, "landed_at", "num_steps", "miles_walked")
     late = seconds_between("landed_at", "event_time") > F.lit(3600.0)
     return (r.groupBy("user_id", utc_date("event_time").alias("activity_date"))
             .agg(F.count(F.lit(1)).alias("readings"),
