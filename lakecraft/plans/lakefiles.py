@@ -136,6 +136,42 @@ def record_snapshot(spark: SparkSession, listing: DataFrame, history_table: str,
     return spark.table(history_table).where(F.col("measureAt") == utc_timestamp_literal(measured_at))
 
 
+def daily_history(listing: DataFrame) -> DataFrame:
+    """A daily freshness history rebuilt from a listing: per dataset and UTC day, the newest
+    non-empty data file modified by the end of that day.
+
+    Days run from each dataset's first data file to the newest file in the
+    whole listing; each snapshot is stamped at the end of its day (UTC).  Per-(dataset, day) maxima are computed first, one row per
+    day is generated from a date sequence, and the last known value is
+    carried forward with a window, so the work grows with datasets x days,
+    not with files.
+    """
+    from lakecraft.functions.parsing import utc_date
+
+    files = nonempty_data_files(listing).select("dataset", "modified_at", utc_date("modified_at").alias("day"))
+    per_day = files.groupBy("dataset", "day").agg(F.max("modified_at").alias("newest"))
+    last_day = files.agg(F.max("day")).scalar()
+    days = (per_day.groupBy("dataset").agg(F.min("day").alias("first_day"))
+            .select("dataset", F.explode(F.sequence("first_day", last_day)).alias("day")))
+    filled = days.join(per_day, ["dataset", "day"], "left")
+    w = Window.partitionBy("dataset").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    end_of_day = F.to_utc_timestamp(F.date_add("day", 1).cast("timestamp"), F.current_timezone())
+    return filled.select(F.md5("dataset").alias("id"), F.col("dataset").alias("name"),
+                         F.max("newest").over(w).alias("lastModified"), end_of_day.alias("measureAt"))
+
+
+def listing_freshness_outliers(spark: SparkSession, data_dir: str, k: int = 10, cut: float = 1.5) -> DataFrame:
+    """End-to-end monitoring on the lake listing: rebuild daily snapshots, then score update delays.
+
+    One row per update delay of every dataset, with its local outlier factor
+    among that dataset's delays (see :mod:`lakecraft.plans.freshness`).
+    """
+    from lakecraft.plans.freshness import scored_delays
+
+    scored = scored_delays(daily_history(load_listing(spark, data_dir)), k, cut)
+    return scored.select(F.col("id"), "measureAt", "lastModified", "delay_seconds", "lof", "label")
+
+
 def freshness_snapshot(spark: SparkSession, data_dir: str, measured_at: str = DEFAULT_MEASURED_AT,
                        history_table: str = "lake_ops.freshness_history") -> DataFrame:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": history_table})

@@ -112,3 +112,27 @@ def test_folder_listing_matches_the_file_system(spark, d):
     got = {os.path.basename(r.path): r.size for r in lakefiles.lake_folder_listing(spark, d).collect()}
     want = {f: os.path.getsize(os.path.join(d, f)) for f in os.listdir(d) if f.endswith(".parquet")}
     assert got == want
+
+
+def test_daily_history_from_listing_matches_brute_force(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    t = lambda d, h: dt.datetime(2024, 1, d, h, tzinfo=utc)
+    # A made-up listing: two datasets, a marker file and an empty file that must not count.
+    files = [("a/p1.parquet", "a", 10, t(1, 5)), ("a/p2.parquet", "a", 10, t(1, 9)), ("a/_SUCCESS", "a", 0, t(6, 1)),
+             ("a/p3.parquet", "a", 10, t(4, 2)), ("b/q1.parquet", "b", 10, t(2, 3)), ("b/q0.parquet", "b", 0, t(5, 3))]
+    listing = spark.createDataFrame(files, "path string, dataset string, size long, modified_at timestamp")
+    got = {(r.name, r.measureAt.astimezone(utc) if r.measureAt.tzinfo else r.measureAt.replace(tzinfo=utc)):
+           r.lastModified.replace(tzinfo=utc) for r in lakefiles.daily_history(listing).collect()}
+    want = {}
+    real = [f for f in files if f[2] > 0 and not f[0].split("/")[-1].startswith("_")]
+    last_day = max(f[3].date() for f in real)
+    for ds in ("a", "b"):
+        mine = [f[3] for f in real if f[1] == ds]
+        day = min(mine).date()
+        while day <= last_day:
+            end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), utc)
+            want[(ds, end)] = max(m for m in mine if m < end)
+            day += dt.timedelta(days=1)
+    assert got == want
