@@ -6,9 +6,10 @@ parser here validates the text with a pattern first and then casts with
 ``try_cast``, so dirty input becomes NULL instead of failing the job, and
 everything stays a JVM expression inside whole-stage code generation.
 
-Timestamps are instants.  Calendar parts and dates must be taken in UTC
-whatever the session time zone is, so :func:`utc_wallclock` shifts an
-instant so that session-zone field extraction yields UTC fields.
+Timestamps are instants.  Calendar parts and dates are taken in UTC
+whatever the session time zone is, by arithmetic on epoch microseconds:
+no shift through a local wall clock, so daylight-saving gaps cannot move a
+value.
 """
 
 from __future__ import annotations
@@ -59,14 +60,45 @@ def parse_event_time(c) -> Column:
     return F.when(t.rlike(EVENT_TIME_TEXT), iso.try_cast("timestamp"))
 
 
-def utc_wallclock(ts) -> Column:
-    """Shift an instant so that session-zone calendar functions return its UTC fields."""
-    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+MICROS_PER_DAY = 86_400_000_000
 
 
 def utc_date(ts) -> Column:
     """The UTC calendar date of an instant."""
-    return F.to_date(utc_wallclock(ts))
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_time_of_day(ts, unit_micros: int, modulo: int) -> Column:
+    """A UTC clock field: whole ``unit_micros`` units of the day, modulo ``modulo``."""
+    of_day = F.pmod(F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY))
+    return F.pmod(F.floor(of_day / F.lit(unit_micros)), F.lit(modulo)).cast("int")
+
+
+def utc_hour(ts) -> Column:
+    return utc_time_of_day(ts, 3_600_000_000, 24)
+
+
+def utc_minute(ts) -> Column:
+    return utc_time_of_day(ts, 60_000_000, 60)
+
+
+def utc_second(ts) -> Column:
+    return utc_time_of_day(ts, 1_000_000, 60)
+
+
+def utc_iso_millis(ts) -> Column:
+    """``yyyy-MM-dd'T'HH:mm:ss.SSS`` in UTC, fraction truncated to milliseconds."""
+    def two(c):
+        return F.lpad(c.cast("string"), 2, "0")
+    millis = F.lpad(utc_time_of_day(ts, 1_000, 1000).cast("string"), 3, "0")
+    text = F.concat(utc_date(ts).cast("string"), F.lit("T"), two(utc_hour(ts)), F.lit(":"), two(utc_minute(ts)),
+                    F.lit(":"), two(utc_second(ts)), F.lit("."), millis)
+    return F.when(_col(ts).isNotNull(), text)
+
+
+def add_elapsed(ts, seconds: float) -> Column:
+    """The instant ``seconds`` of elapsed time after ``ts`` (days are 86,400 s, whatever the zone)."""
+    return F.timestamp_micros(F.unix_micros(_col(ts)) + F.lit(int(round(seconds * 1_000_000))))
 
 
 def utc_timestamp_literal(text: str) -> Column:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakecraft.functions.parsing import (parse_decimal, parse_event_time, parse_integer,
-                                         seconds_between, utc_date, utc_wallclock)
+from lakecraft.functions.parsing import (parse_decimal, parse_event_time, parse_integer, seconds_between,
+                                         utc_date, utc_iso_millis)
 from lakecraft.operators.outliers import local_outlier_factor
 from lakecraft.operators.quality import null_counts
 from lakecraft.operators.sequence import with_previous
@@ -145,7 +145,7 @@ def timestamp_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
         "reading_id",
         F.col("timestamp").alias("raw"),
         t.alias("event_time"),
-        F.date_format(utc_wallclock(t), "yyyy-MM-dd'T'HH:mm:ss.SSS").alias("canonical"),
+        utc_iso_millis(t).alias("canonical"),
     )
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecraft.functions.parsing import seconds_between, utc_date, utc_wallclock
+from lakecraft.functions.parsing import add_elapsed, seconds_between, utc_date, utc_hour, utc_minute, utc_second
 from lakecraft.operators.latest import first_per_key
 from lakecraft.session import fresh_location, read_table
 from lakecraft.sinks.tables import save_table, with_generated_columns, write_parquet
@@ -164,10 +164,11 @@ def payments_filter_compound(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_parts(df: DataFrame) -> DataFrame:
     """UTC year, month, day, hour, minute, whole second and day of week (Sunday = 1)."""
-    t = utc_wallclock("transacted_at")
-    return df.select("trx_id", F.year(t).alias("year"), F.month(t).alias("month"),
-                     F.dayofmonth(t).alias("day"), F.hour(t).alias("hour"), F.minute(t).alias("minute"),
-                     F.second(t).alias("second"), F.dayofweek(t).alias("day_of_week"))
+    d = utc_date("transacted_at")
+    return df.select("trx_id", F.year(d).alias("year"), F.month(d).alias("month"),
+                     F.dayofmonth(d).alias("day"), utc_hour("transacted_at").alias("hour"),
+                     utc_minute("transacted_at").alias("minute"), utc_second("transacted_at").alias("second"),
+                     F.dayofweek(d).alias("day_of_week"))
 
 
 def payments_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +181,7 @@ def settlement_lag(df: DataFrame) -> DataFrame:
     lag = F.floor((F.unix_micros("new_at") - F.unix_micros("transacted_at")) / micros_per_day)
     return df.select("trx_id", utc_date("transacted_at").alias("trx_date"),
                      lag.cast("bigint").alias("lag_days"),
-                     (F.col("transacted_at") + F.make_dt_interval(F.lit(2), F.lit(0), F.lit(30))).alias("due_at"))
+                     add_elapsed("transacted_at", 2 * 86400 + 30 * 60).alias("due_at"))
 
 
 def payments_settlement_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,24 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
     data_dir = os.path.join(data_root(), folder)
     ok, why = same_rows(rows_of_spark(job(spark, data_dir)), rows_of_duck(duck(data_dir), sql))
     assert ok, why
+
+
+TIME_SENSITIVE = [c for c in CASES if c[0].__name__ in {
+    "timestamp_normalize", "payments_calendar_parts", "payments_settlement_lag", "daily_steps_per_user",
+    "late_readings_report", "retailer_daily_revenue", "user_activity_clean", "device_reading_intervals",
+    "collector_gaps", "update_delays", "payments_generated_date"}]
+
+
+@pytest.mark.parametrize("job,sql", TIME_SENSITIVE, ids=[c[0].__name__ for c in TIME_SENSITIVE])
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, job, sql):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        got = rows_of_spark(job(spark, data_dir))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    ok, why = same_rows(got, rows_of_duck(duck(data_dir), sql))
+    assert ok, why
