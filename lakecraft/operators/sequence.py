@@ -53,3 +53,37 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *[F.when(F.col("__rn") == 1, F.col("__before." + v)).otherwise(F.col("__lag_" + v)).alias(prefix + v)
           for v in values],
     )
+
+
+def with_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                       bucket: Column | None = None, name: str = "running_total",
+                       inclusive: bool = True) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows before (and, if ``inclusive``, at) each row.
+
+    Rows are ordered by ``order`` (a total order within a key).  With a
+    ``bucket`` expression the sum is split like :func:`with_previous`: a
+    running sum inside each (key, bucket) window partition, plus an offset
+    equal to the total of the key's earlier buckets, taken from one row per
+    bucket.  ``bucket`` must never decrease along ``order``.
+    """
+    keys, order = list(keys), list(order)
+    v = F.coalesce(F.col(value), F.lit(0))
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        total = F.sum(v).over(w)
+        return df.withColumn(name, total if inclusive else total - v)
+
+    b = "__bucket"
+    w = Window.partitionBy(*keys, b).orderBy(*order)
+    inner = df.withColumn(b, bucket).select(
+        "*",
+        F.row_number().over(w).alias("__rn"),
+        F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__within"),
+        F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__bucket_total"),
+    )
+    wk = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (inner.where(F.col("__rn") == 1)
+               .select(*keys, b, F.coalesce(F.sum("__bucket_total").over(wk), F.lit(0)).alias("__offset")))
+    total = F.col("__offset") + F.col("__within")
+    return (inner.join(offsets, on=[*keys, b], how="left")
+            .select(*[F.col(c) for c in df.columns], (total if inclusive else total - v).alias(name)))

@@ -91,20 +91,24 @@ def compaction_plan(listing: DataFrame, target_bytes: int = DEFAULT_MAX_PARTITIO
 
     Small files are non-empty data files below ``small_fraction * target``.
     Within a dataset they are packed in (modified_at, path) order: a file
-    joins group ``floor(bytes before it / target)``.  Only groups of two or
-    more files are worth a rewrite, so single-file groups are left out.
-    One row per planned file, with its group's file count and bytes.
+    joins group ``floor(bytes before it / target)``.  The bytes before a file
+    are a running total split by modification day, so a dataset of very many
+    tiny files spreads over many tasks.  Only groups of two or more files are
+    worth a rewrite, so single-file groups are left out.  One row per planned
+    file, with its group's file count and bytes.
     """
-    small = nonempty_data_files(listing).where(F.col("size") < F.lit(int(target_bytes * small_fraction)))
-    w = (Window.partitionBy("dataset").orderBy("modified_at", "path")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    grouped = small.withColumn(
-        "group_id", F.floor(F.coalesce(F.sum("size").over(w), F.lit(0)) / F.lit(target_bytes)).cast("int"))
-    g = Window.partitionBy("dataset", "group_id")
-    return (grouped.select("dataset", "group_id", "path", "size", "modified_at",
-                           F.count(F.lit(1)).over(g).alias("group_files"),
-                           F.sum("size").over(g).cast("bigint").alias("group_bytes"))
-            .where(F.col("group_files") >= 2))
+    from lakecraft.functions.parsing import utc_date
+    from lakecraft.operators.sequence import with_running_total
+
+    small = (nonempty_data_files(listing).where(F.col("size") < F.lit(int(target_bytes * small_fraction)))
+             .select("dataset", "path", "size", "modified_at"))
+    before = with_running_total(small, ["dataset"], ["modified_at", "path"], "size",
+                                bucket=utc_date("modified_at"), name="bytes_before", inclusive=False)
+    grouped = before.withColumn("group_id", F.floor(F.col("bytes_before") / F.lit(target_bytes)).cast("int"))
+    sizes = grouped.groupBy("dataset", "group_id").agg(F.count(F.lit(1)).alias("group_files"),
+                                                       F.sum("size").cast("bigint").alias("group_bytes"))
+    return (grouped.join(sizes.where(F.col("group_files") >= 2), ["dataset", "group_id"])
+            .select("dataset", "group_id", "path", "size", "modified_at", "group_files", "group_bytes"))
 
 
 def small_files_compaction_plan(spark: SparkSession, data_dir: str,
@@ -195,3 +199,13 @@ LAYOUT_SQL = (
     "padded_bytes // 8))::BIGINT AS target_split FROM (SELECT dataset, count(*)::BIGINT AS file_count, "
     "sum(size)::BIGINT AS total_bytes, (sum(size) + count(*) * 4194304)::BIGINT AS padded_bytes FROM data_files "
     "WHERE " + _IS_DATA + " AND size > 0 GROUP BY dataset))")
+
+COMPACTION_PLAN_SQL = (
+    "WITH s AS (SELECT dataset, path, size, modified_at FROM data_files WHERE " + _IS_DATA
+    + " AND size > 0 AND size < 67108864), "
+    "b AS (SELECT *, floor(coalesce(sum(size) OVER (PARTITION BY dataset ORDER BY modified_at, path "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) / 134217728)::INTEGER AS group_id FROM s), "
+    "g AS (SELECT dataset, group_id, count(*)::BIGINT AS group_files, sum(size)::BIGINT AS group_bytes "
+    "FROM b GROUP BY ALL) "
+    "SELECT b.dataset, b.group_id, path, size, modified_at, group_files, group_bytes FROM b "
+    "JOIN g USING (dataset, group_id) WHERE group_files >= 2")

@@ -42,26 +42,32 @@ def subscribers_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(df, [c for c in df.columns if c != "info"])
 
 
-def change_history(df: DataFrame) -> DataFrame:
+def change_history(df: DataFrame, rows_per_bucket: int = 100_000) -> DataFrame:
     """Versions of each customer's (city, email) with validity by export row number.
 
     A new version starts where (city, email) differs from the previous row's
-    (NULLs equal); the newest version is current.  Each customer is one
-    window partition; a customer's export rows are few.
+    (NULLs equal); the newest version is current.  The previous row, the
+    version number (a running count of starts) and the next version's first
+    row all come from the bucketed sequence operators, split by export-row
+    ranges, so a customer with very many rows is spread over many tasks.
     """
+    from lakecraft.operators.sequence import with_previous, with_running_total
+
     d = df.select("customer_id", "index_no", "city", "email").distinct()
-    w = Window.partitionBy("customer_id").orderBy("index_no")
-    same = (F.col("city").eqNullSafe(F.lag("city").over(w))
-            & F.col("email").eqNullSafe(F.lag("email").over(w)))
-    starts = d.withColumn("starts", F.when(F.lag("index_no").over(w).isNull() | ~same, 1).otherwise(0))
-    versioned = starts.withColumn("version", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    bucket = F.floor(F.col("index_no") / F.lit(rows_per_bucket))
+    prev = with_previous(d, ["customer_id"], ["index_no"], ["index_no", "city", "email"], bucket=bucket)
+    same = F.col("city").eqNullSafe(F.col("prev_city")) & F.col("email").eqNullSafe(F.col("prev_email"))
+    starts = prev.select("customer_id", "index_no", "city", "email",
+                         F.when(F.col("prev_index_no").isNull() | ~same, 1).otherwise(0).alias("starts"))
+    versioned = with_running_total(starts, ["customer_id"], ["index_no"], "starts", bucket=bucket, name="version")
     versions = versioned.where(F.col("starts") == 1).select(
         "customer_id", F.col("version").cast("int").alias("version"), "city", "email",
-        F.col("index_no").alias("valid_from_index"))
-    wv = Window.partitionBy("customer_id").orderBy("version")
-    nxt = F.lead("valid_from_index").over(wv)
-    return versions.select("customer_id", "version", "city", "email", "valid_from_index",
-                           nxt.alias("valid_to_index"), nxt.isNull().alias("is_current"))
+        F.col("index_no").alias("valid_from_index"), (-F.col("index_no")).alias("__desc"))
+    nxt = with_previous(versions, ["customer_id"], ["__desc"], ["valid_from_index"],
+                        bucket=F.floor(F.col("__desc") / F.lit(rows_per_bucket)), prefix="next_")
+    return nxt.select("customer_id", "version", "city", "email", "valid_from_index",
+                      F.col("next_valid_from_index").alias("valid_to_index"),
+                      F.col("next_valid_from_index").isNull().alias("is_current"))
 
 
 def subscriber_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

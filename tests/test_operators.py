@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakecraft.operators.latest import descending_time, first_per_key, last_per_key
 from lakecraft.operators.outliers import local_outlier_factor
 from lakecraft.operators.quality import Expectation, null_counts, profile, unique_with_offenders, validate_suite
-from lakecraft.operators.sequence import with_previous
+from lakecraft.operators.sequence import with_previous, with_running_total
 from lakecraft.plans import freshness
 
 UTC = dt.timezone.utc
@@ -171,3 +171,15 @@ def test_null_counts_and_profile(spark):
     p = {r.column_name: r for r in profile(df).collect()}
     assert (p["n"]["count"], p["n"].nulls, p["n"].distinct_count, p["n"].min_value, p["n"].max_value) == (2, 1, 2, "1", "3")
     assert p["n"].mean == 2.0 and p["s"].mean is None
+
+
+def test_bucketed_running_total_equals_plain_sum(spark):
+    rng = random.Random(11)
+    rows = [(rng.randint(1, 3), i, rng.randint(0, 300), rng.choice([None, 1, 2, 5])) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, id int, t int, v int")
+    for inclusive in (True, False):
+        a = sorted(tuple(r) for r in with_running_total(
+            df, ["k"], ["t", "id"], "v", inclusive=inclusive).collect())
+        b = sorted(tuple(r) for r in with_running_total(
+            df, ["k"], ["t", "id"], "v", bucket=F.floor(F.col("t") / 41), inclusive=inclusive).collect())
+        assert a == b

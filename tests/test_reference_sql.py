@@ -46,6 +46,7 @@ CASES = [
     (lakefiles.table_detail, lakefiles.DETAILS_SQL),
     (lakefiles.lake_file_inventory, lakefiles.PARQUET_INVENTORY_SQL),
     (lakefiles.file_layout_report, lakefiles.LAYOUT_SQL),
+    (lakefiles.small_files_compaction_plan, lakefiles.COMPACTION_PLAN_SQL),
     (notes.notes_without_customer, notes.WITHOUT_CUSTOMER_SQL),
     (notes.free_text_union, notes.TEXT_FEED_SQL),
     (notes.notes_text_uniqueness, notes.TEXT_UNIQUENESS_SQL),
