@@ -11,12 +11,12 @@ zero changes are dropped and negative ones (rewrites) kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecraft.functions.parsing import seconds_between, utc_date
 from lakecraft.operators.outliers import local_outlier_factor
-from lakecraft.operators.sequence import with_previous
+from lakecraft.operators.sequence import with_previous, with_running_total
 from lakecraft.session import read_table
 from lakecraft.sinks.tables import insert_values, update_where
 
@@ -39,9 +39,15 @@ def distinct_pairs(history: DataFrame) -> DataFrame:
 
 
 def series(history: DataFrame, n: int | None = 400) -> DataFrame:
-    """Distinct (measureAt, lastModified) pairs per id with their 1-based rank, capped at the earliest n."""
-    w = Window.partitionBy("id").orderBy("measureAt", "lastModified")
-    ranked = distinct_pairs(history).withColumn("rank", F.row_number().over(w).cast("int"))
+    """Distinct (measureAt, lastModified) pairs per id with their 1-based rank, capped at the earliest n.
+
+    The rank is a running count split by week, so a long series is spread
+    over many tasks.
+    """
+    pairs = distinct_pairs(history).withColumn("__one", F.lit(1))
+    ranked = with_running_total(pairs, ["id"], ["measureAt", "lastModified"], "__one",
+                                bucket=_weekly("measureAt"), name="rank")
+    ranked = ranked.select("id", "measureAt", "lastModified", F.col("rank").cast("int").alias("rank"))
     return ranked if n is None else ranked.where(F.col("rank") <= n)
 
 

@@ -6,7 +6,7 @@ says which tables each query touched.  Exact repeated rows count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecraft.operators.latest import descending_time, first_per_key, nulls_last
@@ -72,21 +72,22 @@ def query_cost_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def slow_runs(runs: DataFrame, factor: float = 3.0, min_runs: int = 3) -> DataFrame:
     """Runs slower than ``factor`` x their query's lower median run time.
 
-    The lower median (element floor((n-1)/2) of the sorted times) comes from
-    per-(query, time) counts and a running total, so each query's window
-    holds its distinct run times, not its raw rows.
+    The lower median (element floor((n-1)/2) of the sorted times) is found
+    from per-(query, time) counts: a running count over a query's distinct
+    times, split into logarithmic time buckets, reaches floor((n-1)/2)+1 at
+    the median.  A query with very many runs is spread over many tasks.
     """
+    from lakecraft.operators.sequence import with_running_total
+
     r = (runs.where(F.col("execution_time").isNotNull())
          .select("query_id", "job_id", "execution_time").distinct())
     counts = r.groupBy("query_id", "execution_time").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("query_id").orderBy("execution_time")
-    cum = counts.select("query_id", "execution_time",
-                        F.sum("c").over(w).alias("cum"),
-                        F.sum("c").over(Window.partitionBy("query_id")).alias("n"))
-    medians = (cum.where(F.col("cum") >= F.floor((F.col("n") - 1) / 2) + 1)
-               .groupBy("query_id")
-               .agg(F.min("execution_time").alias("median_time"), F.first("n").alias("n"))
-               .where(F.col("n") >= min_runs))
+    sizes = counts.groupBy("query_id").agg(F.sum("c").alias("n")).where(F.col("n") >= min_runs)
+    log_bucket = F.floor(F.log2(F.greatest(F.col("execution_time"), F.lit(0)) + 1) * 4)
+    cum = with_running_total(counts, ["query_id"], ["execution_time"], "c", bucket=log_bucket, name="cum")
+    medians = (cum.join(sizes, "query_id")
+               .where(F.col("cum") >= F.floor((F.col("n") - 1) / 2) + 1)
+               .groupBy("query_id").agg(F.min("execution_time").alias("median_time")))
     return (r.join(medians, "query_id")
             .where((F.col("median_time") > 0) & (F.col("execution_time") > F.lit(factor) * F.col("median_time")))
             .select("query_id", "job_id", "execution_time", "median_time",
