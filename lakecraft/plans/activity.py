@@ -20,6 +20,7 @@ from lakecraft.operators.latest import last_per_key
 from lakecraft.plans.devices import (MEASURE_COLUMNS, READINGS_PARSED_SQL, clean_readings, distinct_readings,
                                      load_readings, with_measures)
 from lakecraft.session import read_table
+from lakecraft.sinks.tables import merge_latest, save_table
 
 PROFILES = "user_profiles"
 ATTRIBUTES = ["gender", "age", "height", "weight", "smoker", "familyhistory", "cholestlevs", "bp", "risk"]
@@ -165,8 +166,6 @@ def dimension_rows(raw: DataFrame) -> DataFrame:
 
 
 def create_users_dimension(spark: SparkSession, table: str, location: str, like: DataFrame) -> DataFrame:
-    from lakecraft.sinks.tables import save_table
-
     return save_table(dimension_rows(like).limit(0), table, mode="overwrite", path=location,
                       partition_by=["user_bucket"])
 
@@ -178,8 +177,6 @@ def upsert_profiles(spark: SparkSession, table: str, batch: DataFrame) -> DataFr
     all attributes of its user; new users are inserted; re-merging a batch
     changes nothing.
     """
-    from lakecraft.sinks.tables import merge_latest
-
     return merge_latest(spark, table, dimension_rows(batch), ["user_id"],
                         [F.col("updated_at"), F.col("source_file"), F.col("row_text")],
                         partition_col="user_bucket")

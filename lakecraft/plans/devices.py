@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakecraft.functions.parsing import (parse_decimal, parse_event_time, parse_integer, seconds_between,
                                          utc_date, utc_iso_millis)
+from lakecraft.functions.udfs import create_float_square, register_square
 from lakecraft.operators.outliers import local_outlier_factor
 from lakecraft.operators.quality import null_counts
 from lakecraft.operators.sequence import with_previous
@@ -286,8 +287,6 @@ def late_readings_report(spark: SparkSession, data_dir: str, limit_seconds: floa
 
 def steps_squared(spark: SparkSession, readings: DataFrame, function: str = "calculate_square") -> DataFrame:
     """Square each reading's parsed step count with a function registered for SQL."""
-    from lakecraft.functions.udfs import register_square
-
     register_square(spark, function)
     view = "readings_with_steps"
     readings.select("reading_id", parse_integer("num_steps", "bigint").alias("steps")).createOrReplaceTempView(view)
@@ -300,8 +299,6 @@ def device_steps_squared_udf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calories_squared(spark: SparkSession, readings: DataFrame, function: str = "square_float") -> DataFrame:
     """Apply a SQL-defined FLOAT square to each reading's parsed calories."""
-    from lakecraft.functions.udfs import create_float_square
-
     create_float_square(spark, function)
     return readings.select("reading_id", parse_decimal("calories_burnt", "float").alias("calories")).select(
         "reading_id", "calories", F.call_function(function, F.col("calories")).alias("calories_squared"))

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecraft.functions.parsing import utc_timestamp_literal
+from lakecraft.functions.parsing import utc_date, utc_timestamp_literal
+from lakecraft.operators.sequence import with_running_total
+from lakecraft.plans.freshness import scored_delays
 from lakecraft.session import fresh_location, read_table
 from lakecraft.sinks.tables import append_table, save_table
 from lakecraft.sources.listing import is_data_file, list_files
@@ -97,9 +99,6 @@ def compaction_plan(listing: DataFrame, target_bytes: int = DEFAULT_MAX_PARTITIO
     worth a rewrite, so single-file groups are left out.  One row per planned
     file, with its group's file count and bytes.
     """
-    from lakecraft.functions.parsing import utc_date
-    from lakecraft.operators.sequence import with_running_total
-
     small = (nonempty_data_files(listing).where(F.col("size") < F.lit(int(target_bytes * small_fraction)))
              .select("dataset", "path", "size", "modified_at"))
     before = with_running_total(small, ["dataset"], ["modified_at", "path"], "size",
@@ -150,8 +149,6 @@ def daily_history(listing: DataFrame) -> DataFrame:
     carried forward with a window, so the work grows with datasets x days,
     not with files.
     """
-    from lakecraft.functions.parsing import utc_date
-
     files = nonempty_data_files(listing).select("dataset", "modified_at", utc_date("modified_at").alias("day"))
     per_day = files.groupBy("dataset", "day").agg(F.max("modified_at").alias("newest"))
     last_day = files.agg(F.max("day")).scalar()
@@ -170,8 +167,6 @@ def listing_freshness_outliers(spark: SparkSession, data_dir: str, k: int = 10,
     One row per update delay of every dataset, with its local outlier factor
     among that dataset's delays (see :mod:`lakecraft.plans.freshness`).
     """
-    from lakecraft.plans.freshness import scored_delays
-
     scored = scored_delays(daily_history(load_listing(spark, data_dir)), k, cut)
     return scored.select(F.col("id"), "measureAt", "lastModified", "delay_seconds", "lof", "label")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakecraft.functions.parsing import add_elapsed, seconds_between, utc_date, utc_hour, utc_minute, utc_second
 from lakecraft.operators.latest import first_per_key
 from lakecraft.session import fresh_location, read_table
-from lakecraft.sinks.tables import save_table, with_generated_columns, write_parquet
+from lakecraft.sinks.tables import merge_latest, save_table, with_generated_columns, write_parquet
 
 PAYMENTS = "payments"
 MONEY = "decimal(38,2)"
@@ -244,8 +244,6 @@ def upsert_payments(spark: SparkSession, table: str, batch: DataFrame) -> DataFr
     touches only the transaction-date partitions it carries (late rows reach
     back a few days), so a merge rewrites those days, not the table.
     """
-    from lakecraft.sinks.tables import merge_latest
-
     return merge_latest(spark, table, with_trx_date(batch), ["trx_id"], [F.col("new_at")],
                         partition_col="trx_date")
 

@@ -6,16 +6,17 @@ copies.  A customer may appear again later with a changed city and email.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakecraft.functions.parsing import parse_integer
 from lakecraft.functions.udfs import greeting_udf
 from lakecraft.operators.latest import first_per_key
 from lakecraft.operators.quality import Expectation, profile, validate_suite
 from lakecraft.session import read_table
-from lakecraft.sinks.tables import save_table
+from lakecraft.operators.sequence import with_previous, with_running_total
+from lakecraft.sinks.tables import save_table, write_parquet
+from lakecraft.sources.csv import read_csv_with_schema
 
 SUBSCRIBERS = "subscribers"
 # The twelve flat export columns, in export order.
@@ -51,8 +52,6 @@ def change_history(df: DataFrame, rows_per_bucket: int = 100_000) -> DataFrame:
     row all come from the bucketed sequence operators, split by export-row
     ranges, so a customer with very many rows is spread over many tasks.
     """
-    from lakecraft.operators.sequence import with_previous, with_running_total
-
     d = df.select("customer_id", "index_no", "city", "email").distinct()
     bucket = F.floor(F.col("index_no") / F.lit(rows_per_bucket))
     prev = with_previous(d, ["customer_id"], ["index_no"], ["index_no", "city", "email"], bucket=bucket)
@@ -155,9 +154,6 @@ def subscribers_save_table(spark: SparkSession, data_dir: str, table: str = "crm
 
 def csv_etl(spark: SparkSession, files: str, schema: str, country: str, output: str) -> DataFrame:
     """Read subscriber CSV with a declared schema, keep one country, project, dedup, write Snappy Parquet."""
-    from lakecraft.sinks.tables import write_parquet
-    from lakecraft.sources.csv import read_csv_with_schema
-
     df = read_csv_with_schema(spark, files, schema, header=True)
     out = (df.where(F.col("country") == F.lit(country))
            .select("index_no", "customer_id", "first_name", "last_name", "city", "email",
