@@ -19,10 +19,19 @@ from lakecraft.session import fresh_location
 
 
 def ensure_schema(spark: SparkSession, table: str) -> None:
-    """Create the schema (database) part of a qualified table name if it is missing."""
+    """Create the schema (database) part of a qualified table name if it is missing.
+
+    A new schema gets its own folder under the job work folder, so managed
+    tables never collide with files left in a shared warehouse by an earlier
+    session.
+    """
     parts = table.split(".")
     if len(parts) > 1:
-        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:s)", args={"s": ".".join(parts[:-1])})
+        schema = ".".join(parts[:-1])
+        if not spark.catalog.databaseExists(schema):
+            location = fresh_location(spark, "schema-" + schema.replace(".", "_"))
+            spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:s) LOCATION '%s'" % location.replace("'", "\\'"),
+                      args={"s": schema})
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "snappy",
