@@ -136,3 +136,54 @@ def test_daily_history_from_listing_matches_brute_force(spark):
             want[(ds, end)] = max(m for m in mine if m < end)
             day += dt.timedelta(days=1)
     assert got == want
+
+
+def test_stale_tables_on_built_history(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    t = lambda d, h=0: dt.datetime(2024, 3, d, h, tzinfo=utc)
+    # Made-up snapshots: "fresh" changed 10 h before its last look, "stale" 3 days before, "blank" never known,
+    # "tied" has two rows at its last look that differ (the larger lastModified counts) and two names.
+    rows = [("fresh", "a", t(1), t(1, 12)), ("fresh", "a", t(5), t(5, 10)),
+            ("stale", "b", t(1), t(2)), ("stale", "b", t(2), t(5)),
+            ("blank", "c", None, t(3)), ("blank", "c", None, t(4)),
+            ("tied", "Z.t", t(1), t(9)), ("tied", "A.t", t(8, 20), t(9)), ("tied", "q", None, t(2))]
+    h = spark.createDataFrame(rows, "id string, name string, lastModified timestamp, measureAt timestamp")
+    got = {r.id: (r.name, r.staleness_hours) for r in freshness.stale(h, 36).collect()}
+    assert got == {"stale": ("b", 72.0), "blank": ("c", None)}
+    got = {r.id: (r.name, r.staleness_hours) for r in freshness.stale(h, 2).collect()}
+    assert got["tied"] == ("A.t", 4.0) and "fresh" in got
+
+
+def test_details_json_matches_python_json(spark, d):
+    import json
+
+    df = subscribers.load_subscribers(spark, d)
+    got = {r.index_no: (r.car_make, r.car_year, r.pet_kind) for r in subscribers.parse_details(df).collect()}
+
+    def expected(text):
+        try:
+            obj = json.loads(text) if text is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            return (None, None, None)
+        car = obj.get("Car") if isinstance(obj.get("Car"), dict) else {}
+        pet = obj.get("Pet") if isinstance(obj.get("Pet"), dict) else {}
+        year = car.get("Year")
+        year = str(year) if year is not None else None
+        return (car.get("Make"), int(year) if year is not None and year.isdigit() and year.isascii() else None,
+                pet.get("Kind"))
+
+    for r in df.select("index_no", "details_json").collect():
+        assert got[r.index_no] == expected(r.details_json), r
+
+
+def test_registered_square_is_found_by_name(spark, d):
+    out = devices.device_steps_squared_udf(spark, d)
+    assert spark.catalog.functionExists("calculate_square")
+    bad = out.where(F.col("steps").isNotNull() & (F.col("steps_squared") != F.col("steps") * F.col("steps")))
+    assert bad.count() == 0 and out.where(F.col("steps").isNull() & F.col("steps_squared").isNotNull()).count() == 0
+    sq = devices.device_calories_sql_function(spark, d)
+    assert dict(sq.dtypes) == {"reading_id": "bigint", "calories": "float", "calories_squared": "float"}
