@@ -35,9 +35,10 @@ def local_outlier_factor(df: DataFrame, keys: Sequence[str], value: str, tiebrea
     sort within a key total.  A series of one point gets a NULL ``lof`` and
     label 1.
 
-    Neighbours are chosen once (step 1) and kept as sort positions; the
-    later steps collect one number per row over the same frame and look
-    neighbours up by position, so only step 1 sorts candidates.
+    Neighbours are chosen once (step 1) by walking outward from the row
+    through its value-sorted frame, and kept as sort positions; the later
+    steps collect one number per row over the same frame and look
+    neighbours up by position.
     """
     keys = list(keys)
     order = Window.partitionBy(*keys).orderBy(F.col(value), F.col(tiebreak))
@@ -51,16 +52,26 @@ def local_outlier_factor(df: DataFrame, keys: Sequence[str], value: str, tiebrea
     # Frame arrays start at sort position max(pos - k, 1): neighbour q sits at index q - that + 1.
     first_in_frame = F.greatest(F.col("__pos") - F.lit(k), F.lit(1))
 
-    # Step 1: the kk nearest other points as (distance, value, position gap, position), nearest first.
+    # Step 1: walk outward from the row through its value-sorted frame, taking the nearer side each time
+    # (ties: the smaller value, i.e. the left side, unless both are at distance 0, then the closer position).
+    left_d = "(__x - try_element_at(__cands, acc.l).x)"
+    right_d = "(try_element_at(__cands, acc.r).x - __x)"
+    take_left = (f"(acc.r > size(__cands)) OR (acc.l >= 1 AND ({left_d} < {right_d} OR ({left_d} = {right_d} "
+                 f"AND ({left_d} > 0 OR (__self - acc.l) <= (acc.r - __self)))))")
+    walk = (
+        "CASE WHEN __kk > 0 THEN aggregate(sequence(1, __kk), "
+        "named_struct('l', __self - 1, 'r', __self + 1, 'nb', cast(array() AS array<struct<d: double, q: int>>)), "
+        f"(acc, i) -> IF({take_left}, "
+        f"named_struct('l', acc.l - 1, 'r', acc.r, 'nb', array_append(acc.nb, named_struct('d', {left_d}, "
+        "'q', try_element_at(__cands, acc.l).p))), "
+        f"named_struct('l', acc.l, 'r', acc.r + 1, 'nb', array_append(acc.nb, named_struct('d', {right_d}, "
+        "'q', try_element_at(__cands, acc.r).p)))), acc -> acc.nb) "
+        "ELSE cast(array() AS array<struct<d: double, q: int>>) END")
     step1 = staged.withColumn(
         "__cands", F.collect_list(F.struct(F.col("__pos").alias("p"), F.col("__x").alias("x"))).over(frame)
-    ).withColumn("__nb", F.expr(
-        "slice(array_sort(transform(filter(__cands, c -> c.p != __pos), "
-        "c -> named_struct('d', abs(c.x - __x), 'v', c.x, 'pd', abs(c.p - __pos), 'q', c.p))), 1, __kk)"
-    )).select(
-        *staged.columns,
-        F.expr("transform(__nb, c -> named_struct('d', c.d, 'q', c.q))").alias("__near"),
-        F.when(F.col("__kk") > 0, F.element_at("__nb", F.col("__kk")).getField("d")).alias("__kdist"))
+    ).withColumn("__self", F.col("__pos") - first_in_frame + 1).withColumn("__near", F.expr(walk)).select(
+        *staged.columns, "__near",
+        F.when(F.col("__kk") > 0, F.element_at("__near", F.col("__kk")).getField("d")).alias("__kdist"))
 
     def at_neighbour(arr: str, q: str):
         return f"element_at({arr}, {q} - __first + 1)"
