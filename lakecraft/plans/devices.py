@@ -195,7 +195,7 @@ def quarantine_split(spark: SparkSession, raw: DataFrame, location: str) -> tupl
     """
     validated = validate_readings(raw).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
-    validated.write.mode("overwrite").partitionBy("status").parquet(location)
+    validated.write.mode("errorifexists").partitionBy("status").parquet(location)
     table = spark.read.parquet(location)
     accepted = table.where(F.col("status") == "accepted").drop("status", "reason")
     rejected = table.where(F.col("status") == "rejected").drop("status")

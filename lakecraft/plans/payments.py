@@ -211,7 +211,10 @@ def export_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def payments_parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_parquet(load_payments(spark, data_dir), fresh_location(spark, "payments_export"))
+    """Export payments twice to one new folder: the second write replaces the first."""
+    folder = fresh_location(spark, "payments_export")
+    export_parquet(load_payments(spark, data_dir), folder)
+    return export_parquet(load_payments(spark, data_dir), folder)
 
 
 def write_with_trx_date(df: DataFrame, table: str, path: str) -> DataFrame:

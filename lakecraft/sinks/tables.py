@@ -88,7 +88,7 @@ def with_generated_columns(df: DataFrame, generated: Mapping[str, Column]) -> Da
 def replace_table(spark: SparkSession, table: str, new_version: DataFrame, label: str = "version") -> DataFrame:
     """Copy-on-write swap of an unpartitioned external table to a freshly written version."""
     location = fresh_location(spark, label)
-    new_version.write.mode("overwrite").parquet(location)
+    new_version.write.mode("errorifexists").parquet(location)
     spark.sql("ALTER TABLE IDENTIFIER(:t) SET LOCATION '%s'" % location.replace("'", "\\'"), args={"t": table})
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -189,7 +189,7 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, keys: Sequen
     old = current.join(touched.distinct(), partition_col, "left_semi")
     merged = _latest(old.unionByName(incoming), keys, order, cols)
     location = fresh_location(spark, table.replace(".", "_") + "-merge")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(location)
+    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(location)
     written = _written_partitions(spark, location, partition_col)
     existing = _partition_values(spark, table, partition_col)
 
