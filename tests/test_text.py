@@ -3,8 +3,6 @@
 import os
 import re
 
-from pyspark.sql import functions as F
-
 from conftest import data_root
 from lakecraft.functions.text import MONTHS
 from lakecraft.plans import notes
@@ -81,4 +79,3 @@ def test_whole_notes_table_matches_python(spark):
 def test_extraction_plan_stays_in_the_jvm(spark):
     plan = notes.entities(notes_of(spark, ["x 1"]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    assert F is not None
