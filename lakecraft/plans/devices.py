@@ -377,3 +377,24 @@ READING_INTERVALS_SQL = (
     "(PARTITION BY device_id ORDER BY event_time, reading_id))) / 1e6 AS gap_seconds FROM ("
     + READINGS_PARSED_SQL + ") WHERE device_id IS NOT NULL AND event_time IS NOT NULL")
 
+
+READINGS_OF_USER_SEVEN_SQL = ("SELECT reading_id, user_id, device_id, \"timestamp\", landed_at FROM device_readings "
+                              "WHERE user_id = 7 AND landed_at < TIMESTAMPTZ '2024-02-01 00:00:00+00'")
+
+STEPS_SQUARED_SQL = ("SELECT reading_id, steps, steps * steps AS steps_squared FROM (SELECT reading_id, "
+                     + _INT_SQL.format(c="num_steps") + " AS steps FROM device_readings)")
+
+CALORIES_SQUARED_SQL = (
+    "SELECT reading_id, calories, (calories * calories)::FLOAT AS calories_squared FROM (SELECT reading_id, "
+    "CASE WHEN regexp_full_match(trim(calories_burnt), " + _DEC + ") THEN TRY_CAST(trim(calories_burnt) AS FLOAT) "
+    "END AS calories FROM device_readings)")
+
+SCAN_COUNTS_SQL = ("SELECT count(*)::BIGINT AS rows, count(DISTINCT source_file)::BIGINT AS files, "
+                   "min(landed_at) AS min_landed, max(landed_at) AS max_landed, "
+                   "count(*) FILTER (WHERE user_id IS NULL)::BIGINT AS null_user FROM device_readings")
+
+QUARANTINE_SQL = (
+    "SELECT reading_id, reason IS NULL AS accepted, reason FROM (SELECT reading_id, CASE "
+    "WHEN user_id IS NULL THEN 'missing_user' WHEN event_time IS NULL THEN 'bad_time' "
+    "WHEN steps IS NULL OR steps < 0 THEN 'bad_steps' WHEN calories IS NULL OR calories < 0 THEN 'bad_calories' "
+    "WHEN miles IS NULL OR miles < 0 THEN 'bad_miles' END AS reason FROM (" + READINGS_PARSED_SQL + "))")

@@ -204,3 +204,7 @@ COMPACTION_PLAN_SQL = (
     "FROM b GROUP BY ALL) "
     "SELECT b.dataset, b.group_id, path, size, modified_at, group_files, group_bytes FROM b "
     "JOIN g USING (dataset, group_id) WHERE group_files >= 2")
+
+SNAPSHOT_SQL = (
+    "SELECT md5(dataset) AS id, dataset AS name, max(modified_at) FILTER (WHERE " + _IS_DATA + " AND size > 0) "
+    "AS \"lastModified\", TIMESTAMPTZ '2024-07-15 00:00:00+00' AS \"measureAt\" FROM data_files GROUP BY dataset")

@@ -187,3 +187,33 @@ CHANGE_HISTORY_SQL = (
     "SELECT customer_id, version::INTEGER AS version, city, email, index_no AS valid_from_index, "
     "lead(index_no) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to_index, "
     "lead(index_no) OVER (PARTITION BY customer_id ORDER BY version) IS NULL AS is_current FROM v WHERE starts = 1")
+
+QUALITY_SUITE_SQL = """
+WITH n AS (SELECT count(*) AS e FROM subscribers),
+u1 AS (SELECT coalesce(sum(c), 0) AS u FROM (SELECT count(*) AS c FROM subscribers WHERE customer_id IS NOT NULL
+       GROUP BY customer_id HAVING count(*) > 1)),
+u2 AS (SELECT coalesce(sum(c), 0) AS u FROM (SELECT count(*) AS c FROM subscribers WHERE index_no IS NOT NULL
+       GROUP BY index_no HAVING count(*) > 1)),
+u3 AS (SELECT count(*) FILTER (WHERE email IS NULL) AS u FROM subscribers),
+u4 AS (SELECT count(*) FILTER (WHERE customer_id IS NULL) AS u FROM subscribers),
+r AS (
+  SELECT 'unique_customer_id' AS rule, 'customer_id' AS column_name, 0.95 AS mostly, (SELECT u FROM u1) AS u
+  UNION ALL SELECT 'unique_index_no', 'index_no', 1.0, (SELECT u FROM u2)
+  UNION ALL SELECT 'not_null_email', 'email', 0.98, (SELECT u FROM u3)
+  UNION ALL SELECT 'not_null_customer_id', 'customer_id', 1.0, (SELECT u FROM u4)),
+s AS (SELECT rule, column_name, mostly::DOUBLE AS mostly, (SELECT e FROM n)::BIGINT AS element_count,
+             u::BIGINT AS unexpected_count,
+             CASE WHEN (SELECT e FROM n) = 0 THEN 0.0 ELSE 100.0 * u / (SELECT e FROM n) END AS unexpected_percent,
+             u <= (1 - mostly) * (SELECT e FROM n) AS success FROM r)
+SELECT * FROM s
+UNION ALL SELECT 'suite', NULL, NULL, NULL, NULL, NULL, bool_and(success) FROM s
+"""
+
+PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c})::BIGINT AS count, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulls, "
+    f"count(DISTINCT {c})::BIGINT AS distinct_count, CAST(min({c}) AS VARCHAR) AS min_value, "
+    f"CAST(max({c}) AS VARCHAR) AS max_value, "
+    + (f"avg({c})::DOUBLE AS mean, stddev_samp({c})::DOUBLE AS stddev" if c == "index_no"
+       else "NULL::DOUBLE AS mean, NULL::DOUBLE AS stddev")
+    + " FROM subscribers"
+    for c in [*EXPORT_COLUMNS, "details_json"])

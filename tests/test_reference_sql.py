@@ -15,6 +15,14 @@ CASES = [
     (devices.late_readings_report, devices.LATE_READINGS_SQL),
     (devices.timestamp_normalize, devices.TIMESTAMP_NORMALIZE_SQL),
     (devices.device_reading_intervals, devices.READING_INTERVALS_SQL),
+    (devices.readings_before_date, devices.READINGS_OF_USER_SEVEN_SQL),
+    (devices.device_steps_squared_udf, devices.STEPS_SQUARED_SQL),
+    (devices.device_calories_sql_function, devices.CALORIES_SQUARED_SQL),
+    (devices.device_scan_check, devices.SCAN_COUNTS_SQL),
+    (devices.reading_quarantine, devices.QUARANTINE_SQL),
+    (lakefiles.freshness_snapshot, lakefiles.SNAPSHOT_SQL),
+    (subscribers.subscriber_quality_suite, subscribers.QUALITY_SUITE_SQL),
+    (subscribers.subscribers_profile, subscribers.PROFILE_SQL),
     (activity.user_profiles_latest, activity.LATEST_PROFILES_SQL),
     (activity.user_activity_clean, activity.ACTIVITY_BY_PROFILE_SQL),
     (activity.activity_by_risk_band, activity.ACTIVITY_BY_BAND_SQL),
