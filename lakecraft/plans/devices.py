@@ -265,6 +265,27 @@ def daily_steps_outliers(spark: SparkSession, data_dir: str, k: int = 10, cut: f
     return scored.select("user_id", "activity_date", "total_steps", "lof", "label")
 
 
+def daily_steps_for_landing_day(readings: DataFrame, landing_day: str) -> DataFrame:
+    """Daily step rollups recomputed only for the event days that one landing day touched.
+
+    The touched days are the UTC event dates of readings that landed on
+    ``landing_day``; at most one per calendar day, so that small set is
+    broadcast to prune the readings before aggregating.  The rows equal
+    those of :func:`daily_steps` for the same days.
+    """
+    d = distinct_readings(readings, "landed_at", "timestamp")
+    touched = (d.where(utc_date("landed_at") == F.lit(landing_day).cast("date"))
+               .select(utc_date(parse_event_time("timestamp")).alias("activity_date"))
+               .where(F.col("activity_date").isNotNull()).distinct())
+    dated = readings.withColumn("__day", utc_date(parse_event_time("timestamp")))
+    pruned = dated.join(F.broadcast(touched.withColumnRenamed("activity_date", "__day")), "__day", "left_semi")
+    return daily_steps(pruned.drop("__day"))
+
+
+def daily_steps_refresh(spark: SparkSession, data_dir: str, landing_day: str = "2024-03-15") -> DataFrame:
+    return daily_steps_for_landing_day(load_readings(spark, data_dir), landing_day)
+
+
 def late_readings(readings: DataFrame, limit_seconds: float = 3600.0) -> DataFrame:
     """Per UTC landing day: readings, late readings, worst lateness and oldest event day touched."""
     r = (distinct_readings(readings, "landed_at", "timestamp")
@@ -398,3 +419,8 @@ QUARANTINE_SQL = (
     "WHEN user_id IS NULL THEN 'missing_user' WHEN event_time IS NULL THEN 'bad_time' "
     "WHEN steps IS NULL OR steps < 0 THEN 'bad_steps' WHEN calories IS NULL OR calories < 0 THEN 'bad_calories' "
     "WHEN miles IS NULL OR miles < 0 THEN 'bad_miles' END AS reason FROM (" + READINGS_PARSED_SQL + "))")
+
+DAILY_STEPS_FOR_LANDING_DAY_SQL = (
+    "WITH p AS (" + READINGS_PARSED_SQL + "), touched AS (SELECT DISTINCT CAST(event_time AT TIME ZONE 'UTC' AS DATE) "
+    "AS d FROM p WHERE CAST(landed_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-03-15' AND event_time IS NOT NULL) "
+    "SELECT * FROM (" + DAILY_STEPS_SQL + ") WHERE activity_date IN (SELECT d FROM touched)")

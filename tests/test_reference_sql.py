@@ -12,6 +12,7 @@ CASES = [
     (devices.null_counts_report, devices.NULL_AND_BLANK_COUNTS_SQL),
     (devices.odd_steps_count, devices.ODD_STEPS_SQL),
     (devices.daily_steps_per_user, devices.DAILY_STEPS_SQL),
+    (devices.daily_steps_refresh, devices.DAILY_STEPS_FOR_LANDING_DAY_SQL),
     (devices.late_readings_report, devices.LATE_READINGS_SQL),
     (devices.timestamp_normalize, devices.TIMESTAMP_NORMALIZE_SQL),
     (devices.device_reading_intervals, devices.READING_INTERVALS_SQL),
