@@ -168,10 +168,11 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, keys: Sequen
     then pointed at its new files; other partitions are neither read nor
     written.  When the partition value is fixed per key (a hash bucket of the
     key, or the date of an immutable event) the touched partitions are those
-    the batch carries, and the old rows are selected by a semi join on the
-    partition column, which dynamic partition pruning turns into a pruned
-    scan.  With ``keys_may_move`` the partitions currently holding the
-    batch's keys are rewritten too.  An unpartitioned table is rewritten
+    the batch carries; their values (at most one per partition of the table)
+    are collected first, so the old rows are read with a partition filter
+    and the new partitions are known without listing the output.  With
+    ``keys_may_move`` the partitions currently holding the batch's keys
+    (found with a semi join) are rewritten too.  An unpartitioned table is rewritten
     whole.  All of it is copy-on-write (see module docstring).
     """
     current = spark.table(table)
@@ -181,16 +182,22 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, keys: Sequen
         merged = _latest(current.unionByName(incoming), keys, order, cols)
         return replace_table(spark, table, merged, label=table.replace(".", "_") + "-merge")
 
-    touched = incoming.select(partition_col)
     if keys_may_move:
-        touched = touched.union(current.select(*keys, partition_col)
-                                .join(incoming.select(*keys).distinct(), list(keys), "left_semi")
-                                .select(partition_col))
-    old = current.join(touched.distinct(), partition_col, "left_semi")
+        touched_df = incoming.select(partition_col).union(
+            current.select(*keys, partition_col)
+            .join(incoming.select(*keys).distinct(), list(keys), "left_semi").select(partition_col))
+    else:
+        touched_df = incoming.select(partition_col)
+    # One value per touched partition: bounded by the table's partition count.
+    touched = [r[0] for r in touched_df.distinct().collect()]
+    if not touched:
+        return current
+    old = current.where(F.col(partition_col).isin(touched))
     merged = _latest(old.unionByName(incoming), keys, order, cols)
     location = fresh_location(spark, table.replace(".", "_") + "-merge")
     merged.write.mode("errorifexists").partitionBy(partition_col).parquet(location)
-    written = _written_partitions(spark, location, partition_col)
+    written = (_written_partitions(spark, location, partition_col) if keys_may_move
+               else {str(v) for v in touched})
     existing = _partition_values(spark, table, partition_col)
 
     def spec(value: str) -> str:
@@ -204,7 +211,7 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, keys: Sequen
         spark.sql(f"ALTER TABLE IDENTIFIER(:t) {spec(v)} SET LOCATION '{location}/{partition_col}={v}'",
                   args={"t": table})
     if keys_may_move:
-        emptied = sorted({str(r[0]) for r in touched.distinct().collect()} & existing - written)
+        emptied = sorted({str(v) for v in touched} & existing - written)
         if emptied:
             spark.sql("ALTER TABLE IDENTIFIER(:t) DROP IF EXISTS " + ", ".join(spec(v) for v in emptied),
                       args={"t": table})

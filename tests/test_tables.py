@@ -141,3 +141,23 @@ def test_describe_columns(spark):
     rows = describe_columns(spark, "t_ops.described").collect()
     assert [(r.position, r.col_name, r.data_type, r.nullable, r.table_comment) for r in rows] == [
         (1, "a", "bigint", True, "hello"), (2, "b", "float", True, "hello")]
+
+
+def test_partition_scoped_merge_moves_keys_and_keeps_others(spark):
+    base = spark.createDataFrame([(1, "a", 1, "p1"), (2, "b", 1, "p1"), (3, "c", 1, "p2")],
+                                 "k int, v string, ver int, part string")
+    spark.sql("DROP TABLE IF EXISTS t_ops.parted")
+    save_table(base, "t_ops.parted", mode="overwrite", path=fresh("tbl-") + "/parted", partition_by=["part"])
+    # Key 1 moves from p1 to p3 with a newer version; key 3 gets an older version that must lose.
+    batch = spark.createDataFrame([(1, "a2", 2, "p3"), (3, "old", 0, "p2")], "k int, v string, ver int, part string")
+    out = merge_latest(spark, "t_ops.parted", batch, ["k"], [F.col("ver")], partition_col="part", keys_may_move=True)
+    want = [(1, "a2", 2, "p3"), (2, "b", 1, "p1"), (3, "c", 1, "p2")]
+    assert sorted(tuple(r) for r in out.select("k", "v", "ver", "part").collect()) == want
+    again = merge_latest(spark, "t_ops.parted", batch, ["k"], [F.col("ver")], partition_col="part",
+                         keys_may_move=True)
+    assert sorted(tuple(r) for r in again.select("k", "v", "ver", "part").collect()) == want
+    # Stable partitions: only the batch's partition is rewritten.
+    stable = spark.createDataFrame([(2, "b2", 5, "p1")], "k int, v string, ver int, part string")
+    out = merge_latest(spark, "t_ops.parted", stable, ["k"], [F.col("ver")], partition_col="part")
+    assert sorted(tuple(r) for r in out.select("k", "v", "ver", "part").collect()) == [
+        (1, "a2", 2, "p3"), (2, "b2", 5, "p1"), (3, "c", 1, "p2")]
