@@ -11,14 +11,17 @@ and Spark then deals the pieces out to the planned places.
 from __future__ import annotations
 
 import bisect
-import os
+import json
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lakecraft.llm.text import id_and_text, slices
 from lakecraft.session import work_root
@@ -26,53 +29,65 @@ from lakecraft.session import work_root
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
-# Words whose ids a task remembers; beyond that it forgets all and starts anew.
-REMEMBERED_WORDS = 300_000
+# Words, and parts of words, whose ids a task remembers; beyond that it forgets them and starts anew.
+REMEMBERED_WORDS = 500_000
 
 # Pieces of one length are numbered in so many groups, so that a frequent length keeps many tasks busy.
 SALTS = 64
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before.
+    """Encodes texts word by word, remembering the ids of words and of their parts.
 
-    Right for tokenizers that never let a token reach across ASCII white space
-    and drop that white space.
+    Made for tokenizers that normalise a text, split it by a pattern that drops
+    white space, and encode each part by byte-level BPE, and where a word of letters is
+    one part.  No part reaches across ASCII white space, and most new words
+    consist of parts seen before.
     """
 
     def __init__(self, tokenizer_json: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        special = sorted((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
-        self.mark_id, self.mark = special[0] if special else (None, None)
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode new words in one go, with a special token between them to tell their ids apart."""
-        alone = {w for w in words if not self.mark or self.mark.encode() in w}
-        for word in alone:
-            self.known[word] = self._ids(word.decode("utf-8", "replace")).tobytes()
-        together = list(words - alone)
-        if together:
-            ids = self._ids(self.mark.join(w.decode("utf-8", "replace") for w in together))
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)).tolist()
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(together, ends):
-                self.known[word] = raw[4 * start:4 * end]
-                start = end + 1
+        steps = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"]
+        self.pattern = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
+        self.to_symbols = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            # Byte-level BPE writes printable ASCII as it is.
+            symbols = part if part.isascii() and part.isprintable() else self.to_symbols(part)[0][0]
+            ids = self.parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
+        return ids
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        normalise = self.tokenizer.normalizer.normalize_str
+        together = " ".join(texts)
+        special = [s for s in self.special if s in together]
+        normal = normalise(together).split(" ")
+        if len(normal) != len(texts):  # some words hold white space beyond ASCII
+            normal = [normalise(t) for t in texts]
+        for word, text, plain in zip(words, texts, normal):
+            if special and any(s in text for s in special):
+                self.words[word] = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            elif plain.isalpha():
+                self.words[word] = self._part(plain)
+            else:
+                self.words[word] = b"".join(map(self._part, self.pattern.findall(plain)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         split = [t.encode("utf-8", "replace").split() for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = set().union(*split) - self.known.keys()
+        for memory in (self.words, self.parts):
+            if len(memory) > REMEMBERED_WORDS:
+                memory.clear()
+        new = set().union(*split).difference(self.words)
         if new:
-            self.learn(new)
-        ids_of = self.known.__getitem__
+            self._learn(list(new))
+        ids_of = self.words.__getitem__
         return [b"".join(map(ids_of, words)) for words in split]
 
 
@@ -108,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 def fullest(available: Iterable[tuple[int, int]], room: int) -> dict[int, int]:
     """The combination of available (length, count) that fills ``room`` best: how many of each length.
 
-    No length may exceed ``room``.    ``sums`` is a bitset of reachable totals.  It is kept after each length, so
+    No length may exceed ``room``.  ``sums`` is a bitset of reachable totals.  It is kept after each length, so
     that the combination can be read back from the best total.
     """
     sums, history = 1, []

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecraft.llm import exact_copies, language_id, mixing, packing, simhash
+from lakecraft.llm import (exact_copies, language_id, language_model, mixing, nearest, packing, repeated_lines,
+                           repeated_passages, secret_scan, simhash)
 from lakecraft.llm.text import crc32_of_id
 from lakecraft.session import read_table
 
@@ -51,3 +52,37 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     mix = mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of three or more lines that occur earlier in the corpus."""
+    return repeated_lines.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and other random-looking strings."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", *[secret_scan.count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]],
+        F.sha2(secret_scan.written(secret_scan.by_pattern(F.col("spans"))).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.written(F.col("spans")).alias("spans"), secret_scan.count_kind(F.col("spans"), "random").alias("n_random"))
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = crc32_of_id(F.col("doc_id"), 7) == 2
+    scores = language_model.score_documents(docs, docs.filter(~held_out))
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what remains without it."""
+    cleaned = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
