@@ -29,8 +29,9 @@ from lakecraft.session import fresh_location
 MATCH_BYTES = 100
 GRAM_BYTES = 32
 
-# Labels are counted by hash in so many slots (16 MB); a shared slot only costs a needless look.
+# Labels are counted by hash in so many slots, one bit each; a shared slot only costs a needless look.
 LABEL_SLOTS = 1 << 24
+BLOCK_BYTES = 1 << 15
 
 # Bytes that one suffix array covers, about; segments of a label beyond CROWD are settled string by string.
 ARRAY_BYTES = 1 << 19
@@ -73,12 +74,12 @@ def label_counts(docs: DataFrame) -> np.ndarray:
             slot = slot.astype(np.int64)
             again[slot[seen[slot] | (count > 1)]] = True
             seen[slot] = True
-        blocks = np.packbits(seen).reshape(-1, 4096), np.packbits(again).reshape(-1, 4096)
+        blocks = np.packbits(seen).reshape(-1, BLOCK_BYTES), np.packbits(again).reshape(-1, BLOCK_BYTES)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks[0])))] + [
             pa.array([row.tobytes() for row in b], pa.binary()) for b in blocks], ["block", "seen", "again"])
 
     def merge(block: pd.DataFrame) -> pd.DataFrame:
-        seen, again = np.zeros(4096, np.uint8), np.zeros(4096, np.uint8)
+        seen, again = np.zeros(BLOCK_BYTES, np.uint8), np.zeros(BLOCK_BYTES, np.uint8)
         for more, twice in zip(block["seen"], block["again"]):
             more = np.frombuffer(more, np.uint8)
             again |= np.frombuffer(twice, np.uint8) | (seen & more)
@@ -129,7 +130,7 @@ def longest_previous_factors(data: np.ndarray, alone: np.ndarray) -> np.ndarray:
         after[:-step] = ranks[-1][step:]
         after[left <= step] = 0
         key = ranks[-1] * (size + 257) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(size, np.int64)
         rank[order] = np.cumsum(np.append(1, key[order][1:] != key[order][:-1]))
         ranks.append(rank)
@@ -140,16 +141,15 @@ def longest_previous_factors(data: np.ndarray, alone: np.ndarray) -> np.ndarray:
         # Nearest entry in this direction that begins earlier; those passed over are skipped by their own answer.
         near = np.append(np.arange(size) + direction, size)
         near[near < 0] = size
-        while True:
-            later = place[near[:-1]] > place[:-1]
-            if not later.any():
-                break
-            near[:-1][later] = near[near[:-1][later]]
+        open_ = np.arange(size)
+        while len(open_):
+            open_ = open_[place[near[open_]] > place[open_]]
+            near[open_] = near[near[open_]]
         a, b = place[:-1], place[near[:-1]]
         a, b = a[b >= 0], b[b >= 0]
         start, length = a, np.zeros(len(a), np.int64)
         for level in range(len(ranks) - 2, -1, -1):
-            inside = np.minimum(left[start], left[b + 0]) > length
+            inside = np.minimum(left[start], left[b]) > length
             i, j = np.where(inside, start + length, 0), np.where(inside, b + length, 0)
             i, j = np.minimum(i, size - 1), np.minimum(j, size - 1)
             length = np.where(inside & (ranks[level][i] == ranks[level][j]), length + (1 << level), length)
