@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecraft.llm.text import id_and_text
+from lakecraft.session import work_root
 
 PREFIX_CHARS = 256
 
@@ -70,8 +71,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     hashed = by_prefix.select("doc_id", *extra, F.when(F.col("prefix").isNotNull(), F.sha2("text", 256))
                               .otherwise(F.concat(F.lit("#"), F.col("doc_id").cast("string"))).alias("content"))
 
+    # Written first, so that the join deals both sides out itself and can split a group with very many copies.
+    work_root(docs.sparkSession)
     groups = (hashed.groupBy("content").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .filter("group_size > 1"))
+              .filter("group_size > 1").checkpoint())
     decided = hashed.join(groups, "content", "left")
     keep_id = F.coalesce("keep_id", "doc_id")
     return decided.select("doc_id", keep_id.alias("keep_id"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecraft.llm.text import id_and_text
+from lakecraft.session import work_root
 
 WINDOW_LINES = 3
 
@@ -49,7 +50,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     windows = line_windows(docs, id_col, text_col)
     place = F.struct("doc_id", "at")
-    repeated = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    # Written first, so that the join deals both sides out itself and can split a window that is very common.
+    work_root(docs.sparkSession)
+    repeated = (windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+                .checkpoint())
     later = windows.join(repeated, ["a", "b"]).filter(place > F.col("first"))
     covered = (later.groupBy(F.col("doc_id").alias("covered_id")).agg(F.sort_array(F.collect_set("at")).alias("starts"))
                .select("covered_id", _covered(F.col("starts")).alias("covered"))

@@ -177,7 +177,8 @@ def _covered(rows: pd.DataFrame) -> pd.DataFrame:
 def _copies(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows that agree in ``keys`` into the first one, and the place and strings of the others."""
     place = F.struct("doc_id", "start")
-    first = rows.groupBy(*keys).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    # Written first, so that the join deals both sides out itself and can split a string with very many copies.
+    first = rows.groupBy(*keys).agg(F.min(place).alias("first"), F.count("*").alias("copies")).checkpoint()
     others = rows.select(*keys, "doc_id", "start", "strings").join(first.filter("copies > 1"), keys).filter(place > F.col("first"))
     return first, others.select("doc_id", "start", (F.col("start") + F.col("strings") + MATCH_BYTES - 1).alias("end"))
 
