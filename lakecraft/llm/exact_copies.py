@@ -11,39 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakecraft.llm.membership import bitmap_of, with_membership
 from lakecraft.llm.text import id_and_text
 from lakecraft.session import work_root
 
 PREFIX_CHARS = 256
 
-# Size of the bitmaps that tell which keys occur more than once: at most 4 MB, whatever the input.
-BITMAP_SLOTS = 1 << 25
-
-
-def _slot(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BITMAP_SLOTS))
-
 
 def _shared(keys: DataFrame) -> DataFrame:
-    """Bitmap over the hashes of those keys that at least two rows have.
-
-    Its size is fixed, so it can be broadcast.  Different keys may share a
-    slot: then a few documents are read in full for nothing, but none is missed.
-    """
+    """Bitmap of those keys that at least two rows have."""
     repeated = keys.filter(F.col("key").isNotNull()).groupBy("key").count().filter("count > 1")
-    slots = repeated.select(_slot(F.col("key")).alias("slot"))
-    return (slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap")))
+    return bitmap_of(repeated, F.col("key"))
 
 
 def _keep_shared(docs: DataFrame, key: str, bitmap: DataFrame) -> DataFrame:
     """Set ``key`` to null where the bitmap shows that no other row has it."""
-    slot = _slot(F.col(key))
-    position = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring(F.col("bitmap"), (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    bit = byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (position % 8).cast("int") + 1))
-    joined = docs.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot) == F.col("bucket"), "left")
-    return joined.withColumn(key, F.when(bit != 0, F.col(key))).drop("bucket", "bitmap")
+    return with_membership(docs, F.col(key), bitmap, "shared").withColumn(key, F.when(F.col("shared"), F.col(key))).drop("shared")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecraft.llm.hashing import Pieces
+from lakecraft.llm.membership import bitmap_of, with_membership
 from lakecraft.llm.text import id_and_text, slices, utf8
 from lakecraft.session import fresh_location
 
@@ -190,14 +191,19 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     their hashes, so that any number of copies costs one comparison.  Suffix
     arrays then compare the different segments of a label.
     """
-    path = fresh_location(docs.sparkSession, "segments")
-    candidate_segments(docs, label_counts(docs)).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
+    spark = docs.sparkSession
+    path = fresh_location(spark, "segments")
+    candidate_segments(docs, label_counts(docs)).write.option("compression", "zstd").parquet(path)
+    found = spark.read.parquet(path)
     first, copied = _copies(found, ["label", "content"])
 
     several = first.groupBy("label").agg(F.count("*").alias("different")).filter("different > 1")
-    chosen = first.select("label", "content", F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("start")).join(several, "label")
-    compared = found.join(chosen, ["label", "content", "doc_id", "start"])
+    keys = ["label", "content", "doc_id", "start"]
+    chosen = first.select("label", "content", "first.*").join(several, "label").checkpoint()
+    needed = with_membership(found, F.struct(*keys), bitmap_of(chosen, F.struct(*keys)), "needed").filter("needed")
+    different = f"{path}-different"
+    needed.join(chosen, keys).select("label", "doc_id", "start", "strings", "bytes", "different").write.parquet(different)
+    compared = spark.read.parquet(different)
     few = compared.filter(F.col("different") <= CROWD)
     groups = max(1, (few.agg(F.sum(F.length("bytes"))).first()[0] or 0) // ARRAY_BYTES)
     matched = (few.select(F.pmod("label", F.lit(groups)).alias("part"), "doc_id", "start", "bytes")
