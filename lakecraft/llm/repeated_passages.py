@@ -36,7 +36,7 @@ BLOCK_BYTES = 1 << 15
 
 # Bytes that one suffix array covers, about; segments of a label beyond CROWD are settled string by string.
 ARRAY_BYTES = 1 << 19
-CROWD = 256
+CROWD = 4096
 
 
 def segments(data: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, Pieces]:
