@@ -28,6 +28,9 @@ KINDS = ("assign", "access", "hex", "random")
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
+# Weight of single characters against pairs, as a number of pairs seen.
+BACKOFF = 20.0
+
 # Least log-likelihood ratio, in nats, by which a string must look random rather than ordinary.
 LEAST_RATIO = 12.0
 
@@ -62,20 +65,23 @@ def _transitions(text: Column) -> Column:
 def log_ratios(strings: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters, random against ordinary.
 
-    ``strings`` has ``text`` over ALPHABET and ``random`` (true or false).  Every
-    pair counts once more than seen, so without random strings that model takes
-    all characters as equally likely.
+    ``strings`` has ``text`` over ALPHABET and ``random`` (true or false).  Where a
+    pair is rare, its second character decides: by its own frequency among
+    ordinary strings, while random ones may hold any character.
     """
     seen = strings.select("random", F.explode(_transitions(F.col("text"))).alias("pair")).groupBy("random", "pair").count()
     size = len(ALPHABET)
-    counts = {True: [1] * size * size, False: [1] * size * size}
+    counts = {True: [0] * size * size, False: [0] * size * size}
     for random, pair, n in seen.collect():  # at most two rows per pair of characters
         counts[random][pair] += n
 
-    def logs(of: list[int]) -> list[float]:
-        return [math.log(of[i] / sum(of[i - i % size:i - i % size + size])) for i in range(size * size)]
+    def logs(of: list[int], alike: bool) -> list[float]:
+        single = [1 if alike else 1 + sum(of[b::size]) for b in range(size)]
+        follow = [sum(of[a * size:a * size + size]) for a in range(size)]
+        return [math.log((of[i] + BACKOFF * single[i % size] / sum(single)) / (follow[i // size] + BACKOFF))
+                for i in range(size * size)]
 
-    return [a - b for a, b in zip(logs(counts[True]), logs(counts[False]))]
+    return [a - b for a, b in zip(logs(counts[True], True), logs(counts[False], False))]
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,7 +103,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # The last run of key characters in a secret is its value.
     secrets = found.select(F.explode("base").alias("span")).select(
         F.lit(True).alias("random"), F.regexp_extract(F.col("span.text"), r"([A-Za-z0-9+/_=-]+)$", 1).alias("text"))
-    ordinary = apart.select(F.explode("candidates").alias("span")).select(F.lit(False).alias("random"), F.col("span.text").alias("text"))
+    # Ordinary identifiers are learned from strings without digits.
+    ordinary = (apart.select(F.explode("candidates").alias("span")).filter(~F.col("span.text").rlike("[0-9]"))
+                .select(F.lit(False).alias("random"), F.col("span.text").alias("text")))
     ratios = F.array(*[F.lit(r) for r in log_ratios(secrets.union(ordinary).filter("length(text) > 1"))])
 
     def looks_random(span: Column) -> Column:
