@@ -18,6 +18,7 @@ from lakecraft.operators.outliers import local_outlier_factor
 from lakecraft.operators.quality import null_counts
 from lakecraft.operators.sequence import with_previous
 from lakecraft.session import fresh_location, read_table
+from lakecraft.sinks.tables import ensure_schema
 
 READINGS = "device_readings"
 
@@ -186,26 +187,29 @@ def validate_readings(raw: DataFrame) -> DataFrame:
         quarantine_reason().alias("reason"))
 
 
-def quarantine_split(spark: SparkSession, raw: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
-    """Validate once and write accepted and rejected rows in one pass.
+def quarantine_split(spark: SparkSession, raw: DataFrame, location: str, accepted_table: str,
+                     rejected_table: str) -> tuple[DataFrame, DataFrame]:
+    """Validate once, write accepted and rejected rows in one pass, and name each part as a table.
 
-    Rows are written partitioned by ``status`` under ``location``; the typed
-    table is the ``accepted`` partition and the quarantine (with reasons) the
-    ``rejected`` one.  Returns (accepted, quarantined) read back.
+    The quarantine also holds the reason of each row.  Older tables of these names
+    are replaced once the new rows are written.  Returns both tables.
     """
     validated = validate_readings(raw).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
     validated.write.mode("errorifexists").partitionBy("status").parquet(location)
-    table = spark.read.parquet(location)
-    accepted = table.where(F.col("status") == "accepted").drop("status", "reason")
-    rejected = table.where(F.col("status") == "rejected").drop("status")
-    return accepted, rejected
+    for table, status, left_out in ((accepted_table, "accepted", ("status", "reason")), (rejected_table, "rejected", ("status",))):
+        ensure_schema(spark, table)
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": table})
+        spark.catalog.createTable(table, path=f"{location}/status={status}", source="parquet",
+                                  schema=validated.drop(*left_out).schema)
+    return spark.table(accepted_table), spark.table(rejected_table)
 
 
-def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_quarantine(spark: SparkSession, data_dir: str, accepted_table: str = "iot.accepted_readings",
+                       rejected_table: str = "iot.quarantined_readings") -> DataFrame:
     """Accept or quarantine each distinct reading, reporting the reason per rejected row."""
     accepted, rejected = quarantine_split(spark, load_readings(spark, data_dir),
-                                          fresh_location(spark, "device_quarantine"))
+                                          fresh_location(spark, "device_quarantine"), accepted_table, rejected_table)
     return (accepted.select("reading_id", F.lit(True).alias("accepted"),
                             F.lit(None).cast("string").alias("reason"))
             .unionByName(rejected.select("reading_id", F.lit(False).alias("accepted"), "reason")))
@@ -269,8 +273,8 @@ def daily_steps_for_landing_day(readings: DataFrame, landing_day: str) -> DataFr
     """Daily step rollups recomputed only for the event days that one landing day touched.
 
     The touched days are the UTC event dates of readings that landed on
-    ``landing_day``; at most one per calendar day, so that small set is
-    broadcast to prune the readings before aggregating.  The rows equal
+    ``landing_day``; at most one per calendar day, so that small set
+    prunes the readings before aggregating.  The rows equal
     those of :func:`daily_steps` for the same days.
     """
     d = distinct_readings(readings, "landed_at", "timestamp")
@@ -278,7 +282,7 @@ def daily_steps_for_landing_day(readings: DataFrame, landing_day: str) -> DataFr
                .select(utc_date(parse_event_time("timestamp")).alias("activity_date"))
                .where(F.col("activity_date").isNotNull()).distinct())
     dated = readings.withColumn("__day", utc_date(parse_event_time("timestamp")))
-    pruned = dated.join(F.broadcast(touched.withColumnRenamed("activity_date", "__day")), "__day", "left_semi")
+    pruned = dated.join(touched.withColumnRenamed("activity_date", "__day"), "__day", "left_semi")
     return daily_steps(pruned.drop("__day"))
 
 

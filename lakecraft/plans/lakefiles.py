@@ -8,6 +8,8 @@ any other.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,10 +132,14 @@ def snapshot(listing: DataFrame, measured_at: str = DEFAULT_MEASURED_AT) -> Data
 
 def record_snapshot(spark: SparkSession, listing: DataFrame, history_table: str,
                     measured_at: str = DEFAULT_MEASURED_AT) -> DataFrame:
-    """Append a snapshot to the history table (created on first use); returns the snapshot rows."""
+    """Append a snapshot to the history table (created on first use); returns the snapshot rows.
+
+    A dataset that already has a row for this measuring time gets no other one,
+    so a repeated run adds nothing and history is never overwritten.
+    """
     snap = snapshot(listing, measured_at)
     if spark.catalog.tableExists(history_table):
-        append_table(snap, history_table)
+        append_table(snap.join(spark.table(history_table), ["id", "measureAt"], "left_anti").select(*snap.columns), history_table)
     else:
         save_table(snap, history_table, mode="append", path=fresh_location(spark, "freshness_history"))
     return spark.table(history_table).where(F.col("measureAt") == utc_timestamp_literal(measured_at))
@@ -172,8 +178,9 @@ def listing_freshness_outliers(spark: SparkSession, data_dir: str, k: int = 10,
 
 
 def freshness_snapshot(spark: SparkSession, data_dir: str, measured_at: str = DEFAULT_MEASURED_AT,
-                       history_table: str = "lake_ops.freshness_history") -> DataFrame:
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": history_table})
+                       history_table: str | None = None) -> DataFrame:
+    """Record each dataset's newest file time; by default every data folder has a history table of its own."""
+    history_table = history_table or f"lake_ops.freshness_history_{zlib.crc32(data_dir.encode()):08x}"
     return record_snapshot(spark, load_listing(spark, data_dir), history_table, measured_at)
 
 

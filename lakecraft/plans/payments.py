@@ -117,15 +117,14 @@ def conditional_dedup(df: DataFrame, marker: str = "refund") -> DataFrame:
     ``marker`` and it is first for that description.
 
     "First" is the order (new_at, trx_id, transacted_at), NULLs first, over
-    the whole input after exact repeats collapse.  Each rule is a
+    the whole input; exact repeats count once.  Each rule is a
     min-per-group aggregate (partial on the map side, so a retailer with a
     large share of rows is no hotter than the others); the kept rows are the
     union of both winners.
     """
-    d = df.distinct()
     order = [F.col("new_at"), F.col("trx_id"), F.col("transacted_at")]
-    by_place = first_per_key(d, ["retailer_id", "city_id"], order, COLUMNS)
-    flagged = d.where(F.col("description").contains(marker))
+    by_place = first_per_key(df, ["retailer_id", "city_id"], order, COLUMNS)
+    flagged = df.where(F.col("description").contains(marker))
     by_text = first_per_key(flagged, ["description"], order, COLUMNS)
     return by_place.unionByName(by_text).distinct()
 

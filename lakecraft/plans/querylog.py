@@ -40,7 +40,7 @@ def latest_runs_for_table(runs: DataFrame, query_tables: DataFrame, table_name:
     literal.
     """
     touched = query_tables.where(F.col("table_name") == F.lit(table_name)).select("query_id").distinct()
-    candidates = runs.distinct().join(touched, "query_id", "left_semi")
+    candidates = runs.join(touched, "query_id", "left_semi")
     order = [nulls_last("start_time"), descending_time("start_time"), -F.col("job_id"), F.col("executor_id")]
     return first_per_key(candidates, ["query_id"], order, RUN_COLUMNS)
 

@@ -103,8 +103,15 @@ DETAILS_SCHEMA = T.StructType([
 
 
 def parse_details(df: DataFrame) -> DataFrame:
-    """Details JSON parsed to a typed struct; car make and year and pet kind by path."""
-    d = F.from_json("details_json", DETAILS_SCHEMA, {"mode": "PERMISSIVE"})
+    """Details JSON parsed to a typed struct; car make and year and pet kind by path.
+
+    Malformed text gives NULL fields.  A parser alone would accept text that is
+    cut off, or that goes on after the object; so the text is parsed as the only
+    element of a list that something else must follow.
+    """
+    framed = F.from_json(F.concat(F.lit('{"details":['), "details_json", F.lit('],"end":1}')), T.StructType([
+        T.StructField("details", T.ArrayType(DETAILS_SCHEMA)), T.StructField("end", T.IntegerType())]))
+    d = F.when((framed["end"] == 1) & (F.size(framed["details"]) == 1), F.get(framed["details"], F.lit(0)))
     year = d.getField("Car").getField("Year")
     return df.select("index_no", d.getField("Car").getField("Make").alias("car_make"),
                      F.when(year.rlike("^[0-9]+$"), year.try_cast("int")).alias("car_year"),

@@ -48,10 +48,14 @@ def save_table(df: DataFrame, table: str, mode: str = "overwrite", path: str | N
     """Create, overwrite or append to a catalog table; returns the table read by name.
 
     Without ``path`` the table is managed (its files live in the warehouse);
-    with ``path`` it is an external Parquet table at that folder.
+    with ``path`` it is an external Parquet table at that folder.  Rows are
+    gathered by partition before the write, so files follow the partitions and
+    not the tasks; a large partition still gets several tasks.
     """
     spark = df.sparkSession
     ensure_schema(spark, table)
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.mode(mode).format("parquet")
     if path is not None:
         w = w.option("path", path)
@@ -86,8 +90,17 @@ def with_generated_columns(df: DataFrame, generated: Mapping[str, Column]) -> Da
 
 
 def replace_table(spark: SparkSession, table: str, new_version: DataFrame, label: str = "version") -> DataFrame:
-    """Copy-on-write swap of an unpartitioned external table to a freshly written version."""
+    """Copy-on-write swap of an external table, with at most one partition column, to a new version."""
     location = fresh_location(spark, label)
+    partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    if len(partitions) > 1:
+        raise ValueError(f"{table} has several partition columns; only one is supported")
+    if partitions:
+        new_version.hint("rebalance", F.col(partitions[0])).write.mode("errorifexists").partitionBy(*partitions).parquet(location)
+        written = _written_partitions(spark, location, partitions[0])
+        existing = _partition_values(spark, table, partitions[0])
+        _point_partitions(spark, table, partitions[0], location, written, existing, existing - written)
+        return spark.table(table)
     new_version.write.mode("errorifexists").parquet(location)
     spark.sql("ALTER TABLE IDENTIFIER(:t) SET LOCATION '%s'" % location.replace("'", "\\'"), args={"t": table})
     spark.catalog.refreshTable(table)
@@ -154,6 +167,25 @@ def _written_partitions(spark: SparkSession, location: str, partition_col: str)
     return found
 
 
+def _point_partitions(spark: SparkSession, table: str, partition_col: str, location: str, written: set[str],
+                      existing: set[str], emptied: set[str]) -> None:
+    """Point the written partitions at their new files under ``location`` and drop the emptied ones."""
+    def spec(value: str) -> str:
+        return "PARTITION (`%s` = '%s')" % (partition_col, value.replace("'", "\\'"))
+
+    new = sorted(written - existing)
+    if new:
+        spark.sql("ALTER TABLE IDENTIFIER(:t) ADD " + " ".join(
+            f"{spec(v)} LOCATION '{location}/{partition_col}={v}'" for v in new), args={"t": table})
+    for v in sorted(written & existing):
+        spark.sql(f"ALTER TABLE IDENTIFIER(:t) {spec(v)} SET LOCATION '{location}/{partition_col}={v}'",
+                  args={"t": table})
+    if emptied:
+        spark.sql("ALTER TABLE IDENTIFIER(:t) DROP IF EXISTS " + ", ".join(spec(v) for v in sorted(emptied)),
+                  args={"t": table})
+    spark.catalog.refreshTable(table)
+
+
 def merge_latest(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str],
                  order: Sequence[Column], partition_col: str | None = None,
                  keys_may_move: bool = False) -> DataFrame:
@@ -195,25 +227,11 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, keys: Sequen
     old = current.where(F.col(partition_col).isin(touched))
     merged = _latest(old.unionByName(incoming), keys, order, cols)
     location = fresh_location(spark, table.replace(".", "_") + "-merge")
-    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(location)
+    merged.hint("rebalance", F.col(partition_col)).write.mode("errorifexists").partitionBy(partition_col).parquet(location)
     written = (_written_partitions(spark, location, partition_col) if keys_may_move
                else {str(v) for v in touched})
     existing = _partition_values(spark, table, partition_col)
 
-    def spec(value: str) -> str:
-        return "PARTITION (`%s` = '%s')" % (partition_col, value.replace("'", "\\'"))
-
-    new = sorted(written - existing)
-    if new:
-        spark.sql("ALTER TABLE IDENTIFIER(:t) ADD " + " ".join(
-            f"{spec(v)} LOCATION '{location}/{partition_col}={v}'" for v in new), args={"t": table})
-    for v in sorted(written & existing):
-        spark.sql(f"ALTER TABLE IDENTIFIER(:t) {spec(v)} SET LOCATION '{location}/{partition_col}={v}'",
-                  args={"t": table})
-    if keys_may_move:
-        emptied = sorted({str(v) for v in touched} & existing - written)
-        if emptied:
-            spark.sql("ALTER TABLE IDENTIFIER(:t) DROP IF EXISTS " + ", ".join(spec(v) for v in emptied),
-                      args={"t": table})
-    spark.catalog.refreshTable(table)
+    emptied = {str(v) for v in touched} & existing - written if keys_may_move else set()
+    _point_partitions(spark, table, partition_col, location, written, existing, emptied)
     return spark.table(table)

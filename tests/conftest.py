@@ -3,10 +3,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from table_folder import data_root
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_folder import data_root
 from lakecraft.functions.udfs import greeting_native, greeting_udf
 from lakecraft.operators.outliers import local_outlier_factor
 from lakecraft.plans import activity, devices, freshness, lakefiles, payments, subscribers

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from table_folder import data_root
 from lakecraft.plans import activity, devices, freshness, lakefiles, notes, payments, querylog, subscribers
 from oracle import duck, rows_of_duck, rows_of_spark, same_rows
 

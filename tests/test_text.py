@@ -3,7 +3,7 @@
 import os
 import re
 
-from conftest import data_root
+from table_folder import data_root
 from lakecraft.functions.text import MONTHS
 from lakecraft.plans import notes
 
