@@ -118,23 +118,42 @@ def candidate_segments(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
 
 
 def longest_previous_factors(data: np.ndarray, alone: np.ndarray) -> np.ndarray:
-    """Length of the longest match of each position that begins earlier, up to 127 bytes.
+    """Length of the longest match of each position that begins earlier, up to ``MATCH_BYTES``.
 
     ``alone`` is true at the last byte of each segment; what follows it counts as
-    the end of the text.  Suffixes are ordered by doubling the compared length.
+    the end of the text.  Suffixes are ordered by their first 7, 21, 63 and then
+    ``MATCH_BYTES`` bytes, each time from the ranks of shorter pieces.
     """
     size = len(data)
-    left = np.flatnonzero(alone)[np.cumsum(np.append(0, alone[:-1]))] + 1 - np.arange(size)
-    ranks = [data.astype(np.int64) + 1]
-    for step in (1, 2, 4, 8, 16, 32, 64):
-        after = np.zeros(size, np.int64)
-        after[:-step] = ranks[-1][step:]
-        after[left <= step] = 0
-        key = ranks[-1] * (size + 257) + after
+    ends = np.flatnonzero(alone) + 1
+    left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(size)
+
+    def after(values: np.ndarray, step: int) -> np.ndarray:
+        moved = np.zeros(size, np.int64)
+        moved[:-step] = values[step:]
+        moved[left <= step] = 0
+        return moved
+
+    def ranks(key: np.ndarray) -> np.ndarray:
         order = np.argsort(key)
         rank = np.empty(size, np.int64)
         rank[order] = np.cumsum(np.append(1, key[order][1:] != key[order][:-1]))
-        ranks.append(rank)
+        return rank
+
+    def tripled(rank: np.ndarray, step: int) -> np.ndarray:
+        pair = rank * (size + 1) + after(rank, step)
+        if size >= 1 << 21:  # three ranks would not fit into 64 bits
+            pair = ranks(pair)
+        return ranks(pair * (size + 1) + after(rank, 2 * step))
+
+    letters = data.astype(np.int64) + 1
+    seven = letters
+    for step in range(1, 7):
+        seven = seven << 9 | after(letters, step)
+    by_7 = ranks(seven)
+    by_21 = tripled(by_7, 7)
+    by_63 = tripled(by_21, 21)
+    order = np.argsort(by_63 * (size + 1) + after(by_63, MATCH_BYTES - 63))
 
     place = np.append(order, -1)  # where each suffix of the order begins; -1 ends every search
     best = np.zeros(size, np.int64)
@@ -146,16 +165,17 @@ def longest_previous_factors(data: np.ndarray, alone: np.ndarray) -> np.ndarray:
         while len(open_):
             open_ = open_[place[near[open_]] > place[open_]]
             near[open_] = near[near[open_]]
-        a, b = place[:-1], place[near[:-1]]
-        a, b = a[b >= 0], b[b >= 0]
-        start, length = a, np.zeros(len(a), np.int64)
-        for level in range(len(ranks) - 2, -1, -1):
-            inside = np.minimum(left[start], left[b]) > length
-            i, j = np.where(inside, start + length, 0), np.where(inside, b + length, 0)
-            i, j = np.minimum(i, size - 1), np.minimum(j, size - 1)
-            length = np.where(inside & (ranks[level][i] == ranks[level][j]), length + (1 << level), length)
-        best[start] = np.maximum(best[start], np.minimum(length, left[start]))
-    return best
+        start, earlier = place[:-1], place[near[:-1]]
+        start, earlier = start[earlier >= 0], earlier[earlier >= 0]
+        i, j, length = start, earlier, np.zeros(len(start), np.int64)
+        for rank, step in ((by_63, 63), (by_21, 21), (by_21, 21), (by_7, 7), (by_7, 7)):
+            same = np.where(rank[i] == rank[j], step, 0)
+            length += same
+            i, j = np.minimum(i + same, size - 1), np.minimum(j + same, size - 1)
+        # The highest bit that differs tells how many of the next seven bytes agree.
+        length += 7 - np.searchsorted(1 << 9 * np.arange(7), seven[i] ^ seven[j], side="right")
+        best[start] = np.maximum(best[start], np.minimum(length, np.minimum(left[start], left[earlier])))
+    return np.minimum(best, MATCH_BYTES)
 
 
 def _covered(rows: pd.DataFrame) -> pd.DataFrame:
