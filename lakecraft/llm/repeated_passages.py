@@ -10,6 +10,9 @@ strings must meet again.  Every string of 100 bytes is labelled by the gram in i
 has the smallest hash.  Neighbouring strings mostly share that gram and stay
 together as one segment.  Equal strings have equal labels, so each label can be
 treated by itself, and labels that occur only once need no further look.
+
+Until then a segment travels as a few numbers.  Its bytes are cut from the text
+again only where different segments of one label must be compared.
 """
 
 from __future__ import annotations
@@ -23,16 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecraft.llm.hashing import Pieces
-from lakecraft.llm.membership import bitmap_of, with_membership
 from lakecraft.llm.text import id_and_text, slices, utf8
 from lakecraft.session import fresh_location
 
 MATCH_BYTES = 100
 GRAM_BYTES = 32
 
-# Labels are counted by hash in so many slots, one bit each; a shared slot only costs a needless look.
-LABEL_SLOTS = 1 << 24
-BLOCK_BYTES = 1 << 15
+# Repeated labels are marked in so many bits (4 MB), which tasks use to leave out most other segments early.
+LABEL_SLOTS = 1 << 25
+BLOCK_SLOTS = 1 << 15  # of one bitmap that Spark builds
 
 # Bytes that one suffix array covers, about; segments of a label beyond CROWD are settled string by string.
 ARRAY_BYTES = 1 << 19
@@ -63,58 +65,67 @@ def segments(data: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.nd
     return grams[gram[starts]], starts, stops - starts, pieces
 
 
-def label_counts(docs: DataFrame) -> np.ndarray:
-    """For every slot of label hashes, whether more than one segment of the corpus falls into it.
-
-    Each slot is a bit, and each task sends its bits once: those seen, and those seen again.
-    """
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, again = np.zeros(LABEL_SLOTS, bool), np.zeros(LABEL_SLOTS, bool)
+def repeated_labels(docs: DataFrame) -> DataFrame:
+    """Every ``label`` that more than one segment of the corpus has."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            slot, count = np.unique(segments(*utf8(part.column("text")))[0] % np.uint64(LABEL_SLOTS), return_counts=True)
-            slot = slot.astype(np.int64)
-            again[slot[seen[slot] | (count > 1)]] = True
-            seen[slot] = True
-        blocks = np.packbits(seen).reshape(-1, BLOCK_BYTES), np.packbits(again).reshape(-1, BLOCK_BYTES)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks[0])))] + [
-            pa.array([row.tobytes() for row in b], pa.binary()) for b in blocks], ["block", "seen", "again"])
-
-    def merge(block: pd.DataFrame) -> pd.DataFrame:
-        seen, again = np.zeros(BLOCK_BYTES, np.uint8), np.zeros(BLOCK_BYTES, np.uint8)
-        for more, twice in zip(block["seen"], block["again"]):
-            more = np.frombuffer(more, np.uint8)
-            again |= np.frombuffer(twice, np.uint8) | (seen & more)
-            seen |= more
-        return pd.DataFrame({"block": block["block"].iloc[:1], "again": [again.tobytes()]})
-
-    merged = docs.select("text").mapInArrow(mark, "block long, seen binary, again binary").groupBy("block").applyInPandas(
-        merge, "block long, again binary").toPandas().sort_values("block")
-    if not len(merged):
-        return np.zeros(LABEL_SLOTS, bool)
-    return np.unpackbits(np.frombuffer(b"".join(merged["again"]), np.uint8)).astype(bool)
-
-
-def candidate_segments(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """Segments whose label may occur elsewhere: ``label``, ``content`` (hash), ``doc_id``, ``start``, ``strings``, ``bytes``."""
-    packed = np.packbits(repeated)
+            label, times = np.unique(segments(*utf8(part.column("text")))[0].view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(times)], ["label", "times"])
+
+    return (docs.select("text").mapInArrow(count, "label long, times long")
+            .groupBy("label").agg(F.sum("times").alias("times")).filter("times > 1").select("label"))
 
+
+def slots_of(labels: DataFrame) -> np.ndarray:
+    """A bitmap with a bit for each slot that a label falls into."""
+    slot = F.col("label").bitwiseAND(F.lit(LABEL_SLOTS - 1)) + 1  # Spark numbers bits from 1
+    blocks = labels.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toPandas()
+    bitmap = np.zeros((LABEL_SLOTS // BLOCK_SLOTS, BLOCK_SLOTS // 8), np.uint8)
+    for block, bits in zip(blocks["block"], blocks["bits"]):
+        bitmap[block - 1] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
+def candidate_segments(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """Segments whose label may be marked: ``label``, ``content`` (hash), ``doc_id``, ``start`` and ``strings``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(packed).astype(bool)
         for part in slices(batches):
             data, documents = utf8(part.column("text"))
             label, starts, count, pieces = segments(data, documents)
-            keep = known[(label % np.uint64(LABEL_SLOTS)).astype(np.int64)]
+            slot = (label & np.uint64(LABEL_SLOTS - 1)).astype(np.int64)
+            keep = (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
             label, starts, count = label[keep], starts[keep], count[keep]
-            ends = starts + count + MATCH_BYTES - 1
             owner = np.searchsorted(documents, starts, side="right") - 1
-            raw = data.tobytes()
+            content = pieces.hashes(starts, starts + count + MATCH_BYTES - 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(label.view(np.int64)), pa.array(content.view(np.int64)),
+                 part.column("doc_id").take(pa.array(owner)), pa.array(starts - documents[owner]), pa.array(count)],
+                ["label", "content", "doc_id", "start", "strings"])
+
+    return docs.mapInArrow(cut, "label long, content long, doc_id long, start long, strings long")
+
+
+def with_bytes(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add ``bytes``, cut from the documents, to the segments ``chosen``."""
+    wanted = chosen.groupBy(F.col("doc_id").alias("wanted_id")).agg(
+        F.collect_list(F.struct("label", "start", "strings", "different")).alias("wanted"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            data, documents = utf8(part.column("text"))
+            lists = part.column("wanted")
+            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            label, start, strings, different = (lists.flatten().field(i) for i in range(4))
+            begins = documents[owner] + start.to_numpy()
+            ends, raw = begins + strings.to_numpy() + MATCH_BYTES - 1, data.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(label.view(np.int64)), pa.array(pieces.hashes(starts, ends).view(np.int64)),
-                 part.column("doc_id").take(pa.array(owner)), pa.array(starts - documents[owner]), pa.array(count),
-                 pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
-                ["label", "content", "doc_id", "start", "strings", "bytes"])
+                [label, part.column("doc_id").take(pa.array(owner)), start, strings, different,
+                 pa.array([raw[a:b] for a, b in zip(begins.tolist(), ends.tolist())], pa.binary())],
+                ["label", "doc_id", "start", "strings", "different", "bytes"])
 
-    return docs.mapInArrow(cut, "label long, content long, doc_id long, start long, strings long, bytes binary")
+    return docs.join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "wanted").mapInArrow(
+        cut, "label long, doc_id long, start long, strings long, different long, bytes binary")
 
 
 def longest_previous_factors(data: np.ndarray, alone: np.ndarray) -> np.ndarray:
@@ -180,7 +191,7 @@ def longest_previous_factors(data: np.ndarray, alone: np.ndarray) -> np.ndarray:
 
 def _covered(rows: pd.DataFrame) -> pd.DataFrame:
     """Byte ranges of a group of segments that an earlier string covers."""
-    rows = rows.sort_values(["doc_id", "start"], ignore_index=True)
+    rows = rows.drop_duplicates(["doc_id", "start"]).sort_values(["doc_id", "start"], ignore_index=True)
     lengths = rows["bytes"].str.len().to_numpy(np.int64)
     ends = np.cumsum(lengths)
     alone = np.zeros(ends[-1], bool)
@@ -197,7 +208,7 @@ def _covered(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _copies(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows that agree in ``keys`` into the first one, and the place and strings of the others."""
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "start", "strings")
     # Written first, so that the join deals both sides out itself and can split a string with very many copies.
     first = rows.groupBy(*keys).agg(F.min(place).alias("first"), F.count("*").alias("copies")).checkpoint()
     others = rows.select(*keys, "doc_id", "start", "strings").join(first.filter("copies > 1"), keys).filter(place > F.col("first"))
@@ -213,16 +224,13 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = fresh_location(spark, "segments")
-    candidate_segments(docs, label_counts(docs)).write.option("compression", "zstd").parquet(path)
-    found = spark.read.parquet(path)
-    first, copied = _copies(found, ["label", "content"])
+    labels = repeated_labels(docs).checkpoint()
+    candidate_segments(docs, slots_of(labels)).join(labels, "label", "left_semi").write.parquet(path)
+    first, copied = _copies(spark.read.parquet(path), ["label", "content"])
 
     several = first.groupBy("label").agg(F.count("*").alias("different")).filter("different > 1")
-    keys = ["label", "content", "doc_id", "start"]
-    chosen = first.select("label", "content", "first.*").join(several, "label").checkpoint()
-    needed = with_membership(found, F.struct(*keys), bitmap_of(chosen, F.struct(*keys)), "needed").filter("needed")
     different = f"{path}-different"
-    needed.join(chosen, keys).select("label", "doc_id", "start", "strings", "bytes", "different").write.parquet(different)
+    with_bytes(docs, first.select("label", "first.*").join(several, "label")).write.parquet(different)
     compared = spark.read.parquet(different)
     few = compared.filter(F.col("different") <= CROWD)
     groups = max(1, (few.agg(F.sum(F.length("bytes"))).first()[0] or 0) // ARRAY_BYTES)
