@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from table_folder import data_root
 from lakecraft.functions.udfs import greeting_native, greeting_udf
 from lakecraft.operators.outliers import local_outlier_factor
-from lakecraft.plans import activity, devices, freshness, lakefiles, payments, subscribers
+from lakecraft.plans import activity, devices, freshness, lakefiles, payments, registered, subscribers
 
 
 @pytest.fixture(scope="module")
@@ -187,3 +187,14 @@ def test_registered_square_is_found_by_name(spark, d):
     assert bad.count() == 0 and out.where(F.col("steps").isNull() & F.col("steps_squared").isNotNull()).count() == 0
     sq = devices.device_calories_sql_function(spark, d)
     assert dict(sq.dtypes) == {"reading_id": "bigint", "calories": "float", "calories_squared": "float"}
+
+
+def test_registered_functions_are_described_and_called(spark, sf_dir):
+    rows = {r.function_name: r for r in registered.registered_functions_report(spark, sf_dir).collect()}
+    assert {n: r.return_type for n, r in rows.items()} == {
+        "calculate_square": "bigint", "calculate_square_sql": "float", "greet": "string"}
+    payments_table = payments.load_payments(spark, sf_dir)
+    assert rows["calculate_square_sql"].calls == payments_table.count() and all(r.description for r in rows.values())
+    assert rows["calculate_square_sql"].null_results == payments_table.where("city_id IS NULL").count()
+    with pytest.raises(Exception, match="no_such_function"):
+        registered.function_report(spark, "no_such_function", payments_table.select("city_id"))

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from table_folder import data_root
-from lakecraft.plans import activity, devices, freshness, lakefiles, notes, payments, querylog, subscribers
+from lakecraft.plans import (activity, customers, dataage, devices, freshness, lakefiles, notes, payments, querylog,
+                             retention, subscribers)
 from oracle import duck, rows_of_duck, rows_of_spark, same_rows
 
 CASES = [
@@ -65,6 +66,9 @@ CASES = [
     (subscribers.subscribers_with_notes, subscribers.WITH_NOTES_SQL),
     (subscribers.subscriber_greeting_udf, subscribers.GREETING_SQL),
     (subscribers.subscriber_change_history, subscribers.CHANGE_HISTORY_SQL),
+    (customers.customer_master, customers.MASTER_RECORDS_SQL),
+    (retention.user_retention_cohorts, retention.WEEKLY_COHORTS_SQL),
+    (dataage.query_data_age, dataage.DATA_AGE_SQL),
 ]
 
 
