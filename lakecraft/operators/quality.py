@@ -139,11 +139,12 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
 
 
 def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Summary statistics per column, one aggregate pass, reshaped to one row per column.
+    """Summary statistics per column, reshaped to one row per column.
 
     count (non-NULL), nulls, exact distinct count, min and max as text (numbers
     compared as numbers, strings in binary order), and mean and sample stddev
-    for numeric columns (NULL otherwise).
+    for numeric columns (NULL otherwise).  Distinct counts multiply the rows they
+    read, so they have an aggregate of their own that carries nothing else.
     """
     names = list(columns) if columns is not None else list(df.columns)
     aggs = []
@@ -153,17 +154,18 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         aggs += [
             F.count(c).alias(f"c{i}"),
             F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
             F.min(c).cast("string").alias(f"lo{i}"),
             F.max(c).cast("string").alias(f"hi{i}"),
             (F.avg(c) if numeric else F.lit(None)).cast("double").alias(f"m{i}"),
             (F.stddev_samp(c) if numeric else F.lit(None)).cast("double").alias(f"s{i}"),
         ]
-    wide = df.agg(*aggs)
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(name).alias("column_name"), F.col(f"c{i}").alias("count"),
-                 F.col(f"n{i}").alias("nulls"), F.col(f"d{i}").alias("distinct_count"),
+    statistics = df.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(f"c{i}").alias("count"), F.col(f"n{i}").alias("nulls"),
                  F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"),
                  F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev"))
-        for i, name in enumerate(names)]))
-    return wide.select(rows)
+        for i, name in enumerate(names)])))
+    distinct = df.agg(*[F.count_distinct(F.col(name)).alias(f"d{i}") for i, name in enumerate(names)]).select(
+        F.inline(F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(f"d{i}").alias("distinct_count"))
+                           for i, name in enumerate(names)])))
+    return statistics.join(distinct, "column_name").select(
+        "column_name", "count", "nulls", "distinct_count", "min_value", "max_value", "mean", "stddev")

@@ -110,7 +110,7 @@ def activity_by_band(spark: SparkSession, readings: DataFrame, profiles: DataFra
     The bands are a three-row inline table, broadcast for a range join;
     users without a risk or outside every band fall in ``unknown``.
     """
-    per_user = (with_measures(distinct_readings(readings, "user_id", *MEASURE_COLUMNS))
+    per_user = (with_measures(distinct_readings(readings, "user_id", "calories_burnt", "num_steps"))
                 .where(F.col("user_id").isNotNull())
                 .groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("n"),

@@ -247,9 +247,15 @@ def daily_steps_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_steps(load_readings(spark, data_dir))
 
 
+def daily_step_totals(readings: DataFrame) -> DataFrame:
+    """Total steps per (user, UTC day); reads neither distances nor landing times."""
+    return (clean_readings(readings, "num_steps").groupBy("user_id", utc_date("event_time").alias("activity_date"))
+            .agg(F.coalesce(F.sum("steps"), F.lit(0)).cast("bigint").alias("total_steps")))
+
+
 def steps_percentiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per UTC day: number of (user, day) totals and approximate median and 95th percentile."""
-    totals = daily_steps(readings)
+    totals = daily_step_totals(readings)
     pct = F.percentile_approx("total_steps", [0.5, 0.95], accuracy)
     return (totals.groupBy("activity_date")
             .agg(F.count(F.lit(1)).alias("days_count"), pct.alias("p"))
@@ -264,7 +270,7 @@ def steps_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_steps_outliers(spark: SparkSession, data_dir: str, k: int = 10, cut: float = 1.5) -> DataFrame:
     """Local outlier factor of each user's daily step totals among that user's own days."""
-    totals = daily_steps(load_readings(spark, data_dir)).select("user_id", "activity_date", "total_steps")
+    totals = daily_step_totals(load_readings(spark, data_dir))
     scored = local_outlier_factor(totals, ["user_id"], "total_steps", "activity_date", k=k, cut=cut)
     return scored.select("user_id", "activity_date", "total_steps", "lof", "label")
 

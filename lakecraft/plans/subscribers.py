@@ -6,7 +6,7 @@ copies.  A customer may appear again later with a changed city and email.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,6 @@ from lakecraft.functions.udfs import greeting_udf
 from lakecraft.operators.latest import first_per_key
 from lakecraft.operators.quality import Expectation, profile, validate_suite
 from lakecraft.session import read_table
-from lakecraft.operators.sequence import with_previous, with_running_total
 from lakecraft.sinks.tables import save_table, write_parquet
 from lakecraft.sources.csv import read_csv_with_schema
 
@@ -43,30 +42,21 @@ def subscribers_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(df, [c for c in df.columns if c != "info"])
 
 
-def change_history(df: DataFrame, rows_per_bucket: int = 100_000) -> DataFrame:
+def change_history(df: DataFrame) -> DataFrame:
     """Versions of each customer's (city, email) with validity by export row number.
 
     A new version starts where (city, email) differs from the previous row's
-    (NULLs equal); the newest version is current.  The previous row, the
-    version number (a running count of starts) and the next version's first
-    row all come from the bucketed sequence operators, split by export-row
-    ranges, so a customer with very many rows is spread over many tasks.
+    (NULLs equal); the newest version is current.  A customer has few export
+    rows, so one shuffle by customer serves every window.
     """
-    d = df.select("customer_id", "index_no", "city", "email").distinct()
-    bucket = F.floor(F.col("index_no") / F.lit(rows_per_bucket))
-    prev = with_previous(d, ["customer_id"], ["index_no"], ["index_no", "city", "email"], bucket=bucket)
-    same = F.col("city").eqNullSafe(F.col("prev_city")) & F.col("email").eqNullSafe(F.col("prev_email"))
-    starts = prev.select("customer_id", "index_no", "city", "email",
-                         F.when(F.col("prev_index_no").isNull() | ~same, 1).otherwise(0).alias("starts"))
-    versioned = with_running_total(starts, ["customer_id"], ["index_no"], "starts", bucket=bucket, name="version")
-    versions = versioned.where(F.col("starts") == 1).select(
-        "customer_id", F.col("version").cast("int").alias("version"), "city", "email",
-        F.col("index_no").alias("valid_from_index"), (-F.col("index_no")).alias("__desc"))
-    nxt = with_previous(versions, ["customer_id"], ["__desc"], ["valid_from_index"],
-                        bucket=F.floor(F.col("__desc") / F.lit(rows_per_bucket)), prefix="next_")
-    return nxt.select("customer_id", "version", "city", "email", "valid_from_index",
-                      F.col("next_valid_from_index").alias("valid_to_index"),
-                      F.col("next_valid_from_index").isNull().alias("is_current"))
+    by_row = Window.partitionBy("customer_id").orderBy("index_no")
+    state = F.struct("city", "email")
+    rows = df.select("customer_id", "index_no", "city", "email").distinct()
+    starts = rows.withColumn("__starts", ~state.eqNullSafe(F.lag(state).over(by_row)))
+    versions = starts.where("__starts").select(
+        "customer_id", F.row_number().over(by_row).alias("version"), "city", "email",
+        F.col("index_no").alias("valid_from_index"), F.lead("index_no").over(by_row).alias("valid_to_index"))
+    return versions.withColumn("is_current", F.col("valid_to_index").isNull())
 
 
 def subscriber_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,24 +13,27 @@ def csv_field(c: Column) -> Column:
 
 
 def write_quoted_csv(df: DataFrame, path: str, header: bool = True, file_key: Column | None = None,
-                     files: int = 4, columns: list[str] | None = None) -> str:
+                     columns: list[str] | None = None) -> str:
     """Write every value quoted and NULL as an empty unquoted field, so NULL and '' differ.
 
-    Lines are built as JVM expressions and written as text, one sub-folder
-    per output file: per distinct ``file_key`` value when given (one file per
-    key), else ``files`` hash buckets.  Each file starts with the header line
+    Lines are built as JVM expressions and written as text.  Each task writes one
+    file without any shuffle; with ``file_key`` there is one file per distinct
+    value, in a sub-folder of its own.  Each file starts with the header line
     when ``header`` is set.  ``columns`` selects the written columns (all by
     default).  Returns a glob matching the written files.
     """
     cols = list(columns) if columns is not None else list(df.columns)
     line = F.concat_ws(",", *[csv_field(F.col(c)) for c in cols])
+    names = ",".join('"%s"' % c.replace('"', '""') for c in cols)
     if file_key is None:
-        key = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(files)).cast("string")
-    else:
-        key = F.regexp_replace(file_key.cast("string"), "[^A-Za-z0-9]+", "_")
+        # The lower 33 bits of this id number the rows of a partition.
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        with_header = F.when(first, F.concat(F.lit(names + "\n"), line)).otherwise(line)
+        df.select((with_header if header else line).alias("value")).write.mode("append").text(f"{path.rstrip('/')}/all")
+        return f"{path.rstrip('/')}/all/part-*"
+    key = F.regexp_replace(file_key.cast("string"), "[^A-Za-z0-9]+", "_")
     body = df.select(key.alias("file"), F.lit(1).alias("line_kind"), line.alias("value"))
     if header:
-        names = ",".join('"%s"' % c.replace('"', '""') for c in cols)
         heads = body.select("file").distinct().select("file", F.lit(0).alias("line_kind"),
                                                        F.lit(names).alias("value"))
         body = heads.unionByName(body)

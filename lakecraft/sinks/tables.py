@@ -186,6 +186,15 @@ def _point_partitions(spark: SparkSession, table: str, partition_col: str, locat
     spark.catalog.refreshTable(table)
 
 
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_col: str, values: Sequence) -> DataFrame:
+    """Replace the partitions ``values`` by ``rows``, which hold each of them; others are neither read nor written."""
+    location = fresh_location(spark, table.replace(".", "_") + "-partitions")
+    rows.hint("rebalance", F.col(partition_col)).write.mode("errorifexists").partitionBy(partition_col).parquet(location)
+    _point_partitions(spark, table, partition_col, location, {str(v) for v in values},
+                      _partition_values(spark, table, partition_col), set())
+    return spark.table(table)
+
+
 def merge_latest(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str],
                  order: Sequence[Column], partition_col: str | None = None,
                  keys_may_move: bool = False) -> DataFrame:

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecraft.sinks.tables import save_table
+from lakecraft.session import fresh_location
+from lakecraft.sinks.tables import replace_table, save_table
 
 
 def activity_view(devices: DataFrame, users: DataFrame) -> DataFrame:
@@ -27,8 +28,9 @@ def activity_view(devices: DataFrame, users: DataFrame) -> DataFrame:
         F.avg("miles_walked").alias("avg_miles_walked"))
 
 
-def refresh_activity_view(spark: SparkSession, devices_table: str, users_table: str, view_table: str,
-                          location: str) -> DataFrame:
-    """Recompute the view from both tables and overwrite the saved view table."""
+def refresh_activity_view(spark: SparkSession, devices_table: str, users_table: str, view_table: str) -> DataFrame:
+    """Recompute the view from both tables; readers see the old one until the new one is written whole."""
     view = activity_view(spark.table(devices_table), spark.table(users_table))
-    return save_table(view, view_table, mode="overwrite", path=location)
+    if spark.catalog.tableExists(view_table):
+        return replace_table(spark, view_table, view, label="activity_view")
+    return save_table(view, view_table, path=fresh_location(spark, "activity_view"))

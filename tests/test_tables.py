@@ -13,6 +13,7 @@ from lakecraft.sinks.tables import (append_table, insert_values, merge_latest, s
                                     with_generated_columns, write_parquet)
 from lakecraft.sources.csv import (infer_csv_schema, read_csv_inferred, read_csv_raw, read_csv_with_schema,
                                    schema_ddl)
+from lakecraft.sources.landed import Landed, load_landed
 from lakecraft.sources.listing import is_data_file, list_files
 
 UTC = dt.timezone.utc
@@ -27,7 +28,7 @@ def fresh(prefix):
 
 def test_quoted_csv_round_trip_keeps_null_and_empty_apart(spark):
     df = spark.createDataFrame(ODD_TEXT, SCHEMA)
-    glob = write_quoted_csv(df, fresh("csv-") + "/out", header=False, files=2)
+    glob = write_quoted_csv(df, fresh("csv-") + "/out", header=False)
     back = sorted(tuple(r) for r in read_csv_raw(spark, glob).collect())
     want = sorted(tuple(None if v is None else str(v) for v in r) for r in ODD_TEXT)
     assert back == want
@@ -35,7 +36,7 @@ def test_quoted_csv_round_trip_keeps_null_and_empty_apart(spark):
 
 def test_inferred_schema_is_widened_and_reusable(spark):
     df = spark.createDataFrame(ODD_TEXT, SCHEMA)
-    glob = write_quoted_csv(df, fresh("csv-") + "/out", header=True, files=3)
+    glob = write_quoted_csv(df, fresh("csv-") + "/out", header=True)
     inferred = read_csv_inferred(spark, glob)
     assert dict(inferred.dtypes)["index_no"] == "bigint"
     assert dict(inferred.dtypes)["phone"] == "string"
@@ -47,7 +48,7 @@ def test_inferred_schema_is_widened_and_reusable(spark):
 
 def test_declared_schema_nulls_bad_fields_only(spark):
     df = spark.createDataFrame(ODD_TEXT, SCHEMA).select("index_no", "name", "phone", "day")
-    glob = write_quoted_csv(df, fresh("csv-") + "/out", header=False, files=1)
+    glob = write_quoted_csv(df, fresh("csv-") + "/out", header=False)
     got = {r.index_no: r for r in read_csv_with_schema(
         spark, glob, "index_no BIGINT, name STRING, phone BIGINT, day DATE", header=False).collect()}
     assert got[1].phone == 12 and got[1].day == dt.date(2024, 1, 5)
@@ -113,7 +114,7 @@ def test_merge_latest_is_idempotent_and_keeps_newer(spark):
 def test_external_csv_table_drop_keeps_files(spark):
     df = spark.createDataFrame(ODD_TEXT, SCHEMA)
     root = fresh("csv-") + "/ext"
-    glob = write_quoted_csv(df, root, header=True, files=2)
+    glob = write_quoted_csv(df, root, header=True)
     t = register_csv_table(spark, "t_ops.ext", glob)
     assert set(dict(t.dtypes).values()) == {"string"} and t.count() == 4
     t2 = register_csv_table(spark, "t_ops.ext", glob)
@@ -161,3 +162,23 @@ def test_partition_scoped_merge_moves_keys_and_keeps_others(spark):
     out = merge_latest(spark, "t_ops.parted", stable, ["k"], [F.col("ver")], partition_col="part")
     assert sorted(tuple(r) for r in out.select("k", "v", "ver", "part").collect()) == [
         (1, "a2", 2, "p3"), (2, "b2", 5, "p1"), (3, "c", 1, "p2")]
+
+
+def test_exports_write_one_file_per_partition(spark):
+    root = fresh("csv-") + "/many"
+    files = write_quoted_csv(spark.range(0, 100, 1, 7).selectExpr("id", "string(id) AS text"), root)
+    assert len([f for f in os.listdir(root + "/all") if f.startswith("part-")]) == 7
+    assert sorted(int(r.id) for r in read_csv_with_schema(spark, files, "id LONG, text STRING").collect()) == list(range(100))
+
+
+def test_landed_formats_load_into_one_typed_table(spark):
+    root, schema = fresh("mixed-"), "index_no LONG, name STRING"
+    rows = spark.createDataFrame([(1, " a "), (2, ""), (3, None)], schema)
+    rows.write.json(root + "/x")
+    rows.selectExpr("int(index_no) AS index_no", "name", "1 AS other").write.orc(root + "/y")
+    got = load_landed(spark, [Landed(root + "/x", "json", schema), Landed(root + "/y", "orc")], schema)
+    assert dict(got.dtypes) == {"index_no": "bigint", "name": "string", "source_format": "string"}
+    assert sorted(map(repr, got.drop("source_format").collect())) == sorted(map(repr, rows.union(rows).collect()))
+    for wrong in ([Landed(root + "/none", "orc")], [Landed(root + "/y", "no_such_format")], []):
+        with pytest.raises(Exception):
+            load_landed(spark, wrong, schema)
