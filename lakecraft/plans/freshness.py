@@ -38,8 +38,8 @@ def distinct_pairs(history: DataFrame) -> DataFrame:
             .select("id", "measureAt", "lastModified").distinct())
 
 
-def series(history: DataFrame, n: int | None = 400) -> DataFrame:
-    """Distinct (measureAt, lastModified) pairs per id with their 1-based rank, capped at the earliest n.
+def series(history: DataFrame, n: int | None = None) -> DataFrame:
+    """Distinct (measureAt, lastModified) pairs per id with their 1-based rank: all, or the earliest n.
 
     The rank is a running count split by week, so a long series is spread
     over many tasks.

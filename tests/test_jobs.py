@@ -108,6 +108,12 @@ def test_freshness_series_cap_keeps_the_earliest(spark, d):
     assert full.where("rank <= 5").exceptAll(capped).count() == 0
 
 
+def test_series_keep_the_newest_measurements_of_long_histories(spark):
+    history = spark.range(450).select(F.lit(1).alias("id"), F.timestamp_seconds(F.col("id") * 3600).alias("measureAt"),
+                                      F.timestamp_seconds(F.col("id") * 60).alias("lastModified"))
+    assert freshness.series(history).agg(F.max("rank")).first()[0] == 450
+
+
 def test_folder_listing_matches_the_file_system(spark, d):
     got = {os.path.basename(r.path): r.size for r in lakefiles.lake_folder_listing(spark, d).collect()}
     want = {f: os.path.getsize(os.path.join(d, f)) for f in os.listdir(d) if f.endswith(".parquet")}
