@@ -22,8 +22,13 @@ def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labels name; texts without any letter go."""
+    """Documents in one of the languages that the labels name; null texts and texts without any letter go.
+
+    Without a labelled document to learn from, all texts with a letter stay.
+    """
     network = language_id.learn_languages(docs.filter(crc32_of_id(F.col("doc_id"), 4) != 2))
+    if network is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_id.language(F.col("text"), network)
     return docs.filter(found["lang"] != language_id.UNKNOWN)
 
