@@ -7,7 +7,7 @@ stage and no plan grows over all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecraft.llm import exact_copies, language_id, mixing, packing, simhash
@@ -21,6 +21,11 @@ def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select(F.col("doc_id").alias("_chosen_id")), F.col("doc_id") == F.col("_chosen_id"), "left_semi")
 
 
+def _text_key() -> Column:
+    """Tells apart rows that share an id but not their text."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labels name; null texts and texts without any letter go.
 
@@ -34,8 +39,19 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _chosen(docs, exact_copies.exact_copies(docs).filter("kept"))
+    """One document of each group of equal texts, and one row of it if it was delivered several times."""
+    kept = (exact_copies.exact_copies(docs, carry={"_text_key": _text_key()}).filter("kept")
+            .groupBy(F.col("doc_id").alias("_kept_id"), "_text_key").agg((F.count("*") > 1).alias("_repeated")).checkpoint())
+
+    def rows(of: DataFrame) -> DataFrame:
+        return docs.join(of, (F.col("doc_id") == F.col("_kept_id")) & (_text_key() == F.col("_text_key")), "left_semi")
+
+    once, repeated = rows(kept.filter("not _repeated")), kept.filter("_repeated")
+    if repeated.isEmpty():
+        return once
+    # Where labels differ between deliveries, a given one wins over null.
+    return once.unionByName(rows(repeated).groupBy("doc_id", _text_key().alias("_text_key")).agg(
+        F.max(F.struct(*docs.columns)).alias("_row")).select("_row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +61,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it: not at all, once or twice."""
-    taken = mixing.mix_sources(docs, SOURCE_WEIGHTS).filter("copies > 0").select(
-        F.col("doc_id").alias("_taken_id"), "copies")
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    taken = mixing.mix_sources(keyed, SOURCE_WEIGHTS, id_col="_key").filter("copies > 0").select(
+        F.col("doc_id").alias("_taken_key"), "copies")
     repeated = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(taken, F.col("doc_id") == F.col("_taken_id")).select(
-        *[docs[c] for c in docs.columns], repeated.alias("_copy")).drop("_copy")
+    return keyed.join(taken, F.col("_key") == F.col("_taken_key")).select(
+        *[keyed[c] for c in docs.columns], repeated.alias("_copy")).drop("_copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up rows."""
 
+from collections import Counter
+
 import corpus_pipeline
 
 COLUMNS = "doc_id long, text string, lang string, source string"
@@ -9,3 +11,18 @@ def test_documents_stay_without_any_language_label(spark):
     docs = spark.createDataFrame([(1, "a clean text", None, "a"), (2, None, None, "a"), (3, "12 34", None, "a"),
                                   (4, "ein Satz", None, "b")], COLUMNS)
     assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_repeated_rows_stay_once(spark):
+    # Document 1 is delivered five times, and 2 also with another text, which is a document of its own.
+    rows = [(1, "first text", "en", "a")] * 5 + [(2, "second text", "en", "a"), (2, "changed", "en", "a"), (3, "changed", None, "a"),
+                                                 (4, "fourth", None, "a"), (4, "fourth", "en", "a"), (5, None, None, "a")]
+    kept = corpus_pipeline.drop_exact_copies(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert sorted(tuple(r)[:3] for r in kept.fillna("").collect()) == [
+        (1, "first text", "en"), (2, "second text", "en"), (3, "changed", ""), (4, "fourth", "en"), (5, "", "")]
+
+
+def test_mix_takes_rows_that_share_an_id_at_most_twice(spark):
+    docs = spark.createDataFrame([(7, f"text number {i}", "en", "a") for i in range(40)], COLUMNS)
+    taken = Counter(r.text for r in corpus_pipeline.mix(spark, docs, "").collect())
+    assert max(taken.values()) <= 2 and 55 <= sum(taken.values()) <= 65
