@@ -31,6 +31,11 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Weight of single characters against pairs, as a number of pairs seen.
 BACKOFF = 20.0
 
+# Share of pairs in which any character may follow, however many pairs have been seen, and in ordinary strings
+# the share in which a digit or separator goes on with any of these, as in dates.
+ANY, NUMBER = 0.05, 0.3
+NUMERIC = "0123456789+/_=-"
+
 # Least log-likelihood ratio, in nats, by which a string must look random rather than ordinary.
 LEAST_RATIO = 12.0
 
@@ -67,7 +72,8 @@ def log_ratios(strings: DataFrame) -> list[float]:
 
     ``strings`` has ``text`` over ALPHABET and ``random`` (true or false).  Where a
     pair is rare, its second character decides: by its own frequency among
-    ordinary strings, while random ones may hold any character.
+    ordinary strings, while random ones may hold any character.  No pair's chance
+    falls below a fixed one, so that unseen pairs don't count more in more text.
     """
     seen = strings.select("random", F.explode(_transitions(F.col("text"))).alias("pair")).groupBy("random", "pair").count()
     size = len(ALPHABET)
@@ -78,8 +84,12 @@ def log_ratios(strings: DataFrame) -> list[float]:
     def logs(of: list[int], alike: bool) -> list[float]:
         single = [1 if alike else 1 + sum(of[b::size]) for b in range(size)]
         follow = [sum(of[a * size:a * size + size]) for a in range(size)]
-        return [math.log((of[i] + BACKOFF * single[i % size] / sum(single)) / (follow[i // size] + BACKOFF))
-                for i in range(size * size)]
+        total, chances = sum(single), []
+        for i in range(size * size):
+            numeric = NUMBER if not alike and ALPHABET[i // size] in NUMERIC else 0.0
+            learned = (of[i] + BACKOFF * single[i % size] / total) / (follow[i // size] + BACKOFF)
+            chances.append(ANY / size + (1 - ANY - numeric) * learned + numeric * (ALPHABET[i % size] in NUMERIC) / len(NUMERIC))
+        return [math.log(p) for p in chances]
 
     return [a - b for a, b in zip(logs(counts[True], True), logs(counts[False], False))]
 
@@ -103,8 +113,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # The last run of key characters in a secret is its value.
     secrets = found.select(F.explode("base").alias("span")).select(
         F.lit(True).alias("random"), F.regexp_extract(F.col("span.text"), r"([A-Za-z0-9+/_=-]+)$", 1).alias("text"))
-    # Ordinary identifiers are learned from strings without digits.
-    ordinary = (apart.select(F.explode("candidates").alias("span")).filter(~F.col("span.text").rlike("[0-9]"))
+    # Ordinary identifiers are learned from strings whose numbers end a part, as in dated names.
+    ordinary = (apart.select(F.explode("candidates").alias("span")).filter(~F.col("span.text").rlike("[0-9][A-Za-z]"))
                 .select(F.lit(False).alias("random"), F.col("span.text").alias("text")))
     ratios = F.array(*[F.lit(r) for r in log_ratios(secrets.union(ordinary).filter("length(text) > 1"))])
 
