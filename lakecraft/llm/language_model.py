@@ -13,6 +13,7 @@ words, which grow with the corpus, stay in Spark tables.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ from lakecraft.session import work_root
 FREQUENT_WORDS = 65_535
 CONTEXTS = 128
 
-# Sweeps before and while samples are taken, and Gibbs moves per dish in each.
+# Sweeps before and while samples are taken, and Gibbs moves of all customers in each.
 BURN_IN, SAMPLES, MOVES = 2, 3, 3
 
 STRENGTH = 1.0
@@ -101,40 +102,92 @@ class Dishes:
         return before
 
 
-def seat(dish: np.ndarray, size: np.ndarray, opening: np.ndarray, discount: float, moves: int,
-         rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Gibbs moves in one restaurant: a random customer of each dish stands up and sits down again.
+def open_tables(dish: np.ndarray, customers: np.ndarray, strength: np.ndarray, discount: float,
+                rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Seat the customers of each dish at new tables, one table of every dish after the other; returns dish and size."""
+    found = [(dish[:0], customers[:0])]
+    while len(dish):
+        size = 1 + rng.binomial(customers - 1, rng.beta(1 - discount, strength + discount))
+        found.append((dish, size))
+        more = customers > size
+        dish, customers, strength = dish[more], (customers - size)[more], strength[more] + discount
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def own_strength(customers: np.ndarray, rate: np.ndarray, discount: float) -> np.ndarray:
+    """Strength with which a restaurant of one dish has about as many tables as the dish has at this ``rate``."""
+    low, high = np.zeros(len(rate)), discount * rate + 1e-9
+    for _ in range(30):
+        middle = (low + high) / 2
+        tables = middle / discount * np.expm1(discount * np.log1p(customers / middle))
+        more = middle / discount + tables < rate
+        low, high = np.where(more, middle, low), np.where(more, high, middle)
+    return low
+
 
-    Tables are given by their ``dish`` (sorted) and ``size``.  A customer opens a
-    new table with the weight ``opening`` of the dish, or joins one with its size
-    less the discount.  Dishes with one customer have only one way to sit.
+def first_seating(customers: np.ndarray, opening: np.ndarray, discount: float,
+                  rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Tables to start from, about as many of each dish as Gibbs moves would lead to."""
+    served = np.flatnonzero(customers)
+    strength = own_strength(customers[served], np.maximum(opening[served] / discount, 1e-300), discount)
+    dish, size = open_tables(served, customers[served], strength, discount, rng)
+    order = np.argsort(dish, kind="stable")
+    return dish[order], size[order]
+
+
+def seat(dish: np.ndarray, size: np.ndarray, opening: np.ndarray, discount: float, moves: int,
+         rng: np.random.Generator, customers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Gibbs moves in one restaurant: in each, all customers of every dish stand up and sit down again.
+
+    Tables are given by their ``dish`` (sorted) and ``size``.  A dish's tables have
+    the weight ``opening`` each, times that of their sizes.  A move draws shares of
+    the tables and of all new ones, and seats everybody by these.  That is exact for
+    a restaurant with this dish only; the new seating is accepted with the chance
+    that makes it exact for ``opening`` (Metropolis and Hastings).  If other numbers of
+    ``customers`` are given, the first move seats these by the tables of the old ones.
     """
-    for _ in range(moves):
-        customers = np.bincount(dish, size, len(opening))
-        several = np.flatnonzero(customers > 1)
-        if not len(several):
-            break
-        upto = np.cumsum(size)
-        last = np.searchsorted(dish, several, side="right") - 1
-        leaving = upto[last] - 1 - np.floor(rng.random(len(several)) * customers[several]).astype(np.int64)
-        size = size.copy()
-        size[np.searchsorted(upto, leaving, side="right")] -= 1
-        pull = np.where(size > 0, size - discount, 0.0)
-        upto = np.cumsum(pull)
-        total = np.bincount(dish, pull, len(opening))[several]
-        draw = rng.random(len(several)) * (total + opening[several])
-        joins = draw < total
-        low = np.searchsorted(dish, several)
-        table = np.searchsorted(upto, upto[last] - total + draw, side="right")
-        table = np.clip(table, low, last)
-        joins &= size[np.minimum(table, len(size) - 1)] > 0
-        size[table[joins]] += 1
-        new = several[~joins]
-        dish, size = np.concatenate([dish, new]), np.concatenate([size, np.ones(len(new), size.dtype)])
-        order = np.flatnonzero(size > 0)
-        order = order[np.argsort(dish[order], kind="stable")]
+    kinds = len(opening)
+    before = np.bincount(dish, size, kinds).astype(np.int64)
+    customers = before if customers is None else customers
+    changed = customers != before
+    alone, others = np.flatnonzero(customers == 1), customers[dish] > 1
+    dish, size = dish[others], size[others]
+    several = np.flatnonzero(customers > 1)
+    rate = np.maximum(opening / discount, 1e-300)
+    strength = np.zeros(kinds)
+    strength[several] = own_strength(customers[several], rate[several], discount)
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    for move in range(moves if len(several) else 0):
+        tables = np.bincount(dish, minlength=kinds)
+        share = rng.gamma(size - discount)
+        rest = np.zeros(kinds)
+        rest[several] = rng.gamma(strength[several] + discount * tables[several])
+        mass, left, joined = np.bincount(dish, share, kinds) + rest, customers.copy(), np.zeros(len(dish), np.int64)
+        # The first table of every dish, then the second of every dish that has one, and so on.
+        turn = np.arange(len(dish)) - np.searchsorted(dish, dish)
+        for at in np.split(np.argsort(turn, kind="stable"), np.cumsum(np.bincount(turn))[:-1]):
+            of = dish[at]
+            joined[at] = rng.binomial(left[of], np.minimum(share[at] / np.maximum(mass[of], 1e-300), 1.0))
+            left[of] -= joined[at]
+            mass[of] -= share[at]
+        new = several[left[several] > 0]
+        opened = open_tables(new, left[new], (strength + discount * tables)[new], discount, rng)
+        stay = joined > 0
+        drawn, sizes = np.concatenate([dish[stay], opened[0]]), np.concatenate([joined[stay], opened[1]])
+        after = np.bincount(drawn, minlength=kinds)
+        own = strength[several] / discount
+        gain = ((after - tables)[several] * np.log(rate[several])
+                - log_gamma(own + after[several]) + log_gamma(own + tables[several]))
+        taken = np.zeros(kinds, bool)
+        taken[several] = np.log1p(-rng.random(len(several))) <= gain
+        taken |= changed & (move == 0)
+        old, now = ~taken[dish], taken[drawn]
+        dish, size = np.concatenate([dish[old], drawn[now]]), np.concatenate([size[old], sizes[now]])
+        order = np.argsort(dish, kind="stable")
         dish, size = dish[order], size[order]
-    return dish, size
+    dish, size = np.concatenate([dish, alone]), np.concatenate([size, np.ones(len(alone), size.dtype)])
+    order = np.argsort(dish, kind="stable")
+    return dish[order], size[order]
 
 
 def sweep(seats: DataFrame, parent: np.ndarray, discount: float, turn: int) -> DataFrame:
@@ -149,7 +202,10 @@ def sweep(seats: DataFrame, parent: np.ndarray, discount: float, turn: int) -> D
             for context, dish, size in zip(*(batch.column(c) for c in ("context", "dish", "size"))):
                 dish, size = (np.asarray(c.values) for c in (dish, size))
                 rng = np.random.default_rng([context.as_py(), turn])
-                opening = (STRENGTH + discount * len(size)) * parent
+                # Drawn once for the restaurant, so that its dishes can be seated independently.
+                opening = discount * rng.gamma(STRENGTH / discount + len(size)) * parent
+                if turn == 1:
+                    dish, size = first_seating(np.bincount(dish, size, len(parent)).astype(np.int64), opening, discount, rng)
                 rows.append((context.as_py(), *seat(dish, size, opening, discount, MOVES, rng)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.list_(pa.int32())),
@@ -169,7 +225,8 @@ def sample_contexts(pairs: DataFrame, dishes: int, discount: float) -> np.ndarra
 
     ``pairs`` has ``context``, ``dish`` and ``n``.  It begins with one table per
     dish.  The shared restaurant has no more dishes than one context, and is
-    seated here; its customers are the tables of all contexts.
+    seated here; its customers are the tables of all contexts, and its tables stay
+    from one turn to the next.
     """
     seats = pairs.groupBy("context").agg(F.sort_array(F.collect_list(F.struct("dish", "n"))).alias("rows")).select(
         "context", F.col("rows.dish").alias("dish"), F.col("rows.n").alias("size"))
@@ -179,8 +236,12 @@ def sample_contexts(pairs: DataFrame, dishes: int, discount: float) -> np.ndarra
     for turn in range(BURN_IN + SAMPLES):
         seats = (seats if not turn else sweep(seats, parent, discount, turn)).checkpoint()
         entered = seats.select(F.explode("dish").alias("dish")).groupBy("dish").count().toPandas().sort_values("dish")
-        dish, size = entered["dish"].to_numpy(np.int64), entered["count"].to_numpy(np.int64)
-        dish, size = seat(dish, size, (STRENGTH + discount * len(size)) * flat, discount, 2 * MOVES, rng)
+        customers = np.zeros(dishes, np.int64)
+        customers[entered["dish"]] = entered["count"]
+        if not turn:
+            dish, size = first_seating(customers, (STRENGTH + discount * len(entered)) * flat, discount, rng)
+        opening = discount * rng.gamma(STRENGTH / discount + len(size)) * flat
+        dish, size = seat(dish, size, opening, discount, 2 * MOVES, rng, customers)
         parent = predictive(dish, size, flat, discount)
         if turn >= BURN_IN:
             seen = np.zeros(CONTEXTS, bool)
