@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents`` and ``embeddings``, with production parameters."""
+"""Corpus jobs over the tables ``documents``, ``benchmark`` and ``embeddings``, with production parameters."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecraft.llm import (exact_copies, language_id, language_model, mixing, nearest, packing, repeated_lines,
+from lakecraft.llm import (decontamination, exact_copies, language_id, language_model, mixing, nearest, packing, repeated_lines,
                            repeated_passages, secret_scan, simhash)
 from lakecraft.llm.text import crc32_of_id
 from lakecraft.session import read_table
@@ -86,3 +86,11 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what remains without it."""
     cleaned = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in passages of ten words that benchmark items also have."""
+    found = decontamination.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -61,11 +61,14 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content, at - at[0]
 
 
-def word_bounds(data: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word of concatenated texts; no word crosses a document's border."""
+def word_bounds(data: np.ndarray, documents: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word of concatenated texts; no word crosses a document's border.
+
+    ``between`` tells which bytes stand between words.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = ~IS_SPACE[data]
+    inside = ~between[data]
     before = np.empty(len(data), bool)
     before[0], before[1:] = False, inside[:-1]
     after = np.empty(len(data), bool)
