@@ -15,17 +15,22 @@ over the same sort: no cross join and no pairs beyond n * 2k.  Neighbours
 tie on distance first, then on their value (smaller first), then on how
 close they sit in the sort; points with equal values have equal scores, so
 that last rule never changes a number.  The three windows share one shuffle
-and one sort per series key.  A series is one window partition; series are
-bounded by construction (one point per measurement or per day).
+and one sort per series key.  There a series is one window partition, which
+suits series that are bounded by construction (one point per measurement or
+per day).  A series of any length is cut into stretches of its value-sorted
+points first, which overlap so that every score still sees all points that it
+depends on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakecraft.operators.sequence import with_running_total
+
 
 def local_outlier_factor(df: DataFrame, keys: Sequence[str], value: str, tiebreak: str,
                          k: int = 10, cut: float = 1.5) -> DataFrame:
@@ -97,3 +102,24 @@ def local_outlier_factor(df: DataFrame, keys: Sequence[str], value: str, tiebrea
         F.col("lof"),
         F.when(F.col("lof") > F.lit(cut), F.lit(-1)).otherwise(F.lit(1)).cast("int").alias("label"),
     )
+
+
+def split_local_outlier_factor(df: DataFrame, keys: Sequence[str], value: str, bucket: Column, k: int = 10,
+                               cut: float = 1.5, stretch: int = 10_000) -> DataFrame:
+    """The same columns as :func:`local_outlier_factor` for series of any length with distinct, non-null values.
+
+    A score depends on points at most 3k places away: neighbours, their
+    neighbours, and theirs.  So each stretch of ``stretch`` points also gets the
+    3k points on either side, and only scores of its own points are kept.
+    ``bucket`` must never decrease with ``value``; places are counted through it,
+    so that no task sees a whole series.
+    """
+    if stretch < 3 * k:
+        raise ValueError(f"a stretch must have at least {3 * k} points")
+    place = F.col("__place") - 1
+    own, margin = F.floor(place / stretch), F.lit(3 * k)
+    placed = with_running_total(df.withColumn("__one", F.lit(1)), keys, [value], "__one", bucket=bucket, name="__place").drop("__one")
+    copies = placed.withColumn("__own", own).withColumn("__stretch", F.explode(F.array_distinct(F.array(
+        F.col("__own"), F.floor((place + margin) / stretch), F.greatest(F.floor((place - margin) / stretch), F.lit(0))))))
+    scored = local_outlier_factor(copies, [*keys, "__stretch"], value, "__place", k, cut)
+    return scored.where("__stretch = __own").select(*df.columns, "lof", "label")

@@ -73,13 +73,16 @@ def query_cost_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def slow_runs(runs: DataFrame, factor: float = 3.0, min_runs: int = 3) -> DataFrame:
     """Runs slower than ``factor`` x their query's lower median run time.
 
+    A run takes the longest time that any of its rows states.  Where the median
+    is zero the ratio is null.
+
     The lower median (element floor((n-1)/2) of the sorted times) is found
     from per-(query, time) counts: a running count over a query's distinct
     times, split into logarithmic time buckets, reaches floor((n-1)/2)+1 at
     the median.  A query with very many runs is spread over many tasks.
     """
     r = (runs.where(F.col("execution_time").isNotNull())
-         .select("query_id", "job_id", "execution_time").distinct())
+         .groupBy("query_id", "job_id").agg(F.max("execution_time").alias("execution_time")))
     counts = r.groupBy("query_id", "execution_time").agg(F.count(F.lit(1)).alias("c"))
     sizes = counts.groupBy("query_id").agg(F.sum("c").alias("n")).where(F.col("n") >= min_runs)
     log_bucket = F.floor(F.log2(F.greatest(F.col("execution_time"), F.lit(0)) + 1) * 4)
@@ -88,9 +91,9 @@ def slow_runs(runs: DataFrame, factor: float = 3.0, min_runs: int = 3) -> DataFr
                .where(F.col("cum") >= F.floor((F.col("n") - 1) / 2) + 1)
                .groupBy("query_id").agg(F.min("execution_time").alias("median_time")))
     return (r.join(medians, "query_id")
-            .where((F.col("median_time") > 0) & (F.col("execution_time") > F.lit(factor) * F.col("median_time")))
+            .where(F.col("execution_time") > F.lit(factor) * F.col("median_time"))
             .select("query_id", "job_id", "execution_time", "median_time",
-                    (F.col("execution_time") / F.col("median_time")).cast("double").alias("ratio")))
+                    (F.col("execution_time") / F.nullif("median_time", F.lit(0))).cast("double").alias("ratio")))
 
 
 def slow_query_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,11 +133,12 @@ COST_BY_TABLE_SQL = (
     "WHERE table_name IS NOT NULL) t ON r.query_id = t.query_id GROUP BY t.table_name")
 
 SLOW_RUNS_SQL = (
-    "WITH r AS (SELECT DISTINCT query_id, job_id, execution_time FROM query_runs WHERE execution_time IS NOT NULL), "
+    "WITH r AS (SELECT query_id, job_id, max(execution_time) AS execution_time FROM query_runs "
+    "WHERE execution_time IS NOT NULL GROUP BY query_id, job_id), "
     "m AS (SELECT query_id, list_sort(list(execution_time))[(floor((count(*) - 1) / 2) + 1)::INTEGER] AS median_time, "
     "count(*) AS n FROM r GROUP BY query_id) "
-    "SELECT r.query_id, r.job_id, r.execution_time, m.median_time, r.execution_time / m.median_time AS ratio "
-    "FROM r JOIN m USING (query_id) WHERE m.n >= 3 AND m.median_time > 0 AND r.execution_time > 3 * m.median_time")
+    "SELECT r.query_id, r.job_id, r.execution_time, m.median_time, r.execution_time / nullif(m.median_time, 0) AS ratio "
+    "FROM r JOIN m USING (query_id) WHERE m.n >= 3 AND r.execution_time > 3 * m.median_time")
 
 FAILURE_RATES_SQL = (
     "WITH runs AS (SELECT query_id, job_id, coalesce(bool_or(lower(trim(result_prediction)) = 'failed'), false) "
