@@ -16,16 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecraft.llm.text import SLICE_BYTES, utf8
+from lakecraft.llm.text import SLICE_BYTES, slices, utf8
 
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 BYTE_FEATURES = 8
 
-# Labelled documents that training reads at most, and the passages taken from each.
+# Labelled documents that training reads at most, and windows of their whole texts that it learns from at most.
 SAMPLE_DOCUMENTS = 4096
-PASSAGES = 3
+SAMPLE_WINDOWS = 12_288
 
 UNKNOWN = "und"
 
@@ -153,20 +153,33 @@ class Predictor:
 
 
 def labelled_sample(docs: DataFrame, text_col: str, lang_col: str, limit: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Passages of at most ``limit`` labelled documents, with about as many of each language.
+    """Windows from the whole texts of at most ``limit`` labelled documents, with about as many of each language.
 
     Documents are drawn by a hash of their text, so that the same table gives
-    the same sample; rare languages get an earlier place in the draw.
+    the same sample; rare languages get an earlier place in the draw, and copies
+    count once.  Every drawn document gives one window from anywhere in its text,
+    then every longer one a second, and so on up to ``SAMPLE_WINDOWS``.
     """
-    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            windows, owner = windows_of(*utf8(part.column("text")))
+            luck = np.random.default_rng(1).permutation(len(owner))
+            order = np.lexsort((luck, owner))
+            turn = np.arange(len(owner)) - np.searchsorted(owner, owner)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("lang").take(pa.array(owner)), pa.array(turn), pa.array([w.tobytes() for w in windows[order]], pa.binary())],
+                ["lang", "turn", "window"])
+
+    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter(
         F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("total"))
-    luck = (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) + 1) / float(1 << 30)
-    size = F.length("text")
-    passages = F.array(*[F.substring("text", F.greatest(F.lit(1), (size * i / PASSAGES).cast("int")), F.lit(WINDOW_BYTES))
-                         for i in range(PASSAGES)])
-    return (labelled.join(counts, "lang").select("lang", passages.alias("passages"), (-F.log(luck) * F.col("total")).alias("turn"))
-            .orderBy("turn", "lang", "passages").limit(limit).select("lang", "passages"))
+    keyed = labelled.withColumn("key", F.xxhash64("text"))
+    keys = keyed.select("lang", "key").distinct()
+    luck = (F.pmod("key", F.lit(1 << 30)) + 1) / float(1 << 30)
+    drawn = (keys.join(keys.groupBy("lang").agg(F.count("*").alias("total")), "lang")
+             .orderBy(-F.log(luck) * F.col("total"), "lang", "key").limit(limit).select("lang", "key"))
+    texts = keyed.join(F.broadcast(drawn), ["lang", "key"], "left_semi").select("lang", "text")
+    return (texts.mapInArrow(cut, "lang string, turn long, window binary").distinct()
+            .orderBy("turn", F.xxhash64("window"), "lang").limit(SAMPLE_WINDOWS).select("lang", "window"))
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -179,10 +192,8 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     if not len(sample):
         return None
     languages = sorted(set(sample["lang"]))
-    texts = pa.array([p for passages in sample["passages"] for p in passages], pa.string())
-    windows, owner = windows_of(*utf8(texts))
-    labels = np.array([languages.index(lang) for lang in sample["lang"]])[owner // PASSAGES]
-    return train(windows, labels, languages)
+    windows = np.frombuffer(b"".join(sample["window"]), np.uint8).reshape(-1, WINDOW_BYTES)
+    return train(windows, np.array([languages.index(lang) for lang in sample["lang"]]), languages)
 
 
 def language(text: Column, network: ByteNetwork | None) -> Column:
