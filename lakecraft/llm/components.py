@@ -9,8 +9,11 @@ from lakecraft.session import work_root
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
-    """Each node with the smallest node it is linked to, itself included."""
-    return links.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    """Each node with the smallest node it is linked to, itself included.
+
+    Written first, so that a join with it deals both sides out itself and can split a node with very many links.
+    """
+    return links.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low")).checkpoint()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
