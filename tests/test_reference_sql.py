@@ -5,8 +5,8 @@ import os
 import pytest
 
 from table_folder import data_root
-from lakecraft.plans import (activity, customers, dataage, devices, freshness, lakefiles, notes, payments, querylog,
-                             retention, subscribers)
+from lakecraft.plans import (activity, clusterload, customers, dataage, devices, freshness, lakefiles, noterecords, notes,
+                             payments, querylog, retention, risk, subscribers)
 from oracle import duck, rows_of_duck, rows_of_spark, same_rows
 
 CASES = [
@@ -69,6 +69,9 @@ CASES = [
     (customers.customer_master, customers.MASTER_RECORDS_SQL),
     (retention.user_retention_cohorts, retention.WEEKLY_COHORTS_SQL),
     (dataage.query_data_age, dataage.DATA_AGE_SQL),
+    (clusterload.cluster_load_peaks, clusterload.LOAD_PEAKS_SQL),
+    (noterecords.transaction_note_records, noterecords.NOTE_RECORDS_SQL),
+    (risk.risk_training_features, risk.TRAINING_FEATURES_SQL),
 ]
 
 
