@@ -4,6 +4,7 @@ import os
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakecraft.plans import erasure
 from lakecraft.plans.compaction import compact, compact_landed_devices
@@ -40,17 +41,12 @@ def test_erased_customers_leave_no_trace(spark):
 
 
 @pytest.fixture
-def landed(spark, request):
+def landed(spark):
     # Made-up readings: 30 small files in January, one in February.
     rows = [(i, f"value {i * 7919 % 100003}" * 3, datetime(2024, 1 + i // 9000, 3), date(2024, 1 + i // 9000, 1)) for i in range(9300)]
     spark.sql("DROP TABLE IF EXISTS iot.compacted")
     return OwnTable(spark.createDataFrame(rows, "reading_id long, text string, landed_at timestamp, landing_month date")
-                    .repartitionById(31, (spark_col("reading_id") / 300).cast("int")), "iot.compacted", "landing_month")
-
-
-def spark_col(name):
-    from pyspark.sql import functions as F
-    return F.col(name)
+                    .repartitionById(31, (F.col("reading_id") / 300).cast("int")), "iot.compacted", "landing_month")
 
 
 @pytest.mark.parametrize("target", [1 << 27, 40_000])
