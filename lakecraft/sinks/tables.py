@@ -5,6 +5,10 @@ to overwrite a table while reading it.  Changes are therefore written
 copy-on-write: the new version goes to a fresh folder, and only after that
 write succeeds is the table pointed at it.  A failed write leaves the old
 table untouched.  These helpers assume a single writer per table.
+
+The files that a change replaces stay until the next change of the same
+partition, for jobs that are still reading them.  Then they are removed, if the
+same process wrote them through these helpers; other files are never removed.
 """
 
 from __future__ import annotations
@@ -17,6 +21,9 @@ from pyspark.sql import types as T
 
 from lakecraft.session import fresh_location
 
+# Folders written by this process, by table and partition ("" for a whole table): the one in use, and the one it replaced.
+_versions: dict[tuple[str, str], tuple[str | None, str | None]] = {}
+
 
 def ensure_schema(spark: SparkSession, table: str) -> None:
     """Create the schema (database) part of a qualified table name if it is missing.
@@ -54,6 +61,10 @@ def save_table(df: DataFrame, table: str, mode: str = "overwrite", path: str | N
     """
     spark = df.sparkSession
     ensure_schema(spark, table)
+    if mode != "append":
+        # The name may stand for another table now, and old folders may be in use elsewhere.
+        for key in [k for k in _versions if k[0] == table]:
+            del _versions[key]
     if partition_by:
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.mode(mode).format("parquet")
@@ -89,6 +100,16 @@ def with_generated_columns(df: DataFrame, generated: Mapping[str, Column]) -> Da
     return out
 
 
+def _keep_two_versions(spark: SparkSession, table: str, folders: Mapping[str, str | None]) -> None:
+    """Note the new folder of each changed partition (None: dropped), and remove the one before the last."""
+    for value, folder in folders.items():
+        used, replaced = _versions.get((table, value), (None, None))
+        _versions[table, value] = folder, used
+        if replaced:
+            path = spark._jvm.org.apache.hadoop.fs.Path(replaced)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def replace_table(spark: SparkSession, table: str, new_version: DataFrame, label: str = "version") -> DataFrame:
     """Copy-on-write swap of an external table, with at most one partition column, to a new version."""
     location = fresh_location(spark, label)
@@ -99,11 +120,12 @@ def replace_table(spark: SparkSession, table: str, new_version: DataFrame, label
         new_version.hint("rebalance", F.col(partitions[0])).write.mode("errorifexists").partitionBy(*partitions).parquet(location)
         written = _written_partitions(spark, location, partitions[0])
         existing = _partition_values(spark, table, partitions[0])
-        _point_partitions(spark, table, partitions[0], location, written, existing, existing - written)
+        _change_partitions(spark, table, partitions[0], location, written, existing, existing - written)
         return spark.table(table)
     new_version.write.mode("errorifexists").parquet(location)
     spark.sql("ALTER TABLE IDENTIFIER(:t) SET LOCATION '%s'" % location.replace("'", "\\'"), args={"t": table})
     spark.catalog.refreshTable(table)
+    _keep_two_versions(spark, table, {"": location})
     return spark.table(table)
 
 
@@ -186,12 +208,18 @@ def _point_partitions(spark: SparkSession, table: str, partition_col: str, locat
     spark.catalog.refreshTable(table)
 
 
+def _change_partitions(spark: SparkSession, table: str, partition_col: str, location: str, written: set[str],
+                       existing: set[str], emptied: set[str]) -> None:
+    _point_partitions(spark, table, partition_col, location, written, existing, emptied)
+    _keep_two_versions(spark, table, {**dict.fromkeys(emptied), **{v: f"{location}/{partition_col}={v}" for v in written}})
+
+
 def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_col: str, values: Sequence) -> DataFrame:
     """Replace the partitions ``values`` by ``rows``, which hold each of them; others are neither read nor written."""
     location = fresh_location(spark, table.replace(".", "_") + "-partitions")
     rows.hint("rebalance", F.col(partition_col)).write.mode("errorifexists").partitionBy(partition_col).parquet(location)
-    _point_partitions(spark, table, partition_col, location, {str(v) for v in values},
-                      _partition_values(spark, table, partition_col), set())
+    _change_partitions(spark, table, partition_col, location, {str(v) for v in values},
+                       _partition_values(spark, table, partition_col), set())
     return spark.table(table)
 
 
@@ -242,5 +270,5 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, keys: Sequen
     existing = _partition_values(spark, table, partition_col)
 
     emptied = {str(v) for v in touched} & existing - written if keys_may_move else set()
-    _point_partitions(spark, table, partition_col, location, written, existing, emptied)
+    _change_partitions(spark, table, partition_col, location, written, existing, emptied)
     return spark.table(table)

@@ -164,6 +164,36 @@ def test_partition_scoped_merge_moves_keys_and_keeps_others(spark):
         (1, "a2", 2, "p3"), (2, "b2", 5, "p1"), (3, "c", 1, "p2")]
 
 
+def files_of(table):
+    return [f.removeprefix("file:").replace("///", "/") for f in table.inputFiles()]
+
+
+def test_only_the_last_replaced_version_stays(spark):
+    base = spark.createDataFrame([(k, 0, f"p{k % 2}") for k in range(4)], "k int, ver int, part string")
+    for name, partition_by in (("t_ops.whole", []), ("t_ops.by_part", ["part"])):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        versions = [files_of(save_table(base, name, path=fresh("tbl-") + "/first", partition_by=partition_by))]
+        for ver in range(1, 5):
+            batch = spark.createDataFrame([(1, ver, "p1")], "k int, ver int, part string")
+            table = merge_latest(spark, name, batch, ["k"], [F.col("ver")], partition_col=(partition_by or [None])[0])
+            assert {(r.k, r.ver) for r in table.collect()} == {(0, 0), (1, ver), (2, 0), (3, 0)}
+            versions.append(files_of(table))
+            assert all(map(os.path.exists, versions[-2]))  # for jobs that still read them
+        # The first files were there before any change, so they stay.
+        assert [all(map(os.path.exists, files)) for files in versions] == [True, False, False, True, True]
+
+
+def test_a_table_made_anew_keeps_folders_of_the_old_one(spark):
+    rows = spark.createDataFrame([(1, 0)], "k int, ver int")
+    save_table(rows, "t_ops.anew", path=fresh("tbl-") + "/a")
+    old = files_of(update_where(spark, "t_ops.anew", {"ver": F.lit(1)}, F.lit(True)))
+    spark.sql("DROP TABLE t_ops.anew")
+    save_table(rows, "t_ops.anew", path=fresh("tbl-") + "/b")
+    for _ in range(3):
+        update_where(spark, "t_ops.anew", {"ver": F.col("ver") + 1}, F.lit(True))
+    assert all(map(os.path.exists, old)) and spark.table("t_ops.anew").first().ver == 3
+
+
 def test_exports_write_one_file_per_partition(spark):
     root = fresh("csv-") + "/many"
     files = write_quoted_csv(spark.range(0, 100, 1, 7).selectExpr("id", "string(id) AS text"), root)
