@@ -1,14 +1,15 @@
 """Score documents with a hierarchical Pitman-Yor language model.
 
-Words are drawn in Chinese restaurants.  Each class of preceding words has a
+Words are drawn in Chinese restaurants.  Every word that precedes another has a
 restaurant of its own, and whenever a customer there opens a new table, a customer
 enters the parent restaurant that all share.  Who sits where is sampled by Gibbs
 moves, and the predictive probabilities of several samples are averaged.
 
-Frequent words are dishes of their own.  All rarer ones are one dish in these
-restaurants, and a further restaurant draws the word itself, with one table per
-word.  So the sampled part has a fixed greatest size, while the counts of rare
-words, which grow with the corpus, stay in Spark tables.
+Every token of every document travels once, packed with others in arrays, to the
+bucket that holds its preceding word's restaurant.  A bucket counts the word pairs,
+seats their customers and scores the tokens.  In between, buckets only exchange
+what they need to know of single words: how many tables serve a word anywhere, and
+what the parent makes of that.
 """
 
 from __future__ import annotations
@@ -19,42 +20,41 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecraft.llm.hashing import Pieces
 from lakecraft.llm.language_id import FOLD
-from lakecraft.llm.text import id_and_text, slices, utf8, word_bounds
+from lakecraft.llm.text import slices, utf8, word_bounds
 from lakecraft.session import work_root
 
-# Words with a dish of their own, and context classes: half for the most frequent words, half for word endings.
-FREQUENT_WORDS = 65_535
-CONTEXTS = 128
-
-# Sweeps before and while samples are taken, and Gibbs moves of all customers in each.
-BURN_IN, SAMPLES, MOVES = 2, 3, 3
+# Samples that probabilities are averaged over, and Gibbs moves of all customers before each.
+SAMPLES, MOVES = 3, 1
 
 STRENGTH = 1.0
 
 # Stands for the end of a document, which counts as a token.
 END = 0
 
-COUNTED_TOKENS = 3_000_000
+# Tokens that a task packs at once, and tokens that a bucket holds on average.
+PACKED_TOKENS = 3_000_000
+BUCKET_TOKENS = 3_000_000
+
+# Words that hold a greater share of all tokens than this are certain to have their restaurant split.
+SPLIT_SHARE = 2.0 ** -20
 
 
-def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token hashes of all texts, each text followed by END; classes of endings; first token of each text."""
+def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Token hashes of all texts, each text followed by END, and the first token of each text."""
     data, documents = utf8(part.column("text"))
     data = FOLD[data]
     starts, ends = word_bounds(data, documents)
     first = np.searchsorted(starts, documents) + np.arange(len(documents))
-    place = np.arange(len(starts)) + np.searchsorted(documents[1:], starts, side="right")
-    hashed = np.full(first[-1], END, np.int64)
-    endings = np.zeros(first[-1], np.int64)
+    hashed = np.full(first[-1], END, np.uint64)
     if len(starts):
-        hashed[place] = Pieces(data).hashes(starts, ends).view(np.int64)
-        endings[place] = (data[ends - 1].astype(np.int64) * 31 + data[np.maximum(ends - 2, starts)]) % (CONTEXTS // 2)
-    return hashed, endings, first
+        place = np.arange(len(starts)) + np.searchsorted(documents[1:], starts, side="right")
+        hashed[place] = Pieces(data).hashes(starts, ends)
+    return hashed, first
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def token_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
         for part in slices(batches):
-            waiting.append(tokens(part)[0])
-            if sum(map(len, waiting)) > COUNTED_TOKENS:
+            waiting.append(tokens(part)[0].view(np.int64))
+            if sum(map(len, waiting)) > PACKED_TOKENS:
                 yield counted(waiting)
                 waiting = []
         if waiting:
@@ -76,30 +76,126 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Dishes:
-    """Frequent words by hash, their dish numbers and counts; the last dish is any other word."""
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row of sorted columns differs from the one before; the first always does."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
+PACKED = "bucket int, befores binary, words binary, new_before binary, new_word binary, ids binary, learned binary, owners binary"
+
+
+def pack_tokens(docs: DataFrame, buckets: int, split: np.ndarray) -> DataFrame:
+    """All tokens by ``bucket``: a row holds those of many documents, sorted by preceding word and word.
+
+    Tokens after the same word share a bucket, but for the (sorted) words ``split``, whose
+    followers are spread over all buckets.
+    """
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[np.ndarray, ...]] = []
+        for part in slices(batches):
+            hashed, first = tokens(part)
+            waiting.append((hashed, np.diff(first), part.column("doc_id").to_numpy(),
+                            part.column("learned").to_numpy(zero_copy_only=False)))
+            if sum(len(w[0]) for w in waiting) > PACKED_TOKENS:
+                yield from by_bucket(waiting)
+                waiting = []
+        if waiting:
+            yield from by_bucket(waiting)
+
+    def by_bucket(waiting: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        word, lengths, ids, learned = (np.concatenate(c) for c in zip(*waiting))
+        before = np.append(np.uint64(END), word[:-1])
+        home = np.where(contains(split, before), before ^ (word >> np.uint64(7)), before) % np.uint64(buckets)
+        order = np.lexsort((word, before, home))
+        word, before, home = word[order], before[order], home[order]
+        owner = np.repeat(np.arange(len(ids), dtype=np.uint32), lengths)[order]
+        starts = np.flatnonzero(changes(home))
+        for start, end in zip(starts, np.append(starts[1:], len(home))):
+            of, to = before[start:end], word[start:end]
+            new_word = changes(of, to)
+            of = of[new_word]
+            new_before = changes(of)
+            who, owners = np.unique(owner[start:end], return_inverse=True)
+            # Bytes of equal rank stand together, which compresses well.
+            owners = owners.astype("<u4").view(np.uint8).reshape(-1, 4).T
+            columns = (of[new_before], to[new_word], np.packbits(new_before), np.packbits(new_word), ids[who], learned[who], owners)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(home[start])], pa.int32()), *[pa.array([c.tobytes()], pa.binary()) for c in columns]],
+                [c.split()[0] for c in PACKED.split(", ")])
+
+    return docs.mapInArrow(packed, PACKED)
+
+
+def contains(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values are among the sorted known ones."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+class Bucket:
+    """Distinct word pairs of one bucket, and its tokens.
+
+    ``before`` and ``word`` of each pair are places in ``words``; ``customers`` counts
+    the pair in the texts learned from.  ``pair`` and ``owner`` belong to each token.
+    """
 
-    hashes: np.ndarray
-    numbers: np.ndarray
-    counts: np.ndarray
+    def __init__(self, table: pa.Table):
+        before, word, pair, ids, learned, owner = [], [], [], [], [], []
+        pairs = documents = 0
+        for row in table.to_pylist():
+            of, to, who = (np.frombuffer(row[c], np.uint64) for c in ("befores", "words", "ids"))
+            owners = np.ascontiguousarray(np.frombuffer(row["owners"], np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+            new_before, new_word = (np.unpackbits(np.frombuffer(row[c], np.uint8), count=n)
+                                    for c, n in (("new_before", len(to)), ("new_word", len(owners))))
+            before.append(of[np.cumsum(new_before) - 1])
+            word.append(to)
+            pair.append(np.cumsum(new_word) - 1 + pairs)
+            owner.append(owners + documents)
+            ids.append(who.view(np.int64))
+            learned.append(np.frombuffer(row["learned"], bool))
+            pairs, documents = pairs + len(to), documents + len(who)
+        before, word, pair, self.ids, learned, self.owner = map(np.concatenate, (before, word, pair, ids, learned, owner))
+        order = np.lexsort((word, before))
+        before, word = before[order], word[order]
+        new = changes(before, word)
+        merged = np.empty(len(order), np.int64)
+        merged[order] = np.cumsum(new) - 1
+        self.pair = merged[pair]
+        before, word = before[new], word[new]
+        self.customers = np.bincount(self.pair[learned[self.owner]], minlength=len(word))
+        first = changes(before)
+        self.restaurant = np.cumsum(first) - 1
+        self.words, places = np.unique(np.append(word, before[first]), return_inverse=True)
+        self.word, self.before = places[:len(word)], places[len(word):]
+
+    def sent(self, key: int, tables: np.ndarray, parts: int) -> pa.Table:
+        """What other buckets must know of each word: tables that serve it, tables in its restaurant, its customers."""
+        size = len(self.words)
+        columns = [np.bincount(at, weights, size).astype("<u4") for at, weights in (
+            (self.word, tables), (self.before[self.restaurant], tables), (self.word, self.customers))]
+        part = (self.words >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)
+        starts = np.flatnonzero(changes(part))
+        rows = list(zip(starts, np.append(starts[1:], size)))
+        seen = [[int((self.customers == n).sum())] + [0] * (len(rows) - 1) for n in (1, 2)]
+        return pa.table([pa.array(part[starts].astype(np.int32)), pa.array([key] * len(rows), pa.int32()),
+                         *[pa.array([c[a:b].tobytes() for a, b in rows], pa.binary()) for c in (self.words, *columns)],
+                         *[pa.array(s, pa.int64()) for s in seen]], [c.split()[0] for c in SENT.split(", ")])
+
+
+SENT = "part int, bucket int, words binary, served binary, held binary, seen binary, once long, twice long"
+ANSWER = "bucket int, part int, own binary, held binary, seen binary, once long, twice long, customers long, tables long"
 
-    @property
-    def other(self) -> int:
-        return len(self.hashes)
 
-    def of(self, hashed: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.hashes, hashed), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashed, self.numbers[at], self.other)
+@dataclass
+class Corpus:
+    """Size of what is learned from, and the parent's discount."""
 
-    def contexts(self, dish: np.ndarray, endings: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Class of the token before each one; before the first word stands the end of another document."""
-        own = CONTEXTS // 2
-        kind = np.where(dish < own, dish, own + endings)
-        before = np.empty_like(kind)
-        before[1:] = kind[:-1]
-        before[first[:-1]] = self.of(np.array([END]))[0] % CONTEXTS
-        return before
+    total: int
+    distinct: int
+    discount: float
 
 
 def open_tables(dish: np.ndarray, customers: np.ndarray, strength: np.ndarray, discount: float,
@@ -190,154 +286,140 @@ def seat(dish: np.ndarray, size: np.ndarray, opening: np.ndarray, discount: floa
     return dish[order], size[order]
 
 
-def sweep(seats: DataFrame, parent: np.ndarray, discount: float, turn: int) -> DataFrame:
-    """One round of Gibbs moves in every context's restaurant.
-
-    ``seats`` has one row per ``context``, with the tables' ``dish`` and ``size``.
-    ``parent`` holds the probability of each dish in the shared restaurant.
-    """
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for context, dish, size in zip(*(batch.column(c) for c in ("context", "dish", "size"))):
-                dish, size = (np.asarray(c.values) for c in (dish, size))
-                rng = np.random.default_rng([context.as_py(), turn])
-                # Drawn once for the restaurant, so that its dishes can be seated independently.
-                opening = discount * rng.gamma(STRENGTH / discount + len(size)) * parent
-                if turn == 1:
-                    dish, size = first_seating(np.bincount(dish, size, len(parent)).astype(np.int64), opening, discount, rng)
-                rows.append((context.as_py(), *seat(dish, size, opening, discount, MOVES, rng)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.list_(pa.int32())),
-                 pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["context", "dish", "size"])
-
-    return seats.mapInArrow(move, "context int, dish array<int>, size array<long>")
-
-
 def predictive(dish: np.ndarray, size: np.ndarray, parent: np.ndarray, discount: float) -> np.ndarray:
     """Probability of every dish for the next customer of a restaurant."""
     own = np.bincount(dish, size - discount, len(parent))
     return (own + (STRENGTH + discount * len(size)) * parent) / (STRENGTH + size.sum())
 
 
-def sample_contexts(pairs: DataFrame, dishes: int, discount: float) -> np.ndarray:
-    """Log10 probability of every dish in every context, averaged over samples.
+def shared_restaurant(sent: DataFrame, corpus: Corpus) -> DataFrame:
+    """Seat the parent restaurant, whose customers are the tables of all others, and answer every bucket.
 
-    ``pairs`` has ``context``, ``dish`` and ``n``.  It begins with one table per
-    dish.  The shared restaurant has no more dishes than one context, and is
-    seated here; its customers are the tables of all contexts, and its tables stay
-    from one turn to the next.
+    A dish's tables don't depend on other dishes once the number of all tables is
+    given; that is taken to be one per word, as nearly all words have.
     """
-    seats = pairs.groupBy("context").agg(F.sort_array(F.collect_list(F.struct("dish", "n"))).alias("rows")).select(
-        "context", F.col("rows.dish").alias("dish"), F.col("rows.n").alias("size"))
-    flat = np.full(dishes, 1 / dishes)
-    parent, rng = flat, np.random.default_rng(5)
-    chances = np.zeros((CONTEXTS, dishes))
-    for turn in range(BURN_IN + SAMPLES):
-        seats = (seats if not turn else sweep(seats, parent, discount, turn)).checkpoint()
-        entered = seats.select(F.explode("dish").alias("dish")).groupBy("dish").count().toPandas().sort_values("dish")
-        customers = np.zeros(dishes, np.int64)
-        customers[entered["dish"]] = entered["count"]
-        if not turn:
-            dish, size = first_seating(customers, (STRENGTH + discount * len(entered)) * flat, discount, rng)
-        opening = discount * rng.gamma(STRENGTH / discount + len(size)) * flat
-        dish, size = seat(dish, size, opening, discount, 2 * MOVES, rng, customers)
-        parent = predictive(dish, size, flat, discount)
-        if turn >= BURN_IN:
-            seen = np.zeros(CONTEXTS, bool)
-            for row in seats.toLocalIterator():
-                seen[row.context] = True
-                chances[row.context] += predictive(np.array(row.dish), np.array(row.size), parent, discount)
-            chances[~seen] += parent
-    return np.log10(chances / SAMPLES).astype(np.float32)
-
-
-def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Log10 probability of every whole text, by a model learned from ``training``.
+    def answer(key: tuple, table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        sizes = [len(r["words"]) // 8 for r in rows]
+        words, places = np.unique(np.frombuffer(b"".join(r["words"] for r in rows), np.uint64), return_inverse=True)
+        served, held, seen = (np.bincount(places, np.frombuffer(b"".join(r[c] for r in rows), "<u4"), len(words)).astype(np.int64)
+                              for c in ("served", "held", "seen"))
+        rng = np.random.default_rng(key[0].as_py())
+        rate = corpus.discount * rng.gamma(STRENGTH / corpus.discount + corpus.distinct) / (corpus.distinct + 1)
+        opening = np.full(len(words), rate)
+        dish, size = seat(*first_seating(served, opening, corpus.discount, rng), opening, corpus.discount, 2 * MOVES, rng)
+        own = (served - corpus.discount * np.bincount(dish, minlength=len(words))).astype(np.float32)
+        cuts = np.cumsum(sizes)[:-1]
+        columns = [[a.tobytes() for a in np.split(c[places], cuts)] for c in (own, held, seen)]
+        rest = [0] * (len(rows) - 1)
+        return pa.table([table.column("bucket"), table.column("part"), *[pa.array(c, pa.binary()) for c in columns],
+                         table.column("once"), table.column("twice"), pa.array([int(served.sum())] + rest, pa.int64()),
+                         pa.array([len(dish)] + rest, pa.int64())], [c.split()[0] for c in ANSWER.split(", ")])
+
+    answers = sent.groupBy("part").applyInArrow(answer, ANSWER)
+    sums = answers.agg(F.struct(*[F.sum(c).alias(c) for c in ("once", "twice", "customers", "tables")]))
+    return answers.select("bucket", "part", "own", "held", "seen", sums.scalar().alias("sums"))
+
+
+def discount_of(once: int, twice: int) -> float:
+    """The usual estimate from how many things were seen once and twice."""
+    return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+
+
+class Seating:
+    """Restaurants of one bucket, seated under the parent's probabilities."""
+
+    def __init__(self, key: int, bucket: Bucket, answers: pa.Table, corpus: Corpus, split: np.ndarray):
+        answers = answers.sort_by("part")
+        own, held, self.seen = (np.frombuffer(b"".join(answers.column(c).to_pylist()), kind)
+                                for c, kind in (("own", np.float32), ("held", np.int64), ("seen", np.int64)))
+        sums = answers.column("sums")[0].as_py()
+        self.bucket, self.rng = bucket, np.random.default_rng(key)
+        self.discount = discount_of(sums["once"], sums["twice"])
+        unseen = (STRENGTH + corpus.discount * sums["tables"]) / (corpus.distinct + 1)
+        self.parent = ((own + unseen) / (STRENGTH + sums["customers"]))[bucket.word]
+        # Of a restaurant that is spread over buckets, the others' tables are those of the round before.
+        self.spread = contains(split, bucket.words[bucket.before])
+        self.held = held[bucket.before]
+        self.customers = self.seen[bucket.before]
+        self.several = np.flatnonzero(bucket.customers > 1)
+        self.tables = np.minimum(bucket.customers, 1)
+        self.seats: tuple[np.ndarray, np.ndarray] | None = None
+
+    def all_tables(self) -> np.ndarray:
+        """Number of tables of every restaurant."""
+        return np.where(self.spread, self.held, np.bincount(self.bucket.restaurant, self.tables, len(self.held)))
+
+    def move(self) -> None:
+        """Reseat all customers."""
+        shape = STRENGTH / self.discount + self.all_tables()
+        # Drawn once for a restaurant, so that its dishes can be seated independently; the mean where it is spread.
+        weight = self.discount * np.where(self.spread, shape, self.rng.gamma(shape))
+        opening = (weight[self.bucket.restaurant] * self.parent)[self.several]
+        seats = self.seats or first_seating(self.bucket.customers[self.several], opening, self.discount, self.rng)
+        self.seats = seat(*seats, opening, self.discount, MOVES, self.rng)
+        self.tables[self.several] = np.bincount(self.seats[0], minlength=len(self.several))
+
+    def chances(self) -> np.ndarray:
+        """Probability of every pair's word after the one before it."""
+        new = (STRENGTH + self.discount * self.all_tables())[self.bucket.restaurant] * self.parent
+        own = self.bucket.customers - self.discount * self.tables
+        return (own + new) / (STRENGTH + self.customers)[self.bucket.restaurant]
+
+
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
+
+def score_documents(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Log10 probability of every whole text, by a model that learns from the rows where ``learned`` is true.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``
     (single words, each counted once more than seen) and ``score`` (the model).
     Tokens are words in lower case (A-Z), then one end.  Null text counts as empty
     and holds just the end.  Rows without an id are left out; rows that repeat an
-    id are added up.  Without any training text, every word is as likely.
+    id are added up.  Without any text to learn from, every word is as likely.
     """
     work_root(docs.sparkSession)
-    learned = id_and_text(training, id_col, text_col)
-    counts = token_counts(learned).checkpoint()
-    total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_WORDS).toPandas()
-    if END not in set(top["token"]):
-        top = top.iloc[:FREQUENT_WORDS - 1]
-        top.loc[len(top)] = [END, counts.filter(F.col("token") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]]
-    order = np.argsort(top["token"].to_numpy(np.int64))
-    dishes = Dishes(top["token"].to_numpy(np.int64)[order], order, top["n"].to_numpy(np.int64))
-    other = dishes.other
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-        for part in slices(batches):
-            hashed, endings, first = tokens(part)
-            dish = dishes.of(hashed)
-            waiting.append(dishes.contexts(dish, endings, first) * (other + 1) + dish)
-            if sum(map(len, waiting)) > COUNTED_TOKENS:
-                yield counted(waiting)
-                waiting = []
-        if waiting:
-            yield counted(waiting)
-
-    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        key, n = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array((key // (other + 1)).astype(np.int32)), pa.array((key % (other + 1)).astype(np.int32)),
-                                           pa.array(n)], ["context", "dish", "n"])
-
-    pairs = (learned.mapInArrow(pair, "context int, dish int, n long").groupBy("context", "dish").agg(F.sum("n").alias("n"))
-             .checkpoint())
-
-    def discount_of(table: DataFrame) -> float:
-        """The usual estimate from how many things were seen once and twice."""
-        once, twice = table.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-        return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-
-    chances = sample_contexts(pairs, other + 1, discount_of(pairs))
-    base = np.log10(np.append(dishes.counts, 0) + 1.0) - np.log10(total + distinct + 1)
-    known = np.append(dishes.counts, 0) > 0
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            hashed, endings, first = tokens(part)
-            dish = dishes.of(hashed)
-            owner = np.repeat(np.arange(part.num_rows), np.diff(first))
-            rare = dish == other
-            sums = [np.bincount(owner, values, part.num_rows) for values in (
-                known[dish], np.where(rare, 0, base[dish]), chances[dishes.contexts(dish, endings, first), dish])]
-            ids = part.column("doc_id").to_numpy()
-            # What is known of a document goes with a random token, so that these rows spread over all tasks.
-            yield rows(ids * 0x5851F42D4C957F2D, ids, np.zeros(len(ids), np.int64), np.diff(first), *sums)
-            if rare.any():
-                each = np.lexsort((hashed[rare], owner[rare]))
-                who, what = owner[rare][each], hashed[rare][each]
-                new = np.flatnonzero(np.append(True, (who[1:] != who[:-1]) | (what[1:] != what[:-1])))
-                none = np.zeros(len(new))
-                yield rows(what[new], ids[who[new]], np.diff(np.append(new, len(who))), none.astype(np.int64), none, none, none)
-
-    def rows(*columns: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-
-    names = ["token", "doc_id", "times", "n_tokens", "known", "base", "model"]
-    scored = id_and_text(docs, id_col, text_col).mapInArrow(
-        score, "token long, doc_id long, times long, n_tokens long, known double, base double, model double")
-
-    # The restaurant of rare words: one table per word, and one chance more for a word never seen.
-    rare_counts = counts.join(F.broadcast(docs.sparkSession.createDataFrame(
-        pa.table({"token": dishes.hashes}))), "token", "left_anti")
-    rare_total, rare_words = (x or 0 for x in rare_counts.agg(F.sum("n"), F.count("*")).first())
-    discount = discount_of(rare_counts)
-    n, times = F.coalesce("n", F.lit(0)), F.col("times")
-    own = F.when(n > 0, n - discount).otherwise(0.0)
-    spread = (STRENGTH + discount * rare_words) / (rare_words + 1)
-    return (scored.join(counts, "token", "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("known") + F.sum(F.when(n > 0, times).otherwise(0))).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.sum("base") + F.sum(times * (F.log10(n + 1) - float(np.log10(total + distinct + 1))))).alias("base_score"),
-        (F.sum("model") + F.sum(times * F.log10((own + spread) / (STRENGTH + rare_total)))).alias("score")))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                       F.coalesce(learned, F.lit(False)).alias("learned")).filter("doc_id IS NOT NULL")
+    counts = token_counts(docs.filter("learned")).checkpoint()
+    total, distinct, once, twice = (x or 0 for x in counts.agg(
+        F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    corpus = Corpus(total, distinct, discount_of(once, twice))
+    frequent = counts.filter(F.col("n") > max(BUCKET_TOKENS / 8, total * SPLIT_SHARE)).select("token").toPandas()["token"]
+    split = np.sort(frequent.to_numpy(np.int64).view(np.uint64))
+    buckets = total // BUCKET_TOKENS + 1
+    packed = pack_tokens(docs, buckets, split).repartition(buckets, "bucket")
+
+    def first_tables(key: tuple, table: pa.Table) -> pa.Table:
+        bucket = Bucket(table)
+        return bucket.sent(key[0].as_py(), np.minimum(bucket.customers, 1), buckets)
+
+    def moved_tables(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+        bucket = Bucket(table)
+        seating = Seating(key[0].as_py(), bucket, answers, corpus, split)
+        seating.move()
+        return bucket.sent(key[0].as_py(), seating.tables, buckets)
+
+    def scores(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+        bucket = Bucket(table)
+        seating = Seating(key[0].as_py(), bucket, answers, corpus, split)
+        chances = np.zeros(len(bucket.word))
+        for _ in range(SAMPLES):
+            seating.move()
+            chances += seating.chances()
+        seen = seating.seen[bucket.word]
+        base = np.log10(seen + 1.0) - math.log10(corpus.total + corpus.distinct + 1)
+        sums = [np.bincount(bucket.owner, None if c is None else c[bucket.pair], len(bucket.ids))
+                for c in (None, seen > 0, base, np.log10(chances / SAMPLES))]
+        return pa.table([pa.array(bucket.ids), *[pa.array(s.astype(np.int64)) for s in sums[:2]], *map(pa.array, sums[2:])],
+                        [c.split()[0] for c in SCORES.split(", ")])
+
+    def answered(sent: DataFrame) -> DataFrame:
+        return packed.groupBy("bucket").cogroup(shared_restaurant(sent, corpus).groupBy("bucket"))
+
+    sent = packed.groupBy("bucket").applyInArrow(first_tables, SENT)
+    sent = answered(sent).applyInArrow(moved_tables, SENT)
+    return answered(sent).applyInArrow(scores, SCORES).groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))

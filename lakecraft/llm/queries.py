@@ -77,7 +77,7 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model learned from six sevenths of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = crc32_of_id(F.col("doc_id"), 7) == 2
-    scores = language_model.score_documents(docs, docs.filter(~held_out))
+    scores = language_model.score_documents(docs, ~held_out)
     return scores.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
