@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecraft.llm.hashing import Pieces
+from lakecraft.llm.hashing import Pieces, mixed
 from lakecraft.llm.language_id import FOLD
 from lakecraft.llm.text import slices, utf8, word_bounds
 from lakecraft.session import work_root
@@ -83,6 +83,22 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
+def thin(values: np.ndarray, kind: str = "<u4") -> bytes:
+    """Whole numbers with their bytes of equal rank side by side, which compresses well."""
+    return values.astype(kind).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def wide(data: bytes, kind: str = "<u4") -> np.ndarray:
+    """The numbers that ``thin`` wrote."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
+
+def stretches(key: np.ndarray) -> list[tuple[int, int]]:
+    """First and last place (exclusive) of every value of a sorted key."""
+    starts = np.flatnonzero(changes(key)) if len(key) else np.zeros(0, np.int64)
+    return list(zip(starts, np.append(starts[1:], len(key))))
+
+
 PACKED = "bucket int, befores binary, words binary, new_before binary, new_word binary, ids binary, learned binary, owners binary"
 
 
@@ -108,21 +124,21 @@ def pack_tokens(docs: DataFrame, buckets: int, split: np.ndarray) -> DataFrame:
         word, lengths, ids, learned = (np.concatenate(c) for c in zip(*waiting))
         before = np.append(np.uint64(END), word[:-1])
         home = np.where(contains(split, before), before ^ (word >> np.uint64(7)), before) % np.uint64(buckets)
-        order = np.lexsort((word, before, home))
+        # One key for bucket, preceding word and word; the few pairs that it confuses are told apart later.
+        free = np.uint64(40 - buckets.bit_length())
+        order = np.argsort(home << (free + np.uint64(24)) | before >> np.uint64(40) << free | word >> (np.uint64(64) - free))
         word, before, home = word[order], before[order], home[order]
         owner = np.repeat(np.arange(len(ids), dtype=np.uint32), lengths)[order]
-        starts = np.flatnonzero(changes(home))
-        for start, end in zip(starts, np.append(starts[1:], len(home))):
+        for start, end in stretches(home):
             of, to = before[start:end], word[start:end]
             new_word = changes(of, to)
             of = of[new_word]
             new_before = changes(of)
             who, owners = np.unique(owner[start:end], return_inverse=True)
-            # Bytes of equal rank stand together, which compresses well.
-            owners = owners.astype("<u4").view(np.uint8).reshape(-1, 4).T
-            columns = (of[new_before], to[new_word], np.packbits(new_before), np.packbits(new_word), ids[who], learned[who], owners)
+            columns = of[new_before], to[new_word], np.packbits(new_before), np.packbits(new_word), ids[who], learned[who]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int(home[start])], pa.int32()), *[pa.array([c.tobytes()], pa.binary()) for c in columns]],
+                [pa.array([int(home[start])], pa.int32()), *[pa.array([c.tobytes()], pa.binary()) for c in columns],
+                 pa.array([thin(owners)], pa.binary())],
                 [c.split()[0] for c in PACKED.split(", ")])
 
     return docs.mapInArrow(packed, PACKED)
@@ -147,7 +163,7 @@ class Bucket:
         pairs = documents = 0
         for row in table.to_pylist():
             of, to, who = (np.frombuffer(row[c], np.uint64) for c in ("befores", "words", "ids"))
-            owners = np.ascontiguousarray(np.frombuffer(row["owners"], np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+            owners = wide(row["owners"])
             new_before, new_word = (np.unpackbits(np.frombuffer(row[c], np.uint8), count=n)
                                     for c, n in (("new_before", len(to)), ("new_word", len(owners))))
             before.append(of[np.cumsum(new_before) - 1])
@@ -158,30 +174,26 @@ class Bucket:
             learned.append(np.frombuffer(row["learned"], bool))
             pairs, documents = pairs + len(to), documents + len(who)
         before, word, pair, self.ids, learned, self.owner = map(np.concatenate, (before, word, pair, ids, learned, owner))
-        order = np.lexsort((word, before))
-        before, word = before[order], word[order]
-        new = changes(before, word)
-        merged = np.empty(len(order), np.int64)
-        merged[order] = np.cumsum(new) - 1
+        self.words, places = np.unique(np.append(before, word), return_inverse=True)
+        pairs, merged = np.unique(places[:len(word)] * len(self.words) + places[len(word):], return_inverse=True)
+        before, self.word = np.divmod(pairs, len(self.words))
         self.pair = merged[pair]
-        before, word = before[new], word[new]
-        self.customers = np.bincount(self.pair[learned[self.owner]], minlength=len(word))
+        self.customers = np.bincount(self.pair[learned[self.owner]], minlength=len(pairs))
         first = changes(before)
-        self.restaurant = np.cumsum(first) - 1
-        self.words, places = np.unique(np.append(word, before[first]), return_inverse=True)
-        self.word, self.before = places[:len(word)], places[len(word):]
+        self.before, self.restaurant = before[first], np.cumsum(first) - 1
 
-    def sent(self, key: int, tables: np.ndarray, parts: int) -> pa.Table:
-        """What other buckets must know of each word: tables that serve it, tables in its restaurant, its customers."""
+    def sent(self, key: int, tables: np.ndarray, parts: int, split: np.ndarray) -> pa.Table:
+        """What other buckets must know of each word: tables that serve it, its customers, tables in its split restaurant."""
         size = len(self.words)
-        columns = [np.bincount(at, weights, size).astype("<u4") for at, weights in (
-            (self.word, tables), (self.before[self.restaurant], tables), (self.word, self.customers))]
+        served, held, seen = (np.bincount(at, weights, size) for at, weights in (
+            (self.word, tables), (self.before[self.restaurant], tables), (self.word, self.customers)))
+        columns = served, np.where(contains(split, self.words), held, 0), seen
         part = (self.words >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)
-        starts = np.flatnonzero(changes(part))
-        rows = list(zip(starts, np.append(starts[1:], size)))
+        rows = stretches(part)
         seen = [[int((self.customers == n).sum())] + [0] * (len(rows) - 1) for n in (1, 2)]
-        return pa.table([pa.array(part[starts].astype(np.int32)), pa.array([key] * len(rows), pa.int32()),
-                         *[pa.array([c[a:b].tobytes() for a, b in rows], pa.binary()) for c in (self.words, *columns)],
+        return pa.table([pa.array([int(part[a]) for a, _ in rows], pa.int32()), pa.array([key] * len(rows), pa.int32()),
+                         pa.array([self.words[a:b].tobytes() for a, b in rows], pa.binary()),
+                         *[pa.array([thin(c[a:b]) for a, b in rows], pa.binary()) for c in columns],
                          *[pa.array(s, pa.int64()) for s in seen]], [c.split()[0] for c in SENT.split(", ")])
 
 
@@ -302,7 +314,7 @@ def shared_restaurant(sent: DataFrame, corpus: Corpus) -> DataFrame:
         rows = table.to_pylist()
         sizes = [len(r["words"]) // 8 for r in rows]
         words, places = np.unique(np.frombuffer(b"".join(r["words"] for r in rows), np.uint64), return_inverse=True)
-        served, held, seen = (np.bincount(places, np.frombuffer(b"".join(r[c] for r in rows), "<u4"), len(words)).astype(np.int64)
+        served, held, seen = (np.bincount(places, np.concatenate([wide(r[c]) for r in rows]), len(words)).astype(np.int64)
                               for c in ("served", "held", "seen"))
         rng = np.random.default_rng(key[0].as_py())
         rate = corpus.discount * rng.gamma(STRENGTH / corpus.discount + corpus.distinct) / (corpus.distinct + 1)
@@ -310,7 +322,8 @@ def shared_restaurant(sent: DataFrame, corpus: Corpus) -> DataFrame:
         dish, size = seat(*first_seating(served, opening, corpus.discount, rng), opening, corpus.discount, 2 * MOVES, rng)
         own = (served - corpus.discount * np.bincount(dish, minlength=len(words))).astype(np.float32)
         cuts = np.cumsum(sizes)[:-1]
-        columns = [[a.tobytes() for a in np.split(c[places], cuts)] for c in (own, held, seen)]
+        columns = [[a.tobytes() for a in np.split(own[places], cuts)],
+                   *[[thin(a, "<i8") for a in np.split(c[places], cuts)] for c in (held, seen)]]
         rest = [0] * (len(rows) - 1)
         return pa.table([table.column("bucket"), table.column("part"), *[pa.array(c, pa.binary()) for c in columns],
                          table.column("once"), table.column("twice"), pa.array([int(served.sum())] + rest, pa.int64()),
@@ -331,8 +344,8 @@ class Seating:
 
     def __init__(self, key: int, bucket: Bucket, answers: pa.Table, corpus: Corpus, split: np.ndarray):
         answers = answers.sort_by("part")
-        own, held, self.seen = (np.frombuffer(b"".join(answers.column(c).to_pylist()), kind)
-                                for c, kind in (("own", np.float32), ("held", np.int64), ("seen", np.int64)))
+        own = np.frombuffer(b"".join(answers.column("own").to_pylist()), np.float32)
+        held, self.seen = (np.concatenate([wide(a, "<i8") for a in answers.column(c).to_pylist()]) for c in ("held", "seen"))
         sums = answers.column("sums")[0].as_py()
         self.bucket, self.rng = bucket, np.random.default_rng(key)
         self.discount = discount_of(sums["once"], sums["twice"])
@@ -367,9 +380,19 @@ class Seating:
         return (own + new) / (STRENGTH + self.customers)[self.bucket.restaurant]
 
 
+SUMS = "part int, ids binary, n_tokens binary, n_known binary, base_score binary, score binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+def add_up(table: pa.Table) -> pa.Table:
+    """Sums of every document over all buckets."""
+    ids, tokens, known = (np.concatenate([wide(a, "<i8") for a in table.column(c).to_pylist()]) for c in ("ids", "n_tokens", "n_known"))
+    base, score = (np.frombuffer(b"".join(table.column(c).to_pylist())) for c in ("base_score", "score"))
+    ids, places = np.unique(ids, return_inverse=True)
+    return pa.table([pa.array(ids), *[pa.array(np.bincount(places, c).astype(np.int64)) for c in (tokens, known)],
+                     *[pa.array(np.bincount(places, c)) for c in (base, score)]], [c.split()[0] for c in SCORES.split(", ")])
+
+
 def score_documents(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every whole text, by a model that learns from the rows where ``learned`` is true.
 
@@ -393,13 +416,13 @@ def score_documents(docs: DataFrame, learned: Column, id_col: str = "doc_id", te
 
     def first_tables(key: tuple, table: pa.Table) -> pa.Table:
         bucket = Bucket(table)
-        return bucket.sent(key[0].as_py(), np.minimum(bucket.customers, 1), buckets)
+        return bucket.sent(key[0].as_py(), np.minimum(bucket.customers, 1), buckets, split)
 
     def moved_tables(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         bucket = Bucket(table)
         seating = Seating(key[0].as_py(), bucket, answers, corpus, split)
         seating.move()
-        return bucket.sent(key[0].as_py(), seating.tables, buckets)
+        return bucket.sent(key[0].as_py(), seating.tables, buckets, split)
 
     def scores(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         bucket = Bucket(table)
@@ -412,14 +435,19 @@ def score_documents(docs: DataFrame, learned: Column, id_col: str = "doc_id", te
         base = np.log10(seen + 1.0) - math.log10(corpus.total + corpus.distinct + 1)
         sums = [np.bincount(bucket.owner, None if c is None else c[bucket.pair], len(bucket.ids))
                 for c in (None, seen > 0, base, np.log10(chances / SAMPLES))]
-        return pa.table([pa.array(bucket.ids), *[pa.array(s.astype(np.int64)) for s in sums[:2]], *map(pa.array, sums[2:])],
-                        [c.split()[0] for c in SCORES.split(", ")])
+        part = (mixed(bucket.ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        part, ids, sums = part[order], bucket.ids[order], [c[order] for c in sums]
+        rows = stretches(part)
+        return pa.table([pa.array([part[a] for a, _ in rows], pa.int32()),
+                         *[pa.array([thin(c[a:b], "<i8") for a, b in rows], pa.binary()) for c in (ids, *sums[:2])],
+                         *[pa.array([c[a:b].tobytes() for a, b in rows], pa.binary()) for c in sums[2:]]],
+                        [c.split()[0] for c in SUMS.split(", ")])
 
     def answered(sent: DataFrame) -> DataFrame:
         return packed.groupBy("bucket").cogroup(shared_restaurant(sent, corpus).groupBy("bucket"))
 
     sent = packed.groupBy("bucket").applyInArrow(first_tables, SENT)
     sent = answered(sent).applyInArrow(moved_tables, SENT)
-    return answered(sent).applyInArrow(scores, SCORES).groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
+    return answered(sent).applyInArrow(scores, SUMS).groupBy("part").applyInArrow(add_up, SCORES).select(
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
