@@ -33,11 +33,14 @@ SAMPLES, MOVES = 3, 1
 
 STRENGTH = 1.0
 
+# Up to so many customers of a dish, the number of their tables is drawn directly.
+FEW = 8
+
 # Stands for the end of a document, which counts as a token.
 END = 0
 
 # Tokens that a task packs at once, and tokens that a bucket holds on average.
-PACKED_TOKENS = 3_000_000
+PACKED_TOKENS = 1_500_000
 BUCKET_TOKENS = 3_000_000
 
 # Words that hold a greater share of all tokens than this are certain to have their restaurant split.
@@ -298,6 +301,18 @@ def seat(dish: np.ndarray, size: np.ndarray, opening: np.ndarray, discount: floa
     return dish[order], size[order]
 
 
+def few_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Draw the number of tables of dishes with 1 to FEW customers, given the weight ``opening`` of each new table."""
+    tables = np.ones(len(customers), np.int64)
+    ways = np.ones(1)  # weight of all seatings at 1, 2, ... tables, without that of opening them
+    for n in range(2, FEW + 1):
+        ways = np.append(ways * (n - 1 - discount * np.arange(1, n)), 0) + np.append(0, ways)
+        at = np.flatnonzero(customers == n)
+        weights = np.cumsum(ways * opening[at, None] ** np.arange(n), axis=1)
+        tables[at] += (weights[:, :-1] <= rng.random((len(at), 1)) * weights[:, -1:]).sum(axis=1)
+    return tables
+
+
 def predictive(dish: np.ndarray, size: np.ndarray, parent: np.ndarray, discount: float) -> np.ndarray:
     """Probability of every dish for the next customer of a restaurant."""
     own = np.bincount(dish, size - discount, len(parent))
@@ -355,7 +370,8 @@ class Seating:
         self.spread = contains(split, bucket.words[bucket.before])
         self.held = held[bucket.before]
         self.customers = self.seen[bucket.before]
-        self.several = np.flatnonzero(bucket.customers > 1)
+        self.few = np.flatnonzero((bucket.customers > 1) & (bucket.customers <= FEW))
+        self.several = np.flatnonzero(bucket.customers > FEW)
         self.tables = np.minimum(bucket.customers, 1)
         self.seats: tuple[np.ndarray, np.ndarray] | None = None
 
@@ -368,7 +384,9 @@ class Seating:
         shape = STRENGTH / self.discount + self.all_tables()
         # Drawn once for a restaurant, so that its dishes can be seated independently; the mean where it is spread.
         weight = self.discount * np.where(self.spread, shape, self.rng.gamma(shape))
-        opening = (weight[self.bucket.restaurant] * self.parent)[self.several]
+        opening = weight[self.bucket.restaurant] * self.parent
+        self.tables[self.few] = few_tables(self.bucket.customers[self.few], opening[self.few], self.discount, self.rng)
+        opening = opening[self.several]
         seats = self.seats or first_seating(self.bucket.customers[self.several], opening, self.discount, self.rng)
         self.seats = seat(*seats, opening, self.discount, MOVES, self.rng)
         self.tables[self.several] = np.bincount(self.seats[0], minlength=len(self.several))
