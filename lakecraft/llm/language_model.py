@@ -43,7 +43,7 @@ END = 0
 PACKED_TOKENS = 1_500_000
 BUCKET_TOKENS = 3_000_000
 
-# Words that hold a greater share of all tokens than this are certain to have their restaurant split.
+# Only restaurants of words with a greater share of all tokens may be split over buckets: at most 2^20 words.
 SPLIT_SHARE = 2.0 ** -20
 
 
