@@ -1,4 +1,8 @@
-"""Connected components of a graph given as a table of links."""
+"""Connected components of a graph given as a table of links.
+
+Joins ask for a sort-merge join: a turn makes several tables that grow with the
+graph, and broadcasting them would gather each in the driver.
+"""
 
 from __future__ import annotations
 
@@ -18,12 +22,12 @@ def _smallest_neighbour(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return both.join(_smallest_neighbour(both), "u").filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    return both.join(_smallest_neighbour(both).hint("merge"), "u").filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     low = _smallest_neighbour(links)
-    moved = links.join(low, "u").filter("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    moved = links.join(low.hint("merge"), "u").filter("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
     return moved.union(low.select("u", F.col("low").alias("v")))
 
 

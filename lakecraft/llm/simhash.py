@@ -92,7 +92,7 @@ def close_pairs(values: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     probes = turned.select("turn", "bits", changes).select(
         "turn", start.bitwiseXOR(F.col("change")).alias("start"), F.col("bits").alias("b"))
     differing = F.col("a").bitwiseXOR(F.col("b"))
-    return (stored.join(probes, ["turn", "start"]).filter("a < b")
+    return (stored.hint("merge").join(probes, ["turn", "start"]).filter("a < b")
             .filter(F.bit_count(differing.bitwiseAND(three)) <= budget[2])
             .filter(F.bit_count(differing) <= max_distance)
             .select(_turned("a", "(64 - turn)").alias("u"), _turned("b", "(64 - turn)").alias("v")))
@@ -106,15 +106,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     the smallest id of the group.  Null and wordless texts have the fingerprint
     zero and are linked like any other.  Rows without an id are left out; other
     input columns may have any name.  Documents with one fingerprint count as
-    one node, so any number of copies adds no pairs.
+    one node, so any number of copies adds no pairs.  No table is broadcast, so
+    the driver needs no more memory for more documents.
     """
     work_root(docs.sparkSession)
     marked = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
     values = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(close_pairs(values, max_distance))
-    linked = values.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+    linked = values.join(groups.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = linked.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(labels, "fingerprint").select(
+    labels = linked.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return marked.join(labels.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

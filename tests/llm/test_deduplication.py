@@ -72,3 +72,11 @@ def test_close_pairs_miss_none(spark):
                                       repeated_passages.remove_repeated_passages, simhash.near_copies])
 def test_empty_table(odd_documents, operator):
     assert operator(odd_documents.filter("false")).collect() == []
+
+
+def test_near_copies_broadcast_no_table(spark, odd_documents):
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        assert {r.component_id for r in simhash.near_copies(odd_documents).collect() if r.doc_id in (1, 5)} == {1}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
