@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept.  Between stages the
 documents are written as Parquet and read again, so that a failure costs one
-stage and no plan grows over all of them.
+stage and no plan grows over all of them.  Tables with a row for each document are
+joined by sorting, as broadcasting them would gather them in the driver.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     whole = _whole(docs)
 
     def rows(of: DataFrame) -> DataFrame:
-        return whole.join(of, (F.col("row.doc_id") == F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")), "left_semi")
+        return whole.join(of.hint("merge"), (F.col("row.doc_id") == F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")), "left_semi")
 
     once, repeated = rows(kept.filter("not repeated")).select("row"), kept.filter("repeated")
     if not repeated.isEmpty():
@@ -70,7 +71,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Texts without words are copies of each other.  Rows without an id go.
     """
     first = simhash.near_copies(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("first_id"))
-    return _whole(docs).join(first, F.col("row.doc_id") == F.col("first_id"), "left_semi").select("row.*")
+    return _whole(docs).join(first.hint("merge"), F.col("row.doc_id") == F.col("first_id"), "left_semi").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     sized = docs.select("text", "source", F.xxhash64("doc_id", "text").alias("doc_id"))
     taken = mixing.mix_sources(sized, SOURCE_WEIGHTS).filter("copies > 0").select(F.col("doc_id").alias("key"), "copies")
     keyed = _whole(docs).withColumn("row_key", F.xxhash64("row.doc_id", "row.text"))
-    return (keyed.join(taken, F.col("row_key") == F.col("key")).select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return (keyed.join(taken.hint("merge"), F.col("row_key") == F.col("key")).select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select("row.*"))
 
 

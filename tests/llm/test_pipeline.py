@@ -57,3 +57,12 @@ def test_clean_texts_stay_with_a_network(spark):
     rows += [(1000, "?? 12", None, "s"), (1002, draw("abcdef", 50), None, "s")]
     kept = {r.doc_id for r in corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, COLUMNS), "").collect()}
     assert kept == {*range(400), 1002}
+
+
+def test_dropping_near_copies_broadcasts_no_table(spark):
+    docs = spark.createDataFrame([(i, f"text number {i % 3}", "en", "a") for i in range(9)], COLUMNS)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 1, 2}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
