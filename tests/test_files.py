@@ -1,8 +1,11 @@
 """Writing rows by day and by source file."""
 
 import datetime as dt
+import re
 
-from lakecraft.sinks.files import split_by_day
+from pyspark.sql import functions as F
+
+from lakecraft.sinks.files import split_by_day, write_json_files
 
 
 def test_days_are_split_once_and_keep_every_row(spark, tmp_path):
@@ -14,3 +17,11 @@ def test_days_are_split_once_and_keep_every_row(spark, tmp_path):
     assert [sorted(r.id for r in day.collect()) for day in days.values()] == [[3], [2], [1, 1, 4]]
     # Days are read from their own files, not from the table they came from.
     assert not any(str(tmp_path) in name for day in days.values() for name in day.inputFiles())
+
+
+def test_small_files_are_packed_by_several_tasks(spark, tmp_path):
+    rows = spark.range(40).select("id", F.concat(F.lit("f"), F.col("id")).alias("source"))
+    write_json_files(rows, str(tmp_path / "out"), F.col("source"))
+    names = [f.name for f in (tmp_path / "out").glob("*/part-*")]
+    assert len(names) == 40 and len({re.match(r"part-\d+", name)[0] for name in names}) > 1
+    assert spark.read.json(str(tmp_path / "out")).count() == 40
