@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from lakecraft.sinks.files import split_by_day, write_json_files
+from lakecraft.sinks.files import _with_file_name, split_by_day, write_json_files
 
 
 def test_days_are_split_once_and_keep_every_row(spark, tmp_path):
@@ -25,3 +25,16 @@ def test_small_files_are_packed_by_several_tasks(spark, tmp_path):
     names = [f.name for f in (tmp_path / "out").glob("*/part-*")]
     assert len(names) == 40 and len({re.match(r"part-\d+", name)[0] for name in names}) > 1
     assert spark.read.json(str(tmp_path / "out")).count() == 40
+
+
+def test_folder_names_are_made_once_per_file(spark, tmp_path):
+    sources = ["in/a-1.json", "in/a--1.json", "in/b.json", None]
+    rows = spark.createDataFrame([(i, sources[i % 4]) for i in range(40)], "id int, source string")
+    rows.write.parquet(str(tmp_path / "rows"))
+    named = _with_file_name(spark.read.parquet(str(tmp_path / "rows")), F.col("source"))
+    # The pattern is matched for distinct names, not for every row.
+    matching = [line for line in named._jdf.queryExecution().optimizedPlan().toString().splitlines() if "regexp_replace" in line]
+    assert len(matching) == 1 and "Aggregate" in matching[0]
+    write_json_files(spark.read.parquet(str(tmp_path / "rows")), str(tmp_path / "out"), F.col("source"))
+    counts = {f.name: spark.read.json(str(f)).count() for f in (tmp_path / "out").glob("file=*")}
+    assert counts == {"file=in_a_1_json": 20, "file=in_b_json": 10, "file=__HIVE_DEFAULT_PARTITION__": 10}
