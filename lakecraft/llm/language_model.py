@@ -162,25 +162,34 @@ class Bucket:
     """
 
     def __init__(self, table: pa.Table):
-        before, word, pair, ids, learned, owner = [], [], [], [], [], []
-        pairs = documents = 0
-        for row in table.to_pylist():
+        before, word, follows, pair, ids, learned, owner = [], [], [], [], [], [], []
+        befores = pairs = documents = 0
+        for at in range(len(table)):
+            # Arrays are read in place and places are kept short: several buckets share a machine's memory.
+            row = {c: table.column(c)[at].as_buffer() for c in table.column_names if c != "bucket"}
             of, to, who = (np.frombuffer(row[c], np.uint64) for c in ("befores", "words", "ids"))
             owners = wide(row["owners"])
             new_before, new_word = (np.unpackbits(np.frombuffer(row[c], np.uint8), count=n)
                                     for c, n in (("new_before", len(to)), ("new_word", len(owners))))
-            before.append(of[np.cumsum(new_before) - 1])
+            before.append(of)
             word.append(to)
-            pair.append(np.cumsum(new_word) - 1 + pairs)
-            owner.append(owners + documents)
+            follows.append(np.cumsum(new_before, dtype=np.int32) + np.int32(befores - 1))
+            pair.append(np.cumsum(new_word, dtype=np.int32) + np.int32(pairs - 1))
+            owner.append(owners + np.uint32(documents))
             ids.append(who.view(np.int64))
             learned.append(np.frombuffer(row["learned"], bool))
-            pairs, documents = pairs + len(to), documents + len(who)
-        before, word, pair, self.ids, learned, self.owner = map(np.concatenate, (before, word, pair, ids, learned, owner))
-        self.words, places = np.unique(np.append(before, word), return_inverse=True)
-        pairs, merged = np.unique(places[:len(word)] * len(self.words) + places[len(word):], return_inverse=True)
+            befores, pairs, documents = befores + len(of), pairs + len(to), documents + len(who)
+        befores = np.concatenate(before)
+        self.words, places = np.unique(np.concatenate([befores, *word]), return_inverse=True)
+        del before, word
+        both = places[:len(befores)][np.concatenate(follows)] * len(self.words) + places[len(befores):]
+        del follows, places
+        pairs, merged = np.unique(both, return_inverse=True)
+        del both
         before, self.word = np.divmod(pairs, len(self.words))
-        self.pair = merged[pair]
+        self.pair = merged.astype(np.int32)[np.concatenate(pair)]
+        del merged, pair
+        self.ids, learned, self.owner = map(np.concatenate, (ids, learned, owner))
         self.customers = np.bincount(self.pair[learned[self.owner]], minlength=len(pairs))
         first = changes(before)
         self.before, self.restaurant = before[first], np.cumsum(first) - 1
