@@ -228,26 +228,26 @@ def payments_generated_date(spark: SparkSession, data_dir: str, table: str = "la
 
 # ---------------------------------------------------------------- keyed upserts
 
-def with_trx_date(df: DataFrame) -> DataFrame:
-    return df.select(*COLUMNS, utc_date("transacted_at").alias("trx_date"))
+def with_arrival_date(df: DataFrame) -> DataFrame:
+    return df.select(*COLUMNS, utc_date("new_at").alias("arrival_date"))
 
 
 def create_payments_table(spark: SparkSession, table: str, location: str, like: DataFrame) -> DataFrame:
-    """An empty payments table keyed by ``trx_id``, partitioned by the UTC transaction date."""
-    return save_table(with_trx_date(like).limit(0), table, mode="overwrite", path=location,
-                      partition_by=["trx_date"])
+    """An empty payments table keyed by ``trx_id``, partitioned by the UTC date of arrival."""
+    return save_table(with_arrival_date(like).limit(0), table, mode="overwrite", path=location,
+                      partition_by=["arrival_date"])
 
 
 def upsert_payments(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Merge a batch into the table by ``trx_id``; re-delivered or re-merged rows never double count.
 
     Within a key the row that reached the lake last wins (then the greatest
-    row), so merging the same batch again changes nothing.  A day's batch
-    touches only the transaction-date partitions it carries (late rows reach
-    back a few days), so a merge rewrites those days, not the table.
+    row), so merging the same batch again changes nothing.  A day's batch is one
+    partition, however far back its late payments were made.  Besides it, a merge
+    rewrites only the days whose payments arrived again with a later time.
     """
-    return merge_latest(spark, table, with_trx_date(batch), ["trx_id"], [F.col("new_at")],
-                        partition_col="trx_date")
+    return merge_latest(spark, table, with_arrival_date(batch), ["trx_id"], [F.col("new_at")],
+                        partition_col="arrival_date", keys_may_move=True)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

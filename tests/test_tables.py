@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from lakecraft.plans.payments import COLUMNS, create_payments_table, upsert_payments
 from lakecraft.sinks.catalog import describe_columns, register_csv_table
 from lakecraft.sinks.files import write_quoted_csv
 from lakecraft.sinks.tables import (append_table, insert_values, merge_latest, save_table, update_where,
@@ -183,6 +184,29 @@ def test_only_the_last_replaced_version_stays(spark):
         assert [all(map(os.path.exists, files)) for files in versions] == [True, False, False, True, True]
 
 
+def test_late_payments_leave_earlier_days_alone(spark):
+    def arrived(*rows):
+        return spark.createDataFrame([(i, f"2024-05-{made:02}T08:00:00Z", 1, "made up", "9.50", 1, f"2024-05-{at:02}T09:00:00Z") for i, made, at in rows],
+                                     ", ".join(f"{c} string" if c in ("transacted_at", "description", "amount", "new_at") else f"{c} int" for c in COLUMNS)
+                                     ).selectExpr("bigint(trx_id)", "timestamp(transacted_at)", "retailer_id", "description",
+                                                  "CAST(amount AS DECIMAL(38,2)) AS amount", "city_id", "timestamp(new_at)")
+
+    spark.sql("DROP TABLE IF EXISTS t_ops.late")
+    days = [arrived(*[(day * 10 + i, day, day) for i in range(3)]) for day in (1, 2, 3)]
+    create_payments_table(spark, "t_ops.late", fresh("tbl-") + "/late", days[0])
+    for day in days:
+        upsert_payments(spark, "t_ops.late", day)
+    before = set(files_of(spark.table("t_ops.late")))
+    late = arrived((40, 4, 4), (41, 1, 4), (42, 2, 4), (43, 3, 4))
+    upsert_payments(spark, "t_ops.late", late)
+    assert before < set(files_of(spark.table("t_ops.late")))
+    # A payment that arrives again with another date of payment leaves the day where it was.
+    again = upsert_payments(spark, "t_ops.late", arrived((11, 2, 5)))
+    assert len(before - set(files_of(again))) == 1
+    made = {r.trx_id: r.made for r in again.select("trx_id", F.dayofmonth("transacted_at").alias("made")).collect()}
+    assert again.count() == len(made) == 13 and made[11] == 2 and made[41] == 1
+
+
 def test_a_table_made_anew_keeps_folders_of_the_old_one(spark):
     rows = spark.createDataFrame([(1, 0)], "k int, ver int")
     save_table(rows, "t_ops.anew", path=fresh("tbl-") + "/a")
