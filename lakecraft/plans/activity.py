@@ -150,10 +150,8 @@ def orphan_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- users dimension
 
-# Columns of the current-users dimension; the last three are bookkeeping for merges.
-DIMENSION_COLUMNS = ["user_id", *ATTRIBUTES, "updated_at", "source_file", "row_text", "user_bucket"]
-# Hash buckets of the dimension: a merge rewrites only the buckets of the users it carries.
-USER_BUCKETS = 64
+# Columns of the current-users dimension; the last two are bookkeeping for merges.
+DIMENSION_COLUMNS = ["user_id", *ATTRIBUTES, "updated_at", "source_file", "row_text"]
 
 
 def dimension_rows(raw: DataFrame) -> DataFrame:
@@ -161,13 +159,12 @@ def dimension_rows(raw: DataFrame) -> DataFrame:
     text = F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("")) for c in ["userid", *ATTRIBUTES]])
     return (raw.withColumn("user_id", profile_user_id()).where(F.col("user_id").isNotNull())
             .select("user_id", *typed_profile_columns(), F.col("landed_at").alias("updated_at"),
-                    "source_file", text.alias("row_text"),
-                    F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias("user_bucket")))
+                    "source_file", text.alias("row_text")))
 
 
 def create_users_dimension(spark: SparkSession, table: str, location: str, like: DataFrame) -> DataFrame:
-    return save_table(dimension_rows(like).limit(0), table, mode="overwrite", path=location,
-                      partition_by=["user_bucket"])
+    """An empty users dimension, unpartitioned: users land in no order, so a batch would touch every partition."""
+    return save_table(dimension_rows(like).limit(0), table, mode="overwrite", path=location)
 
 
 def upsert_profiles(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
@@ -178,8 +175,7 @@ def upsert_profiles(spark: SparkSession, table: str, batch: DataFrame) -> DataFr
     changes nothing.
     """
     return merge_latest(spark, table, dimension_rows(batch), ["user_id"],
-                        [F.col("updated_at"), F.col("source_file"), F.col("row_text")],
-                        partition_col="user_bucket")
+                        [F.col("updated_at"), F.col("source_file"), F.col("row_text")])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from lakecraft.plans.activity import ATTRIBUTES, create_users_dimension, upsert_profiles
 from lakecraft.plans.payments import COLUMNS, create_payments_table, upsert_payments
 from lakecraft.sinks.catalog import describe_columns, register_csv_table
 from lakecraft.sinks.files import write_quoted_csv
@@ -207,6 +208,20 @@ def test_late_payments_leave_earlier_days_alone(spark):
     assert again.count() == len(made) == 13 and made[11] == 2 and made[41] == 1
 
 
+def test_a_batch_of_many_users_writes_few_files(spark):
+    def landed(users, risk, day):
+        text = [F.lit(str(risk) if a == "risk" else "1").alias(a) for a in ATTRIBUTES]
+        return spark.range(users).select(F.col("id").cast("string").alias("userid"), *text, F.lit("made-up.csv").alias("source_file"),
+                                         F.lit(f"2024-05-0{day}T00:00:00Z").cast("timestamp").alias("landed_at"))
+
+    spark.sql("DROP TABLE IF EXISTS t_ops.users")
+    create_users_dimension(spark, "t_ops.users", fresh("tbl-") + "/users", landed(1, 0, 1))
+    upsert_profiles(spark, "t_ops.users", landed(500, 1, 2))
+    users = upsert_profiles(spark, "t_ops.users", landed(300, 2, 3))
+    assert len(files_of(users)) <= 8
+    assert {r.risk: r["count"] for r in users.groupBy("risk").count().collect()} == {1: 200, 2: 300}
+
+
 def test_a_table_made_anew_keeps_folders_of_the_old_one(spark):
     rows = spark.createDataFrame([(1, 0)], "k int, ver int")
     save_table(rows, "t_ops.anew", path=fresh("tbl-") + "/a")
