@@ -48,7 +48,7 @@ def compact(spark: SparkSession, table: OwnTable, order: Sequence[str], target_b
     """
     column = table.partition_col
     before = _layout(table.read(), column, target_bytes)
-    wanted = {value: max(1, r["bytes"] // target_bytes) for value, r in before.items() if r["small"] > 1}
+    wanted = {value: max(1, round(r["bytes"] / target_bytes)) for value, r in before.items() if r["small"] > 1}
     if not wanted:
         return {value: r["files"] for value, r in before.items()}
     old = table.read().where(F.col(column).isin(list(wanted)))
@@ -61,10 +61,11 @@ def compact(spark: SparkSession, table: OwnTable, order: Sequence[str], target_b
         places = F.broadcast(spark.createDataFrame(plan, f"`{column}` {type_.simpleString()}, __files int, __first int"))
         slot = F.col("__first") + F.pmod(F.xxhash64(*order), F.col("__files")).cast("int")
         dealt = old.join(places, column).withColumn("__slot", slot).repartitionById(first, F.col("__slot"))
-        draft = table.draft(dealt.sortWithinPartitions("__slot", *order).select(*old.columns))
+        # Each task has one slot, so one partition.  Sorted by it first, rows needn't be sorted a second time for the write.
+        draft = table.draft(dealt.sortWithinPartitions(column, *order).select(*old.columns))
         # Large files may compress better than small ones did, and then fill fewer.
         written = _layout(table.read_draft(draft), column, target_bytes)
-        fewer = {v: max(1, min(r["files"] - 1, r["bytes"] // target_bytes)) for v, r in written.items() if r["small"] > 1}
+        fewer = {v: max(1, min(r["files"] - 1, round(r["bytes"] / target_bytes))) for v, r in written.items() if r["small"] > 1}
         if not fewer:
             break
         table.discard(draft)

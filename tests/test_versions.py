@@ -63,6 +63,18 @@ def test_compaction_keeps_rows_and_then_rests(spark, landed, target):
     assert folders(spark, landed.name) == now and rows_of(landed.read()) == before
 
 
+@pytest.mark.parametrize("files, target_share", [(1, 0.7), (2, 1.8)])
+def test_compacted_files_are_sorted_and_near_the_target(spark, landed, files, target_share):
+    january = landed.read().where("landing_month < '2024-02-01'")
+    held = january.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]
+    compact(spark, landed, ["text"], int(held / target_share))
+    found = [r[0] for r in landed.read().where("landing_month < '2024-02-01'").select("_metadata.file_path").distinct().collect()]
+    assert len(found) == files
+    for file in found:
+        texts = [r.text for r in spark.read.parquet(file).select("text").collect()]
+        assert texts == sorted(texts)
+
+
 def test_a_draft_that_lost_rows_is_not_adopted(spark, landed, monkeypatch):
     before, write = rows_of(landed.read()), landed.draft
     monkeypatch.setattr(landed, "draft", lambda rows: write(rows.where("reading_id <> 17")))
